@@ -113,3 +113,10 @@ SELECT d_val AS event_date, region_code, region, locality_code, locality, zone,
 FROM p
 WHERE d_val IS NOT NULL
 """
+
+# Reference SQL (DuckDB dialect) of warehouse staging rows.
+STAGED_INCIDENTS_SQL = f"""
+SELECT event_date, region_code, region, locality_code, locality, zone, sex, weapon, modality,
+       coalesce(category, 'SIN DATO') AS category, quantity
+FROM ({CLEAN_INCIDENTS_SQL})
+"""

@@ -8,7 +8,9 @@ unchanged on any incident-like table.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from incidata.operators import cleaning, reports
+from incidata.operators import cleaning, reports, star
+from incidata.plans import warehouse
+from incidata.session import scratch_dir
 from incidata.sources.extract import read_extract
 
 
@@ -75,3 +77,74 @@ def report_page(
     spec = reports.REPORTS[report]
     records = reports.report_records(spec.build(clean_extract(spark, data_dir)), spec)
     return reports.report_page(records, page, size)
+
+
+# --- star schema ----------------------------------------------------------
+
+
+def _staged(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.stage_incidents(clean_extract(spark, data_dir))
+
+
+def dim_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    return star.dim_time(_staged(spark, data_dir))
+
+
+def dim_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    return star.dim_location(_staged(spark, data_dir))
+
+
+def dim_weapon(spark: SparkSession, data_dir: str) -> DataFrame:
+    return star.dim_weapon(_staged(spark, data_dir))
+
+
+def dim_modality(spark: SparkSession, data_dir: str) -> DataFrame:
+    return star.dim_modality(_staged(spark, data_dir))
+
+
+def warehouse_load(spark: SparkSession, data_dir: str, force: bool = False) -> DataFrame:
+    """Build (or reuse) the star of this source folder; returns the fact rows."""
+    return warehouse.warehouse_load(
+        spark,
+        lambda: _staged(spark, data_dir),
+        warehouse.database_for(data_dir),
+        warehouse.scratch_location(spark),
+        force=force,
+    )
+
+
+def _built_star(spark: SparkSession, data_dir: str) -> star.Star:
+    warehouse_load(spark, data_dir)
+    return warehouse.load_star(spark, warehouse.database_for(data_dir))
+
+
+def fact_natural_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    built = _built_star(spark, data_dir)
+    return star.build_fact_natural_key(_staged(spark, data_dir), built)
+
+
+def star_region_year_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return star.star_region_year_totals(_built_star(spark, data_dir))
+
+
+def star_top_weapon_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    return star.star_top_weapon_zone(_built_star(spark, data_dir))
+
+
+def star_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return star.star_monthly_trend(_built_star(spark, data_dir))
+
+
+def star_top_sex_modality(spark: SparkSession, data_dir: str) -> DataFrame:
+    return star.star_top_sex_modality(_built_star(spark, data_dir))
+
+
+def star_report_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Star reports as records, exported as JSON arrays to a scratch folder."""
+    return warehouse.star_report_export(
+        spark,
+        lambda: _staged(spark, data_dir),
+        warehouse.database_for(data_dir),
+        warehouse.scratch_location(spark),
+        export_dir=scratch_dir(spark, "star-export"),
+    )

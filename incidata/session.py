@@ -1,5 +1,6 @@
 """Session helpers: where reliable intermediate data may be written."""
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -9,12 +10,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in `spark.checkpoint.dir`.
 
     Jobs that cut lineage or stage intermediate tables write below this
-    folder, which every executor can reach.  Raises when it is not set:
-    a machine-local temporary folder is not safe on a cluster.
+    folder, which every executor can reach.  On a cluster it must be set;
+    only a local-mode session (one machine) gets a private folder when it is
+    missing.
     """
-    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder shared by all executors")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder shared by all executors")
+        root = tempfile.mkdtemp(prefix="incidata-ckpt-")
+        sc.setCheckpointDir(root)
+        root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 
