@@ -8,9 +8,10 @@ unchanged on any incident-like table.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from incidata.operators import cleaning, reports, star
-from incidata.plans import warehouse
+from incidata.operators import cleaning, profile, reports, star
+from incidata.plans import loads, warehouse
 from incidata.session import scratch_dir
+from incidata.sources.csv_export import parse_csv_lines
 from incidata.sources.extract import read_extract
 
 
@@ -148,3 +149,54 @@ def star_report_export(spark: SparkSession, data_dir: str) -> DataFrame:
         warehouse.scratch_location(spark),
         export_dir=scratch_dir(spark, "star-export"),
     )
+
+
+# --- profiles and filtered figures -----------------------------------------
+
+
+def value_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.value_distribution(raw_extract(spark, data_dir))
+
+
+def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.null_profile(spark.read.parquet(table_path(data_dir, "incident_extract")))
+
+
+def location_code_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.location_code_conflicts(clean_extract(spark, data_dir))
+
+
+def filtered_kpis(spark: SparkSession, data_dir: str, **filters) -> DataFrame:
+    """Headline figures; keyword filters: first, last, region_codes, sexes, zones."""
+    return profile.filtered_kpis(clean_extract(spark, data_dir), **filters)
+
+
+def filtered_breakdown(spark: SparkSession, data_dir: str, **filters) -> DataFrame:
+    return profile.filtered_breakdown(clean_extract(spark, data_dir), **filters)
+
+
+# --- loads -----------------------------------------------------------------
+
+
+def extract_clean_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean the extract into a fresh table under the checkpoint root."""
+    target = scratch_dir(spark, "clean-extract")
+    return loads.extract_clean_load(spark, table_path(data_dir, "incident_extract"), target).table
+
+
+def csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.parquet(table_path(data_dir, "incident_csv_lines"))
+
+
+def csv_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    return parse_csv_lines(csv_lines(spark, data_dir)).drop("line")
+
+
+def csv_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    return loads.csv_clean_and_rejects(csv_lines(spark, data_dir))[1]
+
+
+def csv_clean_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = scratch_dir(spark, "clean-csv")
+    source = table_path(data_dir, "incident_csv_lines")
+    return loads.csv_clean_load(spark, source, f"{run}/clean", f"{run}/rejects").table

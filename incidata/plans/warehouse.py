@@ -105,7 +105,7 @@ def star_report_export(
         if export_dir:
             # A report's size is bounded by its group domain (or by k), so one
             # array per report fits one task.
-            write_json_arrays(records.drop("report").coalesce(1), f"{export_dir}/{name}")
+            write_json_arrays(records.drop("report"), f"{export_dir}/{name}", order_by=[F.col("position")])
         out = records if out is None else out.unionByName(records)
     return out
 

@@ -8,10 +8,7 @@ exploded into rows.  A file is read by one task, so landed files should be
 page-sized; the number of files, not their size, grows with the data.
 """
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,48 +20,48 @@ def read_json_arrays(spark: SparkSession, path: str, schema: T.StructType) -> Da
     not an array raises an error naming the file.  A blank file holds no
     records.
     """
-    files = spark.read.option("wholetext", True).text(path).select(
-        F.col("value"), F.input_file_name().alias("_file")
+    files = spark.read.text(path, wholetext=True).select(
+        F.col("value"), F.col("_metadata.file_path").alias("_path")
     )
     body = F.regexp_replace(F.col("value"), r"^\s+|\s+$", "")
     checked = files.select(
         F.when(F.length(body) == 0, F.lit("[]"))
         .when(body.startswith("["), body)
-        .otherwise(F.raise_error(F.concat(F.lit("top level of a JSON file is not an array: "), F.col("_file"))))
+        .otherwise(F.raise_error(F.concat(F.lit("top level of a JSON file is not an array: "), F.col("_path"))))
         .alias("body")
     )
     records = checked.select(F.explode(F.from_json("body", T.ArrayType(schema), {"mode": "FAILFAST"})).alias("r"))
     return records.select("r.*")
 
 
-def _arrays_per_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Wrap the JSON texts of one partition into one array: '[' + a,b,... + ']'."""
-    first = True
-    pending = None
-    for batch in batches:
-        for text in batch["json"]:
-            if pending is not None:
-                yield pd.DataFrame({"value": [pending]})
-            pending = ("[" if first else ",") + text
-            first = False
-    if pending is not None:
-        yield pd.DataFrame({"value": [pending + "]"]})
-
+def write_json_arrays(df: DataFrame, path: str, file_key=None, order_by=None) -> None:
+    """Write `df` as JSON-array files: one file, holding one array, per file key.
 
-def write_json_arrays(df: DataFrame, path: str, num_files: int | None = None, order_by=None) -> None:
-    """Write `df` as JSON-array files, one array per output file.
-
-    Null fields are omitted from the objects, timestamps are ISO-8601 text.
-    The rows are rendered to JSON on the JVM; Python only adds the array
-    brackets and separators while streaming each partition.
+    `file_key` (a Column, default: one file) decides which rows share a
+    file; `order_by` (plain ascending Columns) orders the records inside each
+    array.  Null fields are
+    omitted from the objects and timestamps are ISO-8601 text.  Rows are
+    clustered by key and a window numbers them within their key, so every
+    key's array is opened, separated and closed in one pass on the JVM; each
+    key becomes its own folder `_file=<key>` holding one file.  Keys should
+    be page-sized: a key's rows are written by one task.
     """
-    rendered = df
-    if num_files:
-        rendered = rendered.repartitionByRange(num_files, *order_by) if order_by else rendered.repartition(num_files)
-    if order_by:
-        rendered = rendered.sortWithinPartitions(*order_by)
-    texts = rendered.select(
-        F.to_json(F.struct(*df.columns), {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}).alias("json")
+    key = F.lit(0) if file_key is None else file_key
+    order = list(order_by) if order_by else [F.lit(0)]
+    keyed = df.select(
+        key.alias("_file"),
+        F.to_json(F.struct(*df.columns), {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}).alias("_json"),
+        *[o.alias(f"_o{i}") for i, o in enumerate(order)],
+    )
+    within = Window.partitionBy("_file").orderBy(*[F.col(f"_o{i}") for i in range(len(order))], "_json")
+    numbered = keyed.repartition("_file").select(
+        "_file",
+        "_json",
+        F.row_number().over(within).alias("_i"),
+        F.count(F.lit(1)).over(Window.partitionBy("_file")).alias("_n"),
     )
-    lines = texts.mapInPandas(_arrays_per_partition, "value string")
-    lines.write.mode("error").text(path)
+    opener = F.when(F.col("_i") == 1, F.lit("[")).otherwise(F.lit(","))
+    closer = F.when(F.col("_i") == F.col("_n"), F.lit("]")).otherwise(F.lit(""))
+    lines = numbered.select("_file", "_i", F.concat(opener, F.col("_json"), closer).alias("value"))
+    ordered = lines.sortWithinPartitions("_file", "_i").select("_file", "value")
+    ordered.write.mode("error").partitionBy("_file").text(path)
