@@ -113,10 +113,49 @@ def report_page(records: DataFrame, page: int = 1, size: int = 20) -> DataFrame:
     return records.where(F.col("position").between(first, first + size - 1)).orderBy("position")
 
 
-def position_small(report: DataFrame, spec: ReportSpec) -> DataFrame:
-    """Positions for a report known to be tiny (a top-k result)."""
-    w = Window.orderBy(*spec.ordering())
-    return report.withColumn("position", F.row_number().over(w))
+
+
+FLAT_RUN = (
+    ("region_year", REGION_YEAR, None),
+    ("weapon_zone", WEAPON_ZONE, 10),
+    ("monthly", MONTHLY, None),
+    ("localities", LOCALITIES, 20),
+)
+
+
+def reports_in_one_pass(clean: DataFrame, run=FLAT_RUN) -> DataFrame:
+    """Several two-key reports from one scan and one shuffle.
+
+    A grouping-sets aggregate computes every report's totals together (the
+    rows are expanded once per report inside the map stage, then partially
+    aggregated), `grouping_id` tells the reports apart, and each report is
+    then ordered, cut to its top k if it has one, and numbered.  Returns
+    (report, position, key_1, key_2, total).
+    """
+    columns = []
+    for _, spec, _ in run:
+        for k in spec.keys:
+            if k not in columns:
+                columns.append(k)
+    derived = {"year": F.year("event_date"), "month": F.month("event_date")}
+    slim = clean.select(
+        *[derived[c].alias(c) if c in derived else F.col(c) for c in columns],
+        F.col("quantity").cast("long").alias("quantity"),
+    )
+    sets = [list(spec.keys) for _, spec, _ in run]
+    agg = slim.groupingSets(sets, *columns).agg(F.sum("quantity").alias("total"), F.grouping_id().alias("_gid"))
+
+    def gid(keys) -> int:
+        return sum(1 << (len(columns) - 1 - i) for i, c in enumerate(columns) if c not in keys)
+
+    out = None
+    for name, spec, k in run:
+        one = agg.where(F.col("_gid") == gid(spec.keys)).select(*spec.keys, "total")
+        if k is not None:
+            one = one.orderBy(*spec.ordering()).limit(k)
+        records = report_records(one, spec).select(F.lit(name).alias("report"), "*")
+        out = records if out is None else out.unionByName(records)
+    return out
 
 
 def _with_clean(body: str) -> str:
@@ -125,24 +164,68 @@ def _with_clean(body: str) -> str:
     return f"WITH clean AS ({CLEAN_INCIDENTS_SQL})\n{body}"
 
 
-# Reference SQL (DuckDB dialect) of each report over `incident_extract`.
-REGION_YEAR_TOTALS_SQL = _with_clean(
+# Reference SQL (DuckDB dialect) of each report over the clean incidents.
+_REGION_YEAR_BODY = (
     "SELECT region, CAST(year(event_date) AS INTEGER) AS year, CAST(sum(quantity) AS BIGINT) AS total "
     "FROM clean GROUP BY 1, 2 ORDER BY year DESC, total DESC, region ASC NULLS LAST"
 )
-TOP_WEAPON_ZONE_SQL = _with_clean(
+_WEAPON_ZONE_BODY = (
     "SELECT weapon, zone, CAST(sum(quantity) AS BIGINT) AS total FROM clean GROUP BY 1, 2 "
     "ORDER BY total DESC, weapon ASC NULLS LAST, zone ASC NULLS LAST LIMIT 10"
 )
-MONTHLY_TREND_SQL = _with_clean(
+_MONTHLY_BODY = (
     "SELECT CAST(year(event_date) AS INTEGER) AS year, CAST(month(event_date) AS INTEGER) AS month, "
     "CAST(sum(quantity) AS BIGINT) AS total FROM clean GROUP BY 1, 2 ORDER BY 1, 2"
 )
-TOP_LOCALITIES_SQL = _with_clean(
+_LOCALITIES_BODY = (
     "SELECT locality, region, CAST(sum(quantity) AS BIGINT) AS total FROM clean GROUP BY 1, 2 "
     "ORDER BY total DESC, locality ASC NULLS LAST, region ASC NULLS LAST LIMIT 20"
 )
-TOP_SEX_MODALITY_SQL = _with_clean(
+_SEX_MODALITY_BODY = (
     "SELECT sex, modality, CAST(sum(quantity) AS BIGINT) AS total FROM clean GROUP BY 1, 2 "
     "ORDER BY total DESC, sex ASC NULLS LAST, modality ASC NULLS LAST LIMIT 15"
 )
+REGION_YEAR_TOTALS_SQL = _with_clean(_REGION_YEAR_BODY)
+TOP_WEAPON_ZONE_SQL = _with_clean(_WEAPON_ZONE_BODY)
+MONTHLY_TREND_SQL = _with_clean(_MONTHLY_BODY)
+TOP_LOCALITIES_SQL = _with_clean(_LOCALITIES_BODY)
+TOP_SEX_MODALITY_SQL = _with_clean(_SEX_MODALITY_BODY)
+
+
+def _records_sql(name: str, body: str, order: str, k1: str, k2: str) -> str:
+    return (
+        f"SELECT '{name}' AS report, CAST(row_number() OVER (ORDER BY {order}) AS INTEGER) AS position, "
+        f"CAST({k1} AS VARCHAR) AS key_1, CAST({k2} AS VARCHAR) AS key_2, total FROM ({body})"
+    )
+
+
+_RY, _WZ, _MT, _TL = _REGION_YEAR_BODY, _WEAPON_ZONE_BODY, _MONTHLY_BODY, _LOCALITIES_BODY
+
+# Reference SQL (DuckDB dialect) of the flat report run and of the default
+# report page (positions 21..40 of the region-year report).
+FLAT_REPORT_RUN_SQL = _with_clean(
+    " UNION ALL ".join(
+        [
+            _records_sql("region_year", _RY, "year DESC, total DESC, region ASC NULLS LAST", "region", "year"),
+            _records_sql("weapon_zone", _WZ, "total DESC, weapon ASC NULLS LAST, zone ASC NULLS LAST", "weapon", "zone"),
+            _records_sql("monthly", _MT, "year, month", "year", "month"),
+            _records_sql("localities", _TL, "total DESC, locality ASC NULLS LAST, region ASC NULLS LAST", "locality", "region"),
+        ]
+    )
+)
+REPORT_PAGE_SQL = _with_clean(
+    "SELECT position, key_1, key_2, total FROM ("
+    + _records_sql("region_year", _RY, "year DESC, total DESC, region ASC NULLS LAST", "region", "year")
+    + ") WHERE position BETWEEN 21 AND 40 ORDER BY position"
+)
+STAR_REPORT_EXPORT_SQL = _with_clean(
+    " UNION ALL ".join(
+        [
+            _records_sql("region_year", _RY, "year DESC, total DESC, region ASC NULLS LAST", "region", "year"),
+            _records_sql("weapon_zone", _WZ, "total DESC, weapon ASC NULLS LAST, zone ASC NULLS LAST", "weapon", "zone"),
+            _records_sql("monthly", _MT, "year, month", "year", "month"),
+            _records_sql("sex_modality", _SEX_MODALITY_BODY, "total DESC, sex ASC NULLS LAST, modality ASC NULLS LAST",
+                         "sex", "modality"),
+        ]
+    )
+)

@@ -7,9 +7,10 @@ unchanged on any incident-like table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from incidata.operators import cleaning, profile, reports, star
-from incidata.plans import loads, warehouse
+from incidata.operators import cleaning, evaluation, forecast, profile, reports, star, timeseries
+from incidata.plans import forecasting, loads, runs, warehouse
 from incidata.session import scratch_dir
 from incidata.sources.csv_export import parse_csv_lines
 from incidata.sources.extract import read_extract
@@ -200,3 +201,117 @@ def csv_clean_load(spark: SparkSession, data_dir: str) -> DataFrame:
     run = scratch_dir(spark, "clean-csv")
     source = table_path(data_dir, "incident_csv_lines")
     return loads.csv_clean_load(spark, source, f"{run}/clean", f"{run}/rejects").table
+
+
+# --- monthly series, features and forecasts --------------------------------
+
+_FLOWS: dict = {}
+
+
+def monthly_flow(spark: SparkSession, data_dir: str) -> forecasting.MonthlyForecast:
+    """The forecast workflow of one source, built (and its model fit) once per session."""
+    key = (spark.sparkContext.applicationId, data_dir, "monthly")
+    if key not in _FLOWS:
+        _FLOWS[key] = forecasting.MonthlyForecast(clean_extract(spark, data_dir))
+    return _FLOWS[key]
+
+
+def regional_flow(spark: SparkSession, data_dir: str) -> forecasting.RegionalForecast:
+    key = (spark.sparkContext.applicationId, data_dir, "regional")
+    if key not in _FLOWS:
+        _FLOWS[key] = forecasting.RegionalForecast(clean_extract(spark, data_dir))
+    return _FLOWS[key]
+
+
+def _lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return timeseries.lag_features(timeseries.monthly_series(clean_extract(spark, data_dir)))
+
+
+def lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _lag_features(spark, data_dir).orderBy("period")
+
+
+def temporal_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    split = timeseries.temporal_split(_lag_features(spark, data_dir))
+    return split.select("period", "total", "split").orderBy("period")
+
+
+def recent_history(spark: SparkSession, data_dir: str, months: int = 36) -> DataFrame:
+    recent = timeseries.most_recent(_lag_features(spark, data_dir), months)
+    return timeseries.history_rows(recent).orderBy("period").select("period_label", "total")
+
+
+def recursive_forecast_linear(spark: SparkSession, data_dir: str) -> DataFrame:
+    series = timeseries.monthly_series(clean_extract(spark, data_dir))
+    predictor = forecast.linear_predictor(forecast.LINEAR_WEIGHTS)
+    return forecast.recursive_forecast(series, predictor).orderBy("period").select("period_label", "total")
+
+
+def history_with_forecast_linear(spark: SparkSession, data_dir: str) -> DataFrame:
+    hist = timeseries.history_rows(_lag_features(spark, data_dir)).select(
+        "period", "period_label", "total", F.lit("history").alias("kind")
+    )
+    series = timeseries.monthly_series(clean_extract(spark, data_dir))
+    fut = forecast.recursive_forecast(series, forecast.linear_predictor(forecast.LINEAR_WEIGHTS)).select(
+        "period", "period_label", "total", F.lit("forecast").alias("kind")
+    )
+    return hist.unionByName(fut).orderBy("period").select("period_label", "total", "kind")
+
+
+def region_month_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return timeseries.gap_filled_series(clean_extract(spark, data_dir), ["region_code"])
+
+
+def lag_features_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    series = timeseries.gap_filled_series(clean_extract(spark, data_dir), ["region_code"])
+    return timeseries.lag_features(series, ["region_code"])
+
+
+def baseline_holdout_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    split = timeseries.temporal_split(_lag_features(spark, data_dir))
+    preds = forecasting.baseline_predictions(split)
+    return evaluation.regression_metrics(preds, keys=["predictor"]).drop("n_test")
+
+
+def band_thresholds_exact(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluation.exact_thresholds(_lag_features(spark, data_dir), "total")
+
+
+def band_thresholds_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluation.approx_thresholds(_lag_features(spark, data_dir), "total")
+
+
+def banded_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
+    feats = _lag_features(spark, data_dir)
+    test = timeseries.temporal_split(feats).where(F.col("split") == "test")
+    thresholds = evaluation.exact_thresholds(feats, "total")
+    return evaluation.banded_confusion(test, thresholds, predicted="lag_1")
+
+
+def gbt_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
+    return monthly_flow(spark, data_dir).holdout()
+
+
+def gbt_holdout_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return monthly_flow(spark, data_dir).metrics()
+
+
+def gbt_banded_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
+    return monthly_flow(spark, data_dir).confusion(exact=False)
+
+
+def gbt_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return monthly_flow(spark, data_dir).forecast()
+
+
+def region_gbt_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return regional_flow(spark, data_dir).forecast()
+
+
+def monthly_forecast_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """End-to-end forecast run writing its artefacts to a fresh folder."""
+    return forecasting.run_monthly_forecast(clean_extract(spark, data_dir), scratch_dir(spark, "forecast-run"))
+
+
+def flat_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    return runs.flat_report_run(clean_extract(spark, data_dir), scratch_dir(spark, "flat-reports"))
