@@ -9,7 +9,7 @@ unchanged on any incident-like table.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from incidata.operators import cleaning, evaluation, forecast, profile, reports, star, timeseries
+from incidata.operators import cleaning, evaluation, forecast, patterns, profile, reports, star, timeseries
 from incidata.plans import forecasting, loads, runs, warehouse
 from incidata.session import scratch_dir
 from incidata.sources.csv_export import parse_csv_lines
@@ -315,3 +315,26 @@ def monthly_forecast_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flat_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.flat_report_run(clean_extract(spark, data_dir), scratch_dir(spark, "flat-reports"))
+
+
+# --- pattern mining ---------------------------------------------------------
+
+
+def _baskets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return patterns.incident_baskets(clean_extract(spark, data_dir))
+
+
+def baskets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return patterns.basket_table(_baskets(spark, data_dir))
+
+
+def frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return patterns.frequent_itemsets(_baskets(spark, data_dir))
+
+
+def rules_for_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    return patterns.rules_with_consequent(patterns.association_rules(_baskets(spark, data_dir)))
+
+
+def rule_mining_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    return runs.rule_mining_run(clean_extract(spark, data_dir), scratch_dir(spark, "rule-mining"))

@@ -5,7 +5,7 @@ import logging
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
-from incidata.operators import reports
+from incidata.operators import patterns, reports
 from incidata.sources.json_arrays import write_json_arrays
 
 log = logging.getLogger("incidata.runs")
@@ -33,3 +33,16 @@ def flat_report_run(clean: DataFrame, export_dir: str | None = None) -> DataFram
             one = records.where(records.report == name).drop("report")
             write_json_arrays(one, f"{export_dir}/{name}", order_by=[one.position])
     return records
+
+
+def rule_mining_run(clean: DataFrame, out_dir: str) -> DataFrame:
+    """Baskets -> frequent itemsets (written) -> association rules (written).
+
+    The distinct baskets are counted once and checkpointed; both mining
+    steps start from that small table.  Returns the rules as written.
+    """
+    weighted = patterns.distinct_baskets(patterns.incident_baskets(clean)).checkpoint()
+    patterns.frequent_itemsets_of(weighted).write.mode("overwrite").parquet(f"{out_dir}/frequent_itemsets")
+    patterns.association_rules_of(weighted).write.mode("overwrite").parquet(f"{out_dir}/rules")
+    rules = clean.sparkSession.read.parquet(f"{out_dir}/rules")
+    return rules.orderBy(rules.confidence.desc(), rules.support.desc(), "antecedent", "consequent")
