@@ -34,20 +34,26 @@ def regression_metrics(preds: DataFrame, actual: str = "total", predicted: str =
     )
 
 
-def exact_thresholds(values: DataFrame, column: str, probs=(0.33, 0.66)) -> DataFrame:
-    """For each p, the smallest value t with at least p*n values <= t (one row).
+def exact_quantiles(values: DataFrame, column: str, probs=(0.33, 0.66), keys=()) -> DataFrame:
+    """Per group, for each p the smallest value t with at least p*n values <= t.
 
-    Values are first counted per distinct value, so the ordered running sum
-    works on distinct values only.
+    Values are first counted per (group, distinct value), so the ordered
+    running sum of each group works on distinct values only.  Columns are
+    named q<percent> (q33, q50, ...).
     """
-    counts = values.groupBy(F.col(column).alias("v")).agg(F.count(F.lit(1)).alias("c"))
-    running = Window.orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cum = counts.select("v", F.sum("c").over(running).alias("cum"), F.sum("c").over(Window.partitionBy()).alias("n"))
-    return cum.agg(
+    counts = values.groupBy(*keys, F.col(column).alias("v")).agg(F.count(F.lit(1)).alias("c"))
+    running = Window.partitionBy(*keys).orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cum = counts.select(*keys, "v", F.sum("c").over(running).alias("cum"), F.sum("c").over(Window.partitionBy(*keys)).alias("n"))
+    return cum.groupBy(*keys).agg(
         *[F.min(F.when(F.col("cum") >= F.lit(p) * F.col("n"), F.col("v"))).cast("double").alias(_qname(p)) for p in probs]
     )
 
 
+def exact_thresholds(values: DataFrame, column: str, probs=(0.33, 0.66)) -> DataFrame:
+    """Exact tertile thresholds of one series (one row)."""
+    return exact_quantiles(values, column, probs)
+
+
 def approx_thresholds(values: DataFrame, column: str, probs=(0.33, 0.66), accuracy: int = 100) -> DataFrame:
     """Approximate quantiles with relative rank error 1/accuracy (one row)."""
     q = F.percentile_approx(F.col(column), list(probs), accuracy)

@@ -9,7 +9,17 @@ unchanged on any incident-like table.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from incidata.operators import cleaning, evaluation, forecast, patterns, profile, reports, star, timeseries
+from incidata.operators import (
+    cleaning,
+    clustering,
+    evaluation,
+    forecast,
+    patterns,
+    profile,
+    reports,
+    star,
+    timeseries,
+)
 from incidata.plans import forecasting, loads, runs, warehouse
 from incidata.session import scratch_dir
 from incidata.sources.csv_export import parse_csv_lines
@@ -338,3 +348,34 @@ def rules_for_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rule_mining_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.rule_mining_run(clean_extract(spark, data_dir), scratch_dir(spark, "rule-mining"))
+
+
+# --- clustering -------------------------------------------------------------
+
+
+def cluster_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clustering.region_year_profile(clean_extract(spark, data_dir))
+
+
+def kmeans_assign(spark: SparkSession, data_dir: str, k: int = 8) -> DataFrame:
+    profile_rows = clustering.region_year_profile(clean_extract(spark, data_dir)).checkpoint()
+    model, _ = clustering.best_kmeans(profile_rows, k)
+    return clustering.assign(profile_rows, model).select("region", "year", "cluster")
+
+
+def kmeans_select_k(spark: SparkSession, data_dir: str) -> DataFrame:
+    profile_rows = clustering.region_year_profile(clean_extract(spark, data_dir)).checkpoint()
+    return clustering.select_k(profile_rows)
+
+
+def _fixed_silhouettes(spark: SparkSession, data_dir: str) -> DataFrame:
+    profile_rows = clustering.region_year_profile(clean_extract(spark, data_dir))
+    return clustering.row_silhouette(clustering.period_assignment(profile_rows))
+
+
+def row_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _fixed_silhouettes(spark, data_dir).select("region", "year", "cluster", "silhouette")
+
+
+def cluster_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clustering.box_stats(_fixed_silhouettes(spark, data_dir))
