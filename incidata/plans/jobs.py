@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from incidata.operators import (
+    classification,
     cleaning,
     clustering,
     evaluation,
@@ -20,7 +21,7 @@ from incidata.operators import (
     star,
     timeseries,
 )
-from incidata.plans import forecasting, loads, runs, warehouse
+from incidata.plans import classifying, forecasting, loads, runs, warehouse
 from incidata.session import scratch_dir
 from incidata.sources.csv_export import parse_csv_lines
 from incidata.sources.extract import read_extract
@@ -379,3 +380,47 @@ def row_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return clustering.box_stats(_fixed_silhouettes(spark, data_dir))
+
+
+# --- classification ---------------------------------------------------------
+
+
+def classifier_run(spark: SparkSession, data_dir: str) -> classifying.ClassifierRun:
+    """The classifier workflow of one source, fit once per session."""
+    key = (spark.sparkContext.applicationId, data_dir, "classifiers")
+    if key not in _FLOWS:
+        _FLOWS[key] = classifying.ClassifierRun(clean_extract(spark, data_dir))
+    return _FLOWS[key]
+
+
+def classifier_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    return classification.split_counts(classification.labelled_split(clean_extract(spark, data_dir)))
+
+
+def naive_bayes_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    split = classification.labelled_split(clean_extract(spark, data_dir))
+    return classification.naive_bayes_model(split.where(F.col("split") == "train"))
+
+
+def naive_bayes_predict(spark: SparkSession, data_dir: str) -> DataFrame:
+    scores = classifier_run(spark, data_dir).nb_scores()
+    return scores.select(*classification.FEATURES, "rows", "predicted", "posterior", "correct")
+
+
+def naive_bayes_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = classifier_run(spark, data_dir)
+    return classification.confusion(run.nb_scores(), run.nb_classes)
+
+
+def random_forest_classify(spark: SparkSession, data_dir: str) -> DataFrame:
+    scores = classifier_run(spark, data_dir).forest_scores()
+    return scores.select(*classification.FEATURES, "rows", "predicted", "correct")
+
+
+def random_forest_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = classifier_run(spark, data_dir)
+    return classification.confusion(run.forest_scores(), run.forest_classes)
+
+
+def classifier_mining_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    return classifying.run_classifiers(clean_extract(spark, data_dir), scratch_dir(spark, "classifiers"))
