@@ -15,9 +15,13 @@ _INT_MIN = -2147483648
 _INT_MAX = 2147483647
 
 
+# The white-space characters a regex \s matches: space, \t, \n, \x0B, \f, \r.
+_WHITE_SPACE = " \t\n\x0b\f\r"
+
+
 def strip_ws(col: Column) -> Column:
-    """Remove leading and trailing white space (any Unicode-less whitespace class)."""
-    return F.regexp_replace(col, r"^\s+|\s+$", "")
+    """Remove leading and trailing white space (space, tab, line breaks, form feed)."""
+    return F.btrim(col, F.lit(_WHITE_SPACE))
 
 
 def _calendar_date(year: Column, month: Column, day: Column) -> Column:
@@ -62,10 +66,14 @@ def cast_quantity(col: Column, default: int = 1) -> Column:
     range anyway.
     """
     text = strip_ws(col)
+    # Fast path: plain integer text (almost every row) casts straight to int;
+    # it is null for anything else, including out-of-range integers.
+    as_int = text.try_cast("int")
     number = F.when(text.rlike(_NUMBER), text.try_cast("decimal(38,18)"))
     rounded = F.round(number, 0)
     in_range = rounded.between(F.lit(_INT_MIN), F.lit(_INT_MAX))
-    return F.when(in_range, rounded.cast("int")).otherwise(F.lit(default))
+    slow = F.when(in_range, rounded.cast("int")).otherwise(F.lit(default))
+    return F.coalesce(as_int, slow)
 
 
 def is_blank(col: Column) -> Column:

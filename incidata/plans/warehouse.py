@@ -102,11 +102,14 @@ def star_report_export(
     out = None
     for name, build, spec in STAR_REPORTS:
         records = labelled_records(name, build(built), spec)
-        if export_dir:
-            # A report's size is bounded by its group domain (or by k), so one
-            # array per report fits one task.
-            write_json_arrays(records.drop("report"), f"{export_dir}/{name}", order_by=[F.col("position")])
         out = records if out is None else out.unionByName(records)
+    # The reports hold a few thousand rows at most; computing them once and
+    # checkpointing lets the export and the caller read the same result.
+    out = out.checkpoint()
+    if export_dir:
+        for name, _, _ in STAR_REPORTS:
+            one = out.where(F.col("report") == name).drop("report")
+            write_json_arrays(one, f"{export_dir}/{name}", order_by=[F.col("position")])
     return out
 
 
