@@ -22,9 +22,13 @@ def asc_nulls_last(*names: str) -> list[Column]:
 def number_rows(df: DataFrame, order_by: list[Column], name: str, num_partitions: int | None = None) -> DataFrame:
     """Add `name` = 1..n following `order_by` (a total order gives unique numbers).
 
-    Ties in `order_by` are numbered in an arbitrary but gap-free way.
+    Ties in `order_by` are numbered in an arbitrary but gap-free way.  The
+    partition count is explicit (default: the session's shuffle partitions),
+    which keeps adaptive execution from coalescing the two reads of the
+    sorted rows differently: both must see the same partition ids.
     """
-    ranged = df.repartitionByRange(num_partitions, *order_by) if num_partitions else df.repartitionByRange(*order_by)
+    n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, *order_by)
     tagged = (
         ranged.sortWithinPartitions(*order_by)
         .withColumn("_np_pid", F.spark_partition_id())
