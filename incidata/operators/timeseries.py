@@ -46,7 +46,7 @@ def monthly_series(clean: DataFrame, keys=()) -> DataFrame:
 
 
 def gap_filled_series(clean: DataFrame, keys) -> DataFrame:
-    """Keyed monthly totals with zero months from each key's first month to the latest month overall.
+    """Keyed monthly totals with zero months from each key's first month to the latest month of any row.
 
     Rows with a null key are left out.  The calendar is generated per key with
     `sequence` + `explode` (bounded by the number of months) and the observed
@@ -57,7 +57,7 @@ def gap_filled_series(clean: DataFrame, keys) -> DataFrame:
         has_keys = has_keys & F.col(k).isNotNull()
     observed = monthly_series(clean.where(has_keys), keys)
     month_start = F.make_date(F.col("year"), F.col("month"), F.lit(1))
-    latest = observed.agg(F.max(month_start)).scalar()
+    latest = clean.agg(F.max(F.trunc("event_date", "month"))).scalar()
     firsts = observed.groupBy(*keys).agg(F.min(month_start).alias("_first"))
     months = F.explode(F.sequence(F.col("_first"), latest, F.expr("INTERVAL 1 MONTH"))).alias("_m")
     calendar = firsts.select(*keys, months).select(
@@ -203,7 +203,8 @@ rm AS (
 ),
 bounds AS (SELECT region_code, min(m) AS first_m FROM rm GROUP BY 1),
 cal AS (
-  SELECT region_code, unnest(generate_series(first_m, (SELECT max(m) FROM rm), INTERVAL 1 MONTH)) AS m FROM bounds
+  SELECT region_code, unnest(generate_series(first_m, (SELECT max(date_trunc('month', event_date)) FROM clean),
+                                             INTERVAL 1 MONTH)) AS m FROM bounds
 ),
 filled AS (
   SELECT c.region_code, CAST(year(c.m) * 100 + month(c.m) AS INTEGER) AS period, CAST(year(c.m) AS INTEGER) AS year,

@@ -50,7 +50,9 @@ def write_json_arrays(df: DataFrame, path: str, file_key=None, order_by=None) ->
     order = list(order_by) if order_by else [F.lit(0)]
     keyed = df.select(
         key.alias("_file"),
-        F.to_json(F.struct(*df.columns), {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}).alias("_json"),
+        F.to_json(F.struct(*df.columns), {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}).alias(
+            "_json"
+        ),
         *[o.alias(f"_o{i}") for i, o in enumerate(order)],
     )
     within = Window.partitionBy("_file").orderBy(*[F.col(f"_o{i}") for i in range(len(order))], "_json")

@@ -11,7 +11,7 @@ from .conftest import rows
 
 def _land(feed_rows, landing, part, cut):
     half = feed_rows.where(F.col("fetched_at") <= cut) if part == 0 else feed_rows.where(F.col("fetched_at") > cut)
-    half.repartition(3).write.mode("append").option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").json(landing)
+    half.repartition(3).write.mode("append").options(timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", timeZone="UTC").json(landing)
 
 
 def test_clean_sink_survives_restarts(spark, sf_small):
