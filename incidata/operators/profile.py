@@ -165,3 +165,96 @@ SELECT dimension, value, CAST(count(*) AS BIGINT) AS records, CAST(sum(quantity)
        CAST(sum(quantity) AS DOUBLE) / sum(sum(quantity)) OVER (PARTITION BY dimension) AS share
 FROM long GROUP BY 1, 2
 """)
+
+
+def fetch_delay_profile(clean_feed: DataFrame, late_days: int = 30) -> DataFrame:
+    """How late feed records arrive, per fetch month.
+
+    delay = days from the event date to the (UTC) fetch date.  Per fetch
+    month: records, records later than `late_days`, exact median and 95th
+    percentile (smallest delay with at least that share of records at or
+    below it) and the longest delay.  This sizes how long streaming state
+    must be kept: no watermark shorter than the longest delay is safe.
+    """
+    from incidata.operators.evaluation import exact_quantiles
+
+    fetched = F.to_date(F.convert_timezone(F.current_timezone(), F.lit("UTC"), F.col("fetched_at").cast("timestamp_ntz")))
+    rows = clean_feed.select(
+        F.year(fetched).alias("fetch_year"),
+        F.month(fetched).alias("fetch_month"),
+        F.datediff(fetched, F.col("event_date")).alias("delay_days"),
+    )
+    counts = rows.groupBy("fetch_year", "fetch_month").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count_if(F.col("delay_days") > late_days).alias("late_records"),
+        F.max("delay_days").alias("max_days"),
+    )
+    quantiles = exact_quantiles(rows, "delay_days", (0.5, 0.95), keys=("fetch_year", "fetch_month"))
+    return counts.join(quantiles, ["fetch_year", "fetch_month"]).select(
+        "fetch_year", "fetch_month", "records", "late_records",
+        F.col("q50").alias("median_days"), F.col("q95").alias("p95_days"), "max_days",
+    )
+
+
+def repeated_records(raw: DataFrame) -> DataFrame:
+    """How many groups of identical raw rows occur exactly k times (k = copies).
+
+    rows = groups x copies, so rows sum to the input row count.  Copies above
+    one are repeats: deliberate resends and chance coincidences alike.
+    """
+    groups = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("copies"))
+    return groups.groupBy(F.col("copies").cast("int").alias("copies")).agg(
+        F.count(F.lit(1)).alias("groups"), F.sum("copies").cast("long").alias("rows")
+    )
+
+
+def weekday_zone_profile(clean: DataFrame) -> DataFrame:
+    """Victims by day of week (Sunday 0 .. Saturday 6) and zone, with each day's share of the zone."""
+    per_day = clean.groupBy((F.dayofweek("event_date") - 1).alias("day_of_week"), "zone").agg(
+        F.count(F.lit(1)).alias("records"), F.sum(F.col("quantity").cast("long")).alias("total")
+    )
+    zone_total = F.sum("total").over(Window.partitionBy("zone"))
+    return per_day.withColumn("share", F.when(zone_total != 0, F.col("total") / zone_total).cast("double"))
+
+
+def _with_feed_clean(body: str) -> str:
+    from incidata.operators.cleaning import CLEAN_INCIDENTS_SQL
+
+    feed_clean = CLEAN_INCIDENTS_SQL.replace("FROM incident_extract", "FROM incident_feed").replace(
+        "SELECT d_val AS event_date,", "SELECT d_val AS event_date, fetched_at,"
+    )
+    return f"WITH clean AS ({feed_clean})\n{body}"
+
+
+# Reference SQL (DuckDB dialect) of the three added profiles.
+FETCH_DELAY_PROFILE_SQL = _with_feed_clean("""
+, d AS (
+  SELECT CAST(year(CAST(timezone('UTC', fetched_at) AS DATE)) AS INTEGER) AS fetch_year,
+         CAST(month(CAST(timezone('UTC', fetched_at) AS DATE)) AS INTEGER) AS fetch_month,
+         CAST(CAST(timezone('UTC', fetched_at) AS DATE) - event_date AS INTEGER) AS delay_days
+  FROM clean
+),
+vc AS (SELECT fetch_year, fetch_month, delay_days AS v, count(*) AS c FROM d GROUP BY 1, 2, 3),
+cum AS (SELECT *, sum(c) OVER (PARTITION BY fetch_year, fetch_month ORDER BY v) AS cum,
+               sum(c) OVER (PARTITION BY fetch_year, fetch_month) AS n FROM vc)
+SELECT fetch_year, fetch_month, CAST(max(n) AS BIGINT) AS records,
+       CAST(coalesce(sum(c) FILTER (WHERE v > 30), 0) AS BIGINT) AS late_records,
+       CAST(min(v) FILTER (WHERE cum >= 0.5 * n) AS DOUBLE) AS median_days,
+       CAST(min(v) FILTER (WHERE cum >= 0.95 * n) AS DOUBLE) AS p95_days,
+       CAST(max(v) AS INTEGER) AS max_days
+FROM cum GROUP BY 1, 2
+""")
+
+REPEATED_RECORDS_SQL = """
+SELECT CAST(copies AS INTEGER) AS copies, count(*) AS groups, CAST(sum(copies) AS BIGINT) AS rows
+FROM (SELECT count(*) AS copies FROM incident_extract
+      GROUP BY event_date, region_code, region, locality_code, locality, zone, sex, weapon, modality, category, quantity)
+GROUP BY 1
+"""
+
+WEEKDAY_ZONE_PROFILE_SQL = _with_clean("""
+SELECT CAST(dayofweek(event_date) AS INTEGER) AS day_of_week, zone, count(*) AS records,
+       CAST(sum(quantity) AS BIGINT) AS total,
+       CAST(sum(quantity) AS DOUBLE) / sum(sum(quantity)) OVER (PARTITION BY zone) AS share
+FROM clean GROUP BY 1, 2
+""")

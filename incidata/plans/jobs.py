@@ -190,6 +190,20 @@ def filtered_breakdown(spark: SparkSession, data_dir: str, **filters) -> DataFra
 # --- loads -----------------------------------------------------------------
 
 
+def feed_fetch_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late feed records arrive, per fetch month (from the feed table as stored)."""
+    feed_rows = spark.read.parquet(table_path(data_dir, "incident_feed"))
+    return profile.fetch_delay_profile(cleaning.clean_incidents(feed_rows, extra=("fetched_at",)))
+
+
+def extract_repeated_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.repeated_records(raw_extract(spark, data_dir))
+
+
+def weekday_zone_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.weekday_zone_profile(clean_extract(spark, data_dir))
+
+
 def extract_clean_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the extract into a fresh table under the checkpoint root."""
     target = scratch_dir(spark, "clean-extract")
@@ -319,6 +333,10 @@ def region_gbt_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return regional_flow(spark, data_dir).forecast()
 
 
+def region_holdout_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return regional_flow(spark, data_dir).holdout_metrics()
+
+
 def monthly_forecast_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """End-to-end forecast run writing its artefacts to a fresh folder."""
     return forecasting.run_monthly_forecast(clean_extract(spark, data_dir), scratch_dir(spark, "forecast-run"))

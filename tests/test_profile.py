@@ -52,3 +52,25 @@ def test_filters(spark):
     assert rows(profile.filtered_kpis(df, region_codes=["05", "08"])) == [(2, 7, 0.7)]
     assert rows(profile.filtered_kpis(df, sexes=["X"])) == [(0, 0, 0.0)]
     assert rows(profile.filtered_kpis(df.where(F.lit(False)))) == [(0, 0, None)]
+
+
+@pytest.mark.parametrize("which", ["sf0.001", "odd"])
+@pytest.mark.parametrize(
+    "name,sql",
+    [
+        ("feed_fetch_delay", profile.FETCH_DELAY_PROFILE_SQL),
+        ("extract_repeated_records", profile.REPEATED_RECORDS_SQL),
+        ("weekday_zone_profile", profile.WEEKDAY_ZONE_PROFILE_SQL),
+    ],
+)
+def test_added_profiles_match_sql(spark, data_root, which, name, sql):
+    d = os.path.join(data_root, which)
+    got = _sorted(rows(getattr(jobs, name)(spark, d)))
+    exp = _sorted(duck_over(d).execute(sql).fetchall())
+    assert _approx(got, exp)
+
+
+def test_repeated_records_cover_input(spark, sf_small):
+    out = jobs.extract_repeated_records(spark, sf_small)
+    n = spark.read.parquet(os.path.join(sf_small, "incident_extract.parquet")).count()
+    assert rows(out.agg(F.sum("rows"))) == [(n,)]
