@@ -37,17 +37,18 @@ MODALITY_MEMBERS = ("modality", "sex", "category")
 DEFAULT_BROADCAST_LIMIT = 1_000_000
 
 
-def _dimension(staged: DataFrame, members, order, id_col: str) -> DataFrame:
-    distinct = staged.select(*members).distinct()
+def _keyed(distinct: DataFrame, members, order, id_col: str) -> DataFrame:
     keyed = number_rows(distinct, asc_nulls_last(*order), id_col)
     return keyed.select(id_col, *members)
 
 
-def dim_time(staged: DataFrame) -> DataFrame:
-    """Observed dates with calendar parts; day_of_week is Sunday 0 .. Saturday 6."""
-    keyed = _dimension(staged, TIME_MEMBERS, TIME_MEMBERS, "time_id")
+def _dimension(staged: DataFrame, members, order, id_col: str) -> DataFrame:
+    return _keyed(staged.select(*members).distinct(), members, order, id_col)
+
+
+def _with_calendar(keyed_dates: DataFrame) -> DataFrame:
     d = F.col("event_date")
-    return keyed.select(
+    return keyed_dates.select(
         "time_id",
         "event_date",
         F.year(d).alias("year"),
@@ -57,6 +58,11 @@ def dim_time(staged: DataFrame) -> DataFrame:
     )
 
 
+def dim_time(staged: DataFrame) -> DataFrame:
+    """Observed dates with calendar parts; day_of_week is Sunday 0 .. Saturday 6."""
+    return _with_calendar(_dimension(staged, TIME_MEMBERS, TIME_MEMBERS, "time_id"))
+
+
 def dim_location(staged: DataFrame) -> DataFrame:
     """Distinct (region code, region, locality code, locality, zone) members."""
     return _dimension(staged, LOCATION_MEMBERS, LOCATION_ORDER, "location_id")
@@ -88,8 +94,32 @@ class Star:
         }
 
 
+_DIMENSION_SPECS = (
+    ("time_id", TIME_MEMBERS, TIME_MEMBERS),
+    ("location_id", LOCATION_MEMBERS, LOCATION_ORDER),
+    ("weapon_id", WEAPON_MEMBERS, WEAPON_MEMBERS),
+    ("modality_id", MODALITY_MEMBERS, MODALITY_MEMBERS),
+)
+
+
 def build_dimensions(staged: DataFrame) -> Star:
-    return Star(dim_time(staged), dim_location(staged), dim_weapon(staged), dim_modality(staged))
+    """All four dimensions from one scan of the staged rows.
+
+    A grouping-sets aggregate finds the distinct members of every dimension in
+    one pass and one shuffle (partial aggregation first, so hot members cost
+    one row per task); `grouping_id` tells the dimensions apart.  The members
+    (a small table) are checkpointed, then each dimension is keyed.
+    """
+    columns = [c for _, members, _ in _DIMENSION_SPECS for c in members]
+    sets = [list(members) for _, members, _ in _DIMENSION_SPECS]
+    found = staged.select(*columns).groupingSets(sets, *columns).agg(F.grouping_id().alias("_gid")).checkpoint()
+
+    def members_of(members) -> DataFrame:
+        gid = sum(1 << (len(columns) - 1 - i) for i, c in enumerate(columns) if c not in members)
+        return found.where(F.col("_gid") == gid).select(*members)
+
+    keyed = [_keyed(members_of(members), members, order, id_col) for id_col, members, order in _DIMENSION_SPECS]
+    return Star(_with_calendar(keyed[0]), keyed[1], keyed[2], keyed[3])
 
 
 def sized_for_broadcast(dim: DataFrame, limit: int) -> DataFrame:

@@ -100,3 +100,13 @@ def test_fact_plan_broadcasts_dimensions(spark, sf_small):
     plan = star.build_fact(staged, dims)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("BroadcastHashJoin") >= 4
     assert "SortMergeJoin" not in plan
+
+
+def test_one_pass_dimensions_equal_single_ones(spark, data_root):
+    d = os.path.join(data_root, "odd")
+    staged = cleaning.stage_incidents(jobs.clean_extract(spark, d))
+    together = star.build_dimensions(staged)
+    for name, single in [("dim_time", star.dim_time), ("dim_location", star.dim_location),
+                         ("dim_weapon", star.dim_weapon), ("dim_modality", star.dim_modality)]:
+        a = getattr(together, name)
+        assert sorted(rows(a), key=str) == sorted(rows(single(staged)), key=str)
