@@ -20,7 +20,8 @@ def flat_report_run(clean: DataFrame, export_dir: str | None = None) -> DataFram
     and is the run's record count.  The reports come from one grouping-sets
     pass over the cache; their rows (a few thousand at most) are checkpointed
     so the cache can be released before returning.  With `export_dir`, each
-    report is also written as JSON-array records, one folder per report.
+    report is also written as JSON-array records, one folder per report
+    (`_file=<report>`), all in one write.
     """
     cached = clean.select(*FLAT_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -29,9 +30,7 @@ def flat_report_run(clean: DataFrame, export_dir: str | None = None) -> DataFram
     finally:
         cached.unpersist()
     if export_dir:
-        for name, _, _ in reports.FLAT_RUN:
-            one = records.where(records.report == name).drop("report")
-            write_json_arrays(one, f"{export_dir}/{name}", order_by=[one.position])
+        write_json_arrays(records, export_dir, file_key="report", order_by=[records.position])
     return records
 
 

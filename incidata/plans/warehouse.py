@@ -95,7 +95,7 @@ def star_report_export(
     """Build the warehouse if absent, run the four star reports, export them.
 
     Returns (report, position, key_1, key_2, total); with `export_dir`, each
-    report is also written there as JSON-array files, one folder per report.
+    report is also written there as a JSON-array file, one folder per report.
     """
     warehouse_load(spark, staged_source, database, location)
     built = load_star(spark, database)
@@ -107,9 +107,8 @@ def star_report_export(
     # checkpointing lets the export and the caller read the same result.
     out = out.checkpoint()
     if export_dir:
-        for name, _, _ in STAR_REPORTS:
-            one = out.where(F.col("report") == name).drop("report")
-            write_json_arrays(one, f"{export_dir}/{name}", order_by=[F.col("position")])
+        # One write: a JSON-array file per report, in folders `_file=<report>`.
+        write_json_arrays(out, export_dir, file_key="report", order_by=[out.position])
     return out
 
 

@@ -37,22 +37,25 @@ def read_json_arrays(spark: SparkSession, path: str, schema: T.StructType) -> Da
 def write_json_arrays(df: DataFrame, path: str, file_key=None, order_by=None) -> None:
     """Write `df` as JSON-array files: one file, holding one array, per file key.
 
-    `file_key` (a Column, default: one file) decides which rows share a
-    file; `order_by` (plain ascending Columns) orders the records inside each
-    array.  Null fields are
-    omitted from the objects and timestamps are ISO-8601 text.  Rows are
-    clustered by key and a window numbers them within their key, so every
-    key's array is opened, separated and closed in one pass on the JVM; each
-    key becomes its own folder `_file=<key>` holding one file.  Keys should
-    be page-sized: a key's rows are written by one task.
+    `file_key` decides which rows share a file: a column name of `df` (left
+    out of the objects) or a Column expression; by default all rows share
+    one file.  `order_by` (plain ascending Columns) orders the records inside
+    each array.  Null fields are omitted from the objects and timestamps are
+    ISO-8601 UTC text.  Rows are clustered by key and a window numbers them
+    within their key, so every key's array is opened, separated and closed in
+    one pass on the JVM; each key becomes its own folder `_file=<key>`
+    holding one file.  Keys should be page-sized: a key's rows are written by
+    one task.
     """
-    key = F.lit(0) if file_key is None else file_key
+    if isinstance(file_key, str):
+        key, fields = F.col(file_key), [c for c in df.columns if c != file_key]
+    else:
+        key, fields = (F.lit(0) if file_key is None else file_key), list(df.columns)
     order = list(order_by) if order_by else [F.lit(0)]
+    options = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
     keyed = df.select(
         key.alias("_file"),
-        F.to_json(F.struct(*df.columns), {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}).alias(
-            "_json"
-        ),
+        F.to_json(F.struct(*fields), options).alias("_json"),
         *[o.alias(f"_o{i}") for i, o in enumerate(order)],
     )
     within = Window.partitionBy("_file").orderBy(*[F.col(f"_o{i}") for i in range(len(order))], "_json")

@@ -90,3 +90,11 @@ def test_extract_clean_load_counts(spark, sf_small):
     result = loads.extract_clean_load(spark, src, scratch_dir(spark, "test-extract"))
     assert result.read == spark.read.parquet(src).count()
     assert result.kept == jobs.clean_extract(spark, sf_small).count()
+
+
+def test_json_arrays_keyed_by_column(spark):
+    df = spark.createDataFrame([("a", 2, "x"), ("a", 1, "y"), ("b", 1, None)], "report string, position int, v string")
+    path = scratch_dir(spark, "test-json-keyed")
+    write_json_arrays(df, path, file_key="report", order_by=[F.col("position")])
+    texts = {r.value for r in spark.read.text(path, wholetext=True).collect()}
+    assert texts == {'[{"position":1,"v":"y"}\n,{"position":2,"v":"x"}]\n', '[{"position":1}]\n'}
