@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from incidata.operators.ordering import asc_nulls_last, number_rows
+from incidata.operators.ordering import asc_nulls_last
 
 
 def sum_by(clean: DataFrame, keys: list[Column | str]) -> DataFrame:
@@ -93,10 +93,12 @@ def report_records(report: DataFrame, spec: ReportSpec) -> DataFrame:
     """A report as positioned records: position, key_1, key_2 (text), total.
 
     Numbers become plain decimal digits; null stays null.  Positions follow
-    the report's stated order and are computed without a single-task window.
+    the report's stated order.  A report holds one row per group of two
+    attributes (or its top k), so its size is bounded by the attribute
+    domains, not by the number of incidents; one ordered window numbers it.
     """
     k1, k2 = spec.keys
-    numbered = number_rows(report, spec.ordering(), "position")
+    numbered = report.withColumn("position", F.row_number().over(Window.orderBy(*spec.ordering())))
     return numbered.select(
         F.col("position").cast("int").alias("position"),
         F.col(k1).cast("string").alias("key_1"),
