@@ -28,3 +28,24 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder name under the checkpoint root for one run."""
     return f"{checkpoint_root(spark)}/incidata-{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def recommended_settings(executor_cores: int, executors: int) -> dict[str, str]:
+    """Session settings these jobs are designed for on a large cluster.
+
+    Adaptive execution coalesces small shuffle partitions, splits skewed join
+    partitions (a hot locality) and turns small joins into broadcasts at run
+    time; the initial shuffle width is a few waves of all cores so that no
+    partition has to spill heavily before adaptive execution can react.
+    """
+    cores = max(1, executor_cores * executors)
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 * 1024 * 1024),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.shuffle.partitions": str(cores * 3),
+        "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
+        "spark.sql.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
+        "spark.sql.session.timeZone": "UTC",
+    }

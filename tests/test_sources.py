@@ -98,3 +98,18 @@ def test_json_arrays_keyed_by_column(spark):
     write_json_arrays(df, path, file_key="report", order_by=[F.col("position")])
     texts = {r.value for r in spark.read.text(path, wholetext=True).collect()}
     assert texts == {'[{"position":1,"v":"y"}\n,{"position":2,"v":"x"}]\n', '[{"position":1}]\n'}
+
+
+def test_csv_files_reader_agrees_with_line_parser(spark, sf_small):
+    from incidata.sources.csv_export import read_export_files
+
+    lines = jobs.csv_lines(spark, sf_small)
+    path = scratch_dir(spark, "test-csv-files")
+    # Only complete records (and the header) go to the file, in line order.
+    parsed = jobs.csv_parse(spark, sf_small)
+    good = parsed.where("field_count = 11").select("line_no")
+    keep = lines.join(good, "line_no", "left_semi").unionByName(lines.where("line_no = 1"))
+    keep.orderBy("line_no").select(F.regexp_replace("line", "\r$", "").alias("value")).coalesce(1).write.text(path)
+    from_files = read_export_files(spark, path)
+    from_lines = parsed.where("field_count = 11").drop("source_file", "line_no", "field_count")
+    assert from_files.exceptAll(from_lines).count() == 0 and from_lines.exceptAll(from_files).count() == 0
