@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from incidata.operators.ordering import asc_nulls_last, number_rows
 from incidata.operators.reports import sum_by
+from incidata.session import reliable_checkpoint
 
 TIME_MEMBERS = ("event_date",)
 LOCATION_MEMBERS = ("region_code", "region", "locality_code", "locality", "zone")
@@ -112,7 +113,8 @@ def build_dimensions(staged: DataFrame) -> Star:
     """
     columns = [c for _, members, _ in _DIMENSION_SPECS for c in members]
     sets = [list(members) for _, members, _ in _DIMENSION_SPECS]
-    found = staged.select(*columns).groupingSets(sets, *columns).agg(F.grouping_id().alias("_gid")).checkpoint()
+    members = staged.select(*columns).groupingSets(sets, *columns).agg(F.grouping_id().alias("_gid"))
+    found = reliable_checkpoint(members)
 
     def members_of(members) -> DataFrame:
         gid = sum(1 << (len(columns) - 1 - i) for i, c in enumerate(columns) if c not in members)

@@ -22,7 +22,7 @@ from incidata.operators import (
     timeseries,
 )
 from incidata.plans import classifying, forecasting, loads, runs, warehouse
-from incidata.session import scratch_dir
+from incidata.session import reliable_checkpoint, scratch_dir
 from incidata.sources.csv_export import parse_csv_lines
 from incidata.sources.extract import read_extract
 
@@ -377,13 +377,13 @@ def cluster_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kmeans_assign(spark: SparkSession, data_dir: str, k: int = 8) -> DataFrame:
-    profile_rows = clustering.region_year_profile(clean_extract(spark, data_dir)).checkpoint()
+    profile_rows = reliable_checkpoint(clustering.region_year_profile(clean_extract(spark, data_dir)))
     model, _ = clustering.best_kmeans(profile_rows, k)
     return clustering.assign(profile_rows, model).select("region", "year", "cluster")
 
 
 def kmeans_select_k(spark: SparkSession, data_dir: str) -> DataFrame:
-    profile_rows = clustering.region_year_profile(clean_extract(spark, data_dir)).checkpoint()
+    profile_rows = reliable_checkpoint(clustering.region_year_profile(clean_extract(spark, data_dir)))
     return clustering.select_k(profile_rows)
 
 

@@ -6,6 +6,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 from incidata.operators import patterns, reports
+from incidata.session import reliable_checkpoint
 from incidata.sources.json_arrays import write_json_arrays
 
 log = logging.getLogger("incidata.runs")
@@ -26,7 +27,7 @@ def flat_report_run(clean: DataFrame, export_dir: str | None = None) -> DataFram
     cached = clean.select(*FLAT_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         log.info("flat report run over %d clean rows", cached.count())
-        records = reports.reports_in_one_pass(cached).checkpoint()
+        records = reliable_checkpoint(reports.reports_in_one_pass(cached))
     finally:
         cached.unpersist()
     if export_dir:
@@ -40,7 +41,7 @@ def rule_mining_run(clean: DataFrame, out_dir: str) -> DataFrame:
     The distinct baskets are counted once and checkpointed; both mining
     steps start from that small table.  Returns the rules as written.
     """
-    weighted = patterns.distinct_baskets(patterns.incident_baskets(clean)).checkpoint()
+    weighted = reliable_checkpoint(patterns.distinct_baskets(patterns.incident_baskets(clean)))
     patterns.frequent_itemsets_of(weighted).write.mode("overwrite").parquet(f"{out_dir}/frequent_itemsets")
     patterns.association_rules_of(weighted).write.mode("overwrite").parquet(f"{out_dir}/rules")
     rules = clean.sparkSession.read.parquet(f"{out_dir}/rules")

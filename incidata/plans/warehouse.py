@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from incidata.operators import reports, star
-from incidata.session import scratch_dir
+from incidata.session import reliable_checkpoint, scratch_dir
 from incidata.sources.json_arrays import write_json_arrays
 
 DIMENSIONS = ("dim_time", "dim_location", "dim_weapon", "dim_modality")
@@ -105,7 +105,7 @@ def star_report_export(
         out = records if out is None else out.unionByName(records)
     # The reports hold a few thousand rows at most; computing them once and
     # checkpointing lets the export and the caller read the same result.
-    out = out.checkpoint()
+    out = reliable_checkpoint(out)
     if export_dir:
         # One write: a JSON-array file per report, in folders `_file=<report>`.
         write_json_arrays(out, export_dir, file_key="report", order_by=[out.position])

@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -15,16 +15,29 @@ def checkpoint_root(spark: SparkSession) -> str:
     missing.
     """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    root = sc.getCheckpointDir()
     if not root:
-        if not sc.master.startswith("local"):
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if configured:
+            sc.setCheckpointDir(configured)
+        elif sc.master.startswith("local"):
+            sc.setCheckpointDir(tempfile.mkdtemp(prefix="incidata-ckpt-"))
+        else:
             raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder shared by all executors")
-        root = tempfile.mkdtemp(prefix="incidata-ckpt-")
-        sc.setCheckpointDir(root)
         root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 
+def reliable_checkpoint(df: DataFrame) -> DataFrame:
+    """`df.checkpoint()` (eager, written to the shared checkpoint folder).
+
+    The result no longer depends on its lineage, so a lost executor costs a
+    re-read of the checkpoint instead of recomputing the whole plan.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder name under the checkpoint root for one run."""
     return f"{checkpoint_root(spark)}/incidata-{purpose}-{uuid.uuid4().hex[:12]}"
