@@ -4,8 +4,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An ISO-like date prefix: 4-digit year, 1-2 digit month and day, then either
-# the end of the text or 'T' / a space followed by anything (a time part).
-_ISO_DATE = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})([T ].*)?$"
+# the end of the text or 'T' / a space followed by anything (a time part,
+# line breaks included: (?s) lets '.' match them).
+_ISO_DATE = r"(?s)^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})([T ].*)?$"
 # Day/month/year as the CSV export writes it.
 _DMY_DATE = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
 # A decimal number: sign, digits with an optional fraction, optional exponent.

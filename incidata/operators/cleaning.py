@@ -99,7 +99,7 @@ WITH t AS (
   FROM incident_extract
 ), p AS (
   SELECT *,
-    CASE WHEN regexp_matches(d_txt, '^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})([T ].*)?$')
+    CASE WHEN regexp_matches(d_txt, '(?s)^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})([T ].*)?$')
          THEN try_cast(regexp_extract(d_txt, '^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})', 1) || '-'
                        || lpad(regexp_extract(d_txt, '^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})', 2), 2, '0') || '-'
                        || lpad(regexp_extract(d_txt, '^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})', 3), 2, '0') AS DATE)

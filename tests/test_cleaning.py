@@ -117,3 +117,10 @@ def test_value_maps_cover_input(spark, sf_small):
     assert rows(qty.agg(F.sum("rows"))) == [(n,)]
     assert dates.where(F.col("raw").isNull()).count() == 1
     assert rows(qty.where(F.col("raw") == "1.5").select("quantity")) == [(2,)]
+
+
+def test_time_part_may_hold_line_breaks(spark):
+    # Made-up raw text: a date whose time part carries a line break.
+    df = spark.createDataFrame([("2024-01-07T00:00\n:00",), ("2024-01-07\n",)], "s string")
+    got = [r[0] for r in df.select(parse_event_date(F.col("s"))).collect()]
+    assert got == [dt.date(2024, 1, 7), dt.date(2024, 1, 7)]
