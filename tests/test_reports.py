@@ -51,3 +51,17 @@ def test_top_k_plan_avoids_full_sort(spark, sf_small):
     plan = jobs.top_weapon_zone(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
     assert "TakeOrderedAndProject" in plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def test_sql_over_temporary_views(spark, sf_small):
+    from incidata.plans.sqlviews import sql_over
+
+    clean = jobs.clean_extract(spark, sf_small)
+    via_sql = sql_over(
+        spark,
+        "SELECT region, year(event_date) AS year, sum(quantity) AS total FROM {clean} GROUP BY 1, 2 "
+        "ORDER BY year DESC, total DESC, region ASC NULLS LAST",
+        clean=clean,
+    )
+    assert rows(via_sql) == rows(jobs.region_year_totals(spark, sf_small))
+    assert not [t for t in spark.catalog.listTables() if t.name.startswith("clean_")]
