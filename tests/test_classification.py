@@ -47,7 +47,7 @@ def _one_feature(spark, data):
 
 def test_hand_posterior(spark):
     model = C.naive_bayes_model(_one_feature(spark, [("u", "A"), ("u", "A"), ("v", "A"), ("v", "B")]))
-    scored = C.naive_bayes_scores(model, C.test_combinations(_one_feature(spark, [("v", "A"), ("w", "B"), (None, "B")])))
+    scored = C.naive_bayes_scores(model, C.scoring_combinations(_one_feature(spark, [("v", "A"), ("w", "B"), (None, "B")])))
     got = {r.region_code: (r.predicted, r.posterior, r.correct) for r in scored.collect()}
     assert got["v"][0] == "A" and math.isclose(got["v"][1], 9 / 14) and got["v"][2] == 1
     # An unseen value (and a null one) falls back to the prior: A.
