@@ -113,11 +113,6 @@ def row_silhouette(assigned: DataFrame, cols=POINT) -> DataFrame:
     return with_summaries.withColumn("silhouette", sil.cast("double")).drop("_clusters")
 
 
-def mean_silhouette(assigned: DataFrame, cols=POINT) -> Column:
-    """Mean of the row silhouettes, as a scalar Column."""
-    return row_silhouette(assigned, cols).agg(F.avg("silhouette")).scalar()
-
-
 def box_stats(rows: DataFrame, measures=("year", "total", "silhouette"), by="cluster") -> DataFrame:
     """min, q1, median, q3, max of each measure per group (exact lower quantiles)."""
     pairs = ", ".join(f"'{m}', CAST({m} AS DOUBLE)" for m in measures)

@@ -124,3 +124,17 @@ def test_time_part_may_hold_line_breaks(spark):
     df = spark.createDataFrame([("2024-01-07T00:00\n:00",), ("2024-01-07\n",)], "s string")
     got = [r[0] for r in df.select(parse_event_date(F.col("s"))).collect()]
     assert got == [dt.date(2024, 1, 7), dt.date(2024, 1, 7)]
+
+
+def test_clean_schema(hand):
+    from incidata.schema import CLEAN_SCHEMA
+
+    clean = cleaning.clean_incidents(hand)
+    assert [(f.name, f.dataType) for f in clean.schema] == [(f.name, f.dataType) for f in CLEAN_SCHEMA]
+
+
+def test_recommended_settings_scale_with_cores():
+    from incidata.session import recommended_settings
+
+    conf = recommended_settings(executor_cores=4, executors=1000)
+    assert conf["spark.sql.adaptive.enabled"] == "true" and conf["spark.sql.shuffle.partitions"] == "12000"
