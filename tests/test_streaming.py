@@ -43,3 +43,23 @@ def test_monthly_totals_count_late_records(spark, sf_small):
     expected = feed.monthly_totals(cleaning.clean_incidents(feed_rows, extra=("fetched_at",)))
     got = spark.read.parquet(table)
     assert sorted(rows(got)) == sorted(rows(expected))
+
+
+def test_clean_sink_stopped_mid_stream_then_restarted(spark, sf_small):
+    import time
+
+    feed_rows = spark.read.parquet(os.path.join(sf_small, "incident_feed.parquet"))
+    run = scratch_dir(spark, "test-stream-stop")
+    landing, sink, ckpt = f"{run}/landing", f"{run}/clean", f"{run}/checkpoint"
+    feed_rows.repartition(6).write.options(timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", timeZone="UTC").json(landing)
+    running = feed.start_clean_sink(
+        spark, landing, sink, ckpt, max_files_per_trigger=1, available_now=False, interval="100 milliseconds"
+    )
+    deadline = time.time() + 60
+    while time.time() < deadline and (running.lastProgress is None or running.lastProgress["batchId"] < 1):
+        time.sleep(0.1)
+    running.stop()
+    feed.start_clean_sink(spark, landing, sink, ckpt, max_files_per_trigger=2).awaitTermination()
+    got = spark.read.parquet(sink)
+    expected = cleaning.clean_incidents(feed_rows, extra=("fetched_at",))
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
