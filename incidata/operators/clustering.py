@@ -46,8 +46,10 @@ def best_kmeans(
 ):
     """Fit k-means `restarts` times (seeds seed..seed+restarts-1), keep the lowest cost.
 
-    Returns (model, cost); ties go to the smaller seed.  The points are
-    cached once for all restarts, and up to `parallelism` restarts run as
+    Returns (model, cost); ties go to the smaller seed.  The points (one row
+    per region and year, bounded by the calendar and the region list) are
+    brought to one partition and cached once for all restarts, so every
+    restart sees the same data layout; up to `parallelism` restarts run as
     concurrent Spark jobs (each fit is a chain of small jobs, so running them
     side by side keeps the executors busy).
     """
