@@ -46,7 +46,9 @@ def best_kmeans(
 ):
     """Fit k-means `restarts` times (seeds seed..seed+restarts-1), keep the lowest cost.
 
-    Returns (model, cost); ties go to the smaller seed.  The points (one row
+    Returns (model, cost); a restart that fills all k clusters beats one
+    that leaves a cluster empty, then the lower cost wins, then the smaller
+    seed.  The points (one row
     per region and year, bounded by the calendar and the region list) are
     brought to one partition and cached once for all restarts, so every
     restart sees the same data layout; up to `parallelism` restarts run as
@@ -57,12 +59,14 @@ def best_kmeans(
 
     def fit(s: int):
         model = KMeans(k=k, maxIter=max_iter, seed=s, featuresCol="features").fit(data)
-        return model.summary.trainingCost, s, model
+        summary = model.summary
+        empty = sum(1 for size in summary.clusterSizes if size == 0) + (k - summary.k)
+        return empty, summary.trainingCost, s, model
 
     try:
         with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
             fits = list(pool.map(fit, range(seed, seed + restarts)))
-        cost, _, model = min(fits, key=lambda f: (f[0], f[1]))
+        _, cost, _, model = min(fits, key=lambda f: (f[0], f[1], f[2]))
         return model, cost
     finally:
         data.unpersist()
