@@ -74,3 +74,31 @@ def test_repeated_records_cover_input(spark, sf_small):
     out = jobs.extract_repeated_records(spark, sf_small)
     n = spark.read.parquet(os.path.join(sf_small, "incident_extract.parquet")).count()
     assert rows(out.agg(F.sum("rows"))) == [(n,)]
+
+
+def test_filters_match_sql_on_real_rows(spark, data_root):
+    from incidata.operators.cleaning import CLEAN_INCIDENTS_SQL
+
+    d = os.path.join(data_root, "odd")
+    filters = dict(first="2010-03-01", last="2015-12-31", region_codes=["05", "83", "11"], sexes=["FEMALE", "MALE"],
+                   zones=["URBAN"])
+    where = (
+        "event_date BETWEEN DATE '2010-03-01' AND DATE '2015-12-31' AND region_code IN ('05', '83', '11') "
+        "AND sex IN ('FEMALE', 'MALE') AND zone IN ('URBAN')"
+    )
+    con = duck_over(d)
+    exp = con.execute(
+        f"WITH clean AS ({CLEAN_INCIDENTS_SQL}) SELECT count(*) FILTER (WHERE {where}), "
+        f"coalesce(sum(quantity) FILTER (WHERE {where}), 0), "
+        f"coalesce(sum(quantity) FILTER (WHERE {where}), 0) / sum(quantity) FROM clean"
+    ).fetchall()
+    got = rows(jobs.filtered_kpis(spark, d, **filters))
+    assert _approx(got, exp)
+    breakdown = jobs.filtered_breakdown(spark, d, **filters)
+    exp_b = con.execute(
+        f"WITH clean AS ({CLEAN_INCIDENTS_SQL}) SELECT weapon, count(*), sum(quantity) FROM clean WHERE {where} GROUP BY 1"
+    ).fetchall()
+    got_b = rows(breakdown.where("dimension = 'weapon'").select("value", "records", "total"))
+    assert _sorted(got_b) == _sorted(exp_b)
+    shares = rows(breakdown.groupBy("dimension").agg(F.sum("share")))
+    assert all(abs(s - 1.0) < 1e-9 for _, s in shares)
