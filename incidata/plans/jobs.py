@@ -440,5 +440,10 @@ def random_forest_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     return classification.confusion(run.forest_scores(), run.forest_classes)
 
 
+def classifier_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-vs-rest AUC per class of both characterisation classifiers on the shared test rows."""
+    return classifier_run(spark, data_dir).auc()
+
+
 def classifier_mining_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return classifying.run_classifiers(clean_extract(spark, data_dir), scratch_dir(spark, "classifiers"))

@@ -67,3 +67,21 @@ def test_forest_beats_majority(spark, sf_small):
     assert rows(conf.agg(F.sum("n")))[0][0] == known
     metrics = rows(run.metrics().where("model = 'random_forest'").select("accuracy").distinct())
     assert len(metrics) == 1 and abs(metrics[0][0] - acc) < 1e-12
+
+
+def test_auc_equals_pairwise_count(spark):
+    # Invented scored combinations: probabilities of classes A, B with true-class counts, ties included.
+    data = [
+        (3, {"A": 2, "B": 1}, [0.9, 0.1]),
+        (2, {"B": 2}, [0.4, 0.6]),
+        (4, {"A": 1, "B": 3}, [0.4, 0.6]),
+        (1, {"A": 1}, [0.7, 0.3]),
+    ]
+    scored = spark.createDataFrame(data, "rows long, truth map<string,long>, probabilities array<double>")
+    got = {r["class"]: r.auc for r in C.one_vs_rest_auc(scored, F.array(F.lit("A"), F.lit("B")), "m").collect()}
+    for k, cls in enumerate(["A", "B"]):
+        pos = [(p[k], t.get(cls, 0)) for n, t, p in data]
+        neg = [(p[k], n - t.get(cls, 0)) for n, t, p in data]
+        wins = sum(wp * wn * (1.0 if sp > sn else 0.5 if sp == sn else 0.0) for sp, wp in pos for sn, wn in neg)
+        total = sum(w for _, w in pos) * sum(w for _, w in neg)
+        assert abs(got[cls] - wins / total) < 1e-12
