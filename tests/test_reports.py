@@ -65,3 +65,12 @@ def test_sql_over_temporary_views(spark, sf_small):
     )
     assert rows(via_sql) == rows(jobs.region_year_totals(spark, sf_small))
     assert not [t for t in spark.catalog.listTables() if t.name.startswith("clean_")]
+
+
+def test_labels(spark):
+    from incidata.functions.labels import month_label, sex_modality_label
+
+    df = spark.createDataFrame([("FEMALE", "ROBBERY", 2024, 3), (None, "BRAWL", 2004, 12), ("MALE", None, 999, 1)],
+                               "sex string, modality string, year int, month int")
+    got = rows(df.select(sex_modality_label(F.col("sex"), F.col("modality")), month_label(F.col("year"), F.col("month"))))
+    assert got == [("F - ROBBERY", "2024-03"), ("BRAWL", "2004-12"), ("M", "0999-01")]
