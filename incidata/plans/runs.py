@@ -42,7 +42,7 @@ def rule_mining_run(clean: DataFrame, out_dir: str) -> DataFrame:
     steps start from that small table.  Returns the rules as written.
     """
     weighted = reliable_checkpoint(patterns.distinct_baskets(patterns.incident_baskets(clean)))
-    patterns.frequent_itemsets_of(weighted).write.mode("overwrite").parquet(f"{out_dir}/frequent_itemsets")
-    patterns.association_rules_of(weighted).write.mode("overwrite").parquet(f"{out_dir}/rules")
+    patterns.frequent_itemsets_of(weighted).write.mode("errorifexists").parquet(f"{out_dir}/frequent_itemsets")
+    patterns.association_rules_of(weighted).write.mode("errorifexists").parquet(f"{out_dir}/rules")
     rules = clean.sparkSession.read.parquet(f"{out_dir}/rules")
     return rules.orderBy(rules.confidence.desc(), rules.support.desc(), "antecedent", "consequent")

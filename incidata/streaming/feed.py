@@ -83,7 +83,9 @@ def start_totals(
     """Keep `totals(clean feed)` current in the Parquet table at `table`.
 
     The aggregation runs in complete mode; each batch replaces the table with
-    the current totals (a small table: one row per group).
+    the current totals (a small table: one row per group).  `table` belongs
+    to this stream: it is rewritten on every batch, so point it at a folder
+    used for nothing else.
     """
     agg = totals(clean_feed(feed_stream(spark, landing, max_files_per_trigger)))
 
