@@ -28,6 +28,7 @@ from incidata.sources.extract import read_extract
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Path of source table `name` in a folder of Parquet tables."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
@@ -45,18 +46,22 @@ def clean_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_event_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct raw event-date text with the date cleaning gives it (or null) and its row count."""
     return cleaning.parse_event_date_map(raw_extract(spark, data_dir))
 
 
 def cast_quantity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct raw count text with the integer cleaning gives it and its row count."""
     return cleaning.cast_quantity_map(raw_extract(spark, data_dir))
 
 
 def stage_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Warehouse staging rows: clean incidents with a missing characterisation labelled 'SIN DATO'."""
     return cleaning.stage_incidents(clean_extract(spark, data_dir))
 
 
 def extract_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract rows that cleaning drops, raw values unchanged, with 'missing date' or 'invalid date'."""
     return cleaning.extract_rejects(raw_extract(spark, data_dir))
 
 
@@ -64,22 +69,27 @@ def extract_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def region_year_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Victims per region name and year; newest year first, then largest total."""
     return reports.region_year_totals(clean_extract(spark, data_dir))
 
 
 def top_weapon_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten weapon and zone combinations with the most victims."""
     return reports.top_weapon_zone(clean_extract(spark, data_dir))
 
 
 def monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Victims per calendar month in time order; months without records are absent."""
     return reports.monthly_trend(clean_extract(spark, data_dir))
 
 
 def top_localities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty (locality name, region name) groups with the most victims."""
     return reports.top_localities(clean_extract(spark, data_dir))
 
 
 def top_sex_modality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fifteen sex and circumstance combinations with the most victims."""
     return reports.top_sex_modality(clean_extract(spark, data_dir))
 
 
@@ -100,18 +110,22 @@ def _staged(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dim_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Time dimension over observed dates: ordered surrogate key and calendar parts."""
     return star.dim_time(_staged(spark, data_dir))
 
 
 def dim_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Location dimension: distinct codes, names and zone with an ordered surrogate key."""
     return star.dim_location(_staged(spark, data_dir))
 
 
 def dim_weapon(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weapon dimension with an ordered surrogate key."""
     return star.dim_weapon(_staged(spark, data_dir))
 
 
 def dim_modality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Junk dimension of (circumstance, sex, characterisation) with an ordered surrogate key."""
     return star.dim_modality(_staged(spark, data_dir))
 
 
@@ -132,23 +146,28 @@ def _built_star(spark: SparkSession, data_dir: str) -> star.Star:
 
 
 def fact_natural_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact joined on natural keys with plain equality: null keys drop rows, second spellings fan out."""
     built = _built_star(spark, data_dir)
     return star.build_fact_natural_key(_staged(spark, data_dir), built)
 
 
 def star_region_year_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Region-year victims from the star (fact joined to location and time only)."""
     return star.star_region_year_totals(_built_star(spark, data_dir))
 
 
 def star_top_weapon_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top ten weapon and zone combinations from the star."""
     return star.star_top_weapon_zone(_built_star(spark, data_dir))
 
 
 def star_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly victims from the star (fact joined to time only)."""
     return star.star_monthly_trend(_built_star(spark, data_dir))
 
 
 def star_top_sex_modality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top fifteen sex and circumstance combinations from the star."""
     return star.star_top_sex_modality(_built_star(spark, data_dir))
 
 
@@ -167,14 +186,17 @@ def star_report_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def value_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per exact value of region, weapon, sex and event date in the raw extract."""
     return profile.value_distribution(raw_extract(spark, data_dir))
 
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per raw extract column: rows, nulls and blank texts."""
     return profile.null_profile(spark.read.parquet(table_path(data_dir, "incident_extract")))
 
 
 def location_code_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Locality codes carried with more than one (region, locality) spelling."""
     return profile.location_code_conflicts(clean_extract(spark, data_dir))
 
 
@@ -184,6 +206,7 @@ def filtered_kpis(spark: SparkSession, data_dir: str, **filters) -> DataFrame:
 
 
 def filtered_breakdown(spark: SparkSession, data_dir: str, **filters) -> DataFrame:
+    """Records, victims and share per value of place, time and demographic keys under filters."""
     return profile.filtered_breakdown(clean_extract(spark, data_dir), **filters)
 
 
@@ -197,10 +220,12 @@ def feed_fetch_delay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract_repeated_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many groups of identical extract rows occur exactly k times."""
     return profile.repeated_records(raw_extract(spark, data_dir))
 
 
 def weekday_zone_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Victims by day of week (Sunday 0) and zone, with each day's share of its zone."""
     return profile.weekday_zone_profile(clean_extract(spark, data_dir))
 
 
@@ -211,18 +236,22 @@ def extract_clean_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw lines of the CSV export."""
     return spark.read.parquet(table_path(data_dir, "incident_csv_lines"))
 
 
 def csv_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each non-header CSV line split into fields, with its field count; nothing dropped."""
     return parse_csv_lines(csv_lines(spark, data_dir)).drop("line")
 
 
 def csv_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """CSV lines that yield no clean record, with 'empty line', 'wrong field count' or 'invalid date'."""
     return loads.csv_clean_and_rejects(csv_lines(spark, data_dir))[1]
 
 
 def csv_clean_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean the CSV export lines into a fresh table (rejects quarantined beside it)."""
     run = scratch_dir(spark, "clean-csv")
     source = table_path(data_dir, "incident_csv_lines")
     return loads.csv_clean_load(spark, source, f"{run}/clean", f"{run}/rejects").table
@@ -242,6 +271,7 @@ def monthly_flow(spark: SparkSession, data_dir: str) -> forecasting.MonthlyForec
 
 
 def regional_flow(spark: SparkSession, data_dir: str) -> forecasting.RegionalForecast:
+    """The pooled regional forecast workflow of one source, fit once per session."""
     key = (spark.sparkContext.applicationId, data_dir, "regional")
     if key not in _FLOWS:
         _FLOWS[key] = forecasting.RegionalForecast(clean_extract(spark, data_dir))
@@ -253,26 +283,31 @@ def _lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly supervised table: five lags, seasonal terms and trend, warm-up months removed."""
     return _lag_features(spark, data_dir).orderBy("period")
 
 
 def temporal_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feature months tagged train or test (the last 24 are test)."""
     split = timeseries.temporal_split(_lag_features(spark, data_dir))
     return split.select("period", "total", "split").orderBy("period")
 
 
 def recent_history(spark: SparkSession, data_dir: str, months: int = 36) -> DataFrame:
+    """The 36 latest feature months as 'yyyy-MM' and integer total."""
     recent = timeseries.most_recent(_lag_features(spark, data_dir), months)
     return timeseries.history_rows(recent).orderBy("period").select("period_label", "total")
 
 
 def recursive_forecast_linear(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three-month recursive forecast with the fixed linear predictor."""
     series = timeseries.monthly_series(clean_extract(spark, data_dir))
     predictor = forecast.linear_predictor(forecast.LINEAR_WEIGHTS)
     return forecast.recursive_forecast(series, predictor).orderBy("period").select("period_label", "total")
 
 
 def history_with_forecast_linear(spark: SparkSession, data_dir: str) -> DataFrame:
+    """History months followed by the linear three-month forecast, tagged by kind."""
     hist = timeseries.history_rows(_lag_features(spark, data_dir)).select(
         "period", "period_label", "total", F.lit("history").alias("kind")
     )
@@ -284,29 +319,35 @@ def history_with_forecast_linear(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def region_month_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gap-filled monthly victims per region code (zero months included)."""
     return timeseries.gap_filled_series(clean_extract(spark, data_dir), ["region_code"])
 
 
 def lag_features_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lag, seasonal and trend features per region over gap-filled series."""
     series = timeseries.gap_filled_series(clean_extract(spark, data_dir), ["region_code"])
     return timeseries.lag_features(series, ["region_code"])
 
 
 def baseline_holdout_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holdout error of the previous-month and same-month-last-year predictors."""
     split = timeseries.temporal_split(_lag_features(spark, data_dir))
     preds = forecasting.baseline_predictions(split)
     return evaluation.regression_metrics(preds, keys=["predictor"]).drop("n_test")
 
 
 def band_thresholds_exact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact one-third and two-third thresholds of the monthly totals."""
     return evaluation.exact_thresholds(_lag_features(spark, data_dir), "total")
 
 
 def band_thresholds_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate tertile thresholds of the monthly totals (relative rank error 0.01)."""
     return evaluation.approx_thresholds(_lag_features(spark, data_dir), "total")
 
 
 def banded_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Low/medium/high confusion matrix of the previous-month predictor on the holdout."""
     feats = _lag_features(spark, data_dir)
     test = timeseries.temporal_split(feats).where(F.col("split") == "test")
     thresholds = evaluation.exact_thresholds(feats, "total")
@@ -314,26 +355,32 @@ def banded_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gbt_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Boosted-tree predictions of the 24 holdout months, one step ahead from true lags."""
     return monthly_flow(spark, data_dir).holdout()
 
 
 def gbt_holdout_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """RMSE, MAE, MAPE and accuracy of the boosted-tree holdout predictions."""
     return monthly_flow(spark, data_dir).metrics()
 
 
 def gbt_banded_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Banded confusion matrix of the boosted-tree holdout (approximate tertiles)."""
     return monthly_flow(spark, data_dir).confusion(exact=False)
 
 
 def gbt_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three-month recursive forecast with the boosted trees fit on the training months."""
     return monthly_flow(spark, data_dir).forecast()
 
 
 def region_gbt_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three-month forecast of every region from one pooled boosted-tree model."""
     return regional_flow(spark, data_dir).forecast()
 
 
 def region_holdout_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-region holdout error of the pooled regional model."""
     return regional_flow(spark, data_dir).holdout_metrics()
 
 
@@ -343,6 +390,7 @@ def monthly_forecast_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flat_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four flat reports as positioned records after caching the clean rows once."""
     return runs.flat_report_run(clean_extract(spark, data_dir), scratch_dir(spark, "flat-reports"))
 
 
@@ -354,18 +402,22 @@ def _baskets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def baskets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct incident baskets (zone, sex, weapon, five-year period, characterisation) with counts."""
     return patterns.basket_table(_baskets(spark, data_dir))
 
 
 def frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Itemsets of 2 to 4 items with support of at least 3% over the incident baskets."""
     return patterns.frequent_itemsets(_baskets(spark, data_dir))
 
 
 def rules_for_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Association rules (1% support, 40% confidence) whose consequent is a characterisation."""
     return patterns.rules_with_consequent(patterns.association_rules(_baskets(spark, data_dir)))
 
 
 def rule_mining_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write frequent itemsets and association rules; returns the rules."""
     return runs.rule_mining_run(clean_extract(spark, data_dir), scratch_dir(spark, "rule-mining"))
 
 
@@ -373,16 +425,19 @@ def rule_mining_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cluster_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Region-year victims with standardised year and total."""
     return clustering.region_year_profile(clean_extract(spark, data_dir))
 
 
 def kmeans_assign(spark: SparkSession, data_dir: str, k: int = 8) -> DataFrame:
+    """k-means (k = 8, best of 10 restarts) cluster of every region-year profile row."""
     profile_rows = reliable_checkpoint(clustering.region_year_profile(clean_extract(spark, data_dir)))
     model, _ = clustering.best_kmeans(profile_rows, k)
     return clustering.assign(profile_rows, model).select("region", "year", "cluster")
 
 
 def kmeans_select_k(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean silhouette of the best k-means fit for k = 3..8, best k chosen."""
     profile_rows = reliable_checkpoint(clustering.region_year_profile(clean_extract(spark, data_dir)))
     return clustering.select_k(profile_rows)
 
@@ -393,10 +448,12 @@ def _fixed_silhouettes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def row_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silhouette of each profile row under the five-year-period assignment."""
     return _fixed_silhouettes(spark, data_dir).select("region", "year", "cluster", "silhouette")
 
 
 def cluster_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Box-plot statistics of year, total and silhouette per cluster."""
     return clustering.box_stats(_fixed_silhouettes(spark, data_dir))
 
 
@@ -412,30 +469,36 @@ def classifier_run(spark: SparkSession, data_dir: str) -> classifying.Classifier
 
 
 def classifier_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled rows per split (day of month <= 21 is train) and characterisation."""
     return classification.split_counts(classification.labelled_split(clean_extract(spark, data_dir)))
 
 
 def naive_bayes_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Laplace-smoothed categorical naive Bayes likelihoods and class priors."""
     split = classification.labelled_split(clean_extract(spark, data_dir))
     return classification.naive_bayes_model(split.where(F.col("split") == "train"))
 
 
 def naive_bayes_predict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Naive Bayes prediction, posterior and correct rows per test feature combination."""
     scores = classifier_run(spark, data_dir).nb_scores()
     return scores.select(*classification.FEATURES, "rows", "predicted", "posterior", "correct")
 
 
 def naive_bayes_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Confusion matrix of naive Bayes on the test rows."""
     run = classifier_run(spark, data_dir)
     return classification.confusion(run.nb_scores(), run.nb_classes)
 
 
 def random_forest_classify(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Random forest prediction and correct rows per test feature combination."""
     scores = classifier_run(spark, data_dir).forest_scores()
     return scores.select(*classification.FEATURES, "rows", "predicted", "correct")
 
 
 def random_forest_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Confusion matrix of the random forest on the test rows."""
     run = classifier_run(spark, data_dir)
     return classification.confusion(run.forest_scores(), run.forest_classes)
 
@@ -446,4 +509,5 @@ def classifier_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def classifier_mining_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per model and class: precision, recall, F1, support and accuracy; confusions written."""
     return classifying.run_classifiers(clean_extract(spark, data_dir), scratch_dir(spark, "classifiers"))
