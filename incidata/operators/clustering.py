@@ -42,7 +42,7 @@ def _vectors(points: DataFrame, cols=POINT) -> DataFrame:
 
 
 def best_kmeans(
-    points: DataFrame, k: int, restarts: int = 10, max_iter: int = 300, seed: int = 0, cols=POINT, parallelism: int = 4
+    points: DataFrame, k: int, restarts: int = 10, max_iter: int = 300, seed: int = 0, cols=POINT, parallelism: int = 8
 ):
     """Fit k-means `restarts` times (seeds seed..seed+restarts-1), keep the lowest cost.
 
