@@ -252,9 +252,8 @@ def csv_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_clean_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the CSV export lines into a fresh table (rejects quarantined beside it)."""
-    run = scratch_dir(spark, "clean-csv")
     source = table_path(data_dir, "incident_csv_lines")
-    return loads.csv_clean_load(spark, source, f"{run}/clean", f"{run}/rejects").table
+    return loads.csv_clean_load(spark, source, scratch_dir(spark, "clean-csv")).table
 
 
 # --- monthly series, features and forecasts --------------------------------

@@ -113,3 +113,14 @@ def test_csv_files_reader_agrees_with_line_parser(spark, sf_small):
     from_files = read_export_files(spark, path)
     from_lines = parsed.where("field_count = 11").drop("source_file", "line_no", "field_count")
     assert from_files.exceptAll(from_lines).count() == 0 and from_lines.exceptAll(from_files).count() == 0
+
+
+def test_csv_load_writes_clean_and_quarantine_once(spark, sf_small):
+    src = os.path.join(sf_small, "incident_csv_lines.parquet")
+    target = scratch_dir(spark, "test-csv-load")
+    result = loads.csv_clean_load(spark, src, target)
+    clean, rejects = loads.csv_clean_and_rejects(spark.read.parquet(src))
+    assert result.table.exceptAll(clean).count() == 0 and clean.exceptAll(result.table).count() == 0
+    quarantined = loads.csv_quarantine(spark, target)
+    assert quarantined.exceptAll(rejects).count() == 0 and rejects.exceptAll(quarantined).count() == 0
+    assert result.kept + quarantined.count() == result.read
