@@ -7,7 +7,7 @@ ever contributes one partial row per task.
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from incidata.functions.parsing import is_blank
@@ -258,3 +258,83 @@ SELECT CAST(dayofweek(event_date) AS INTEGER) AS day_of_week, zone, count(*) AS
        CAST(sum(quantity) AS DOUBLE) / sum(sum(quantity)) OVER (PARTITION BY zone) AS share
 FROM clean GROUP BY 1, 2
 """)
+
+
+def region_weapon_trend(clean: DataFrame) -> DataFrame:
+    """Victims per region name, weapon and year, with the change from the region-weapon's previous year.
+
+    previous_total is the total of the calendar year before (0 when that year
+    has no records for the pair, null for the pair's first year); change is
+    total - previous_total.  The window is partitioned by (region, weapon),
+    so each window partition holds one row per year.
+    """
+    yearly = sum_by_year(clean, ["region", "weapon"])
+    w = Window.partitionBy("region", "weapon").orderBy("year")
+    prev_year = F.lag("year").over(w)
+    prev_total = F.lag("total").over(w)
+    previous = (
+        F.when(prev_year.isNull(), F.lit(None).cast("long"))
+        .when(prev_year == F.col("year") - 1, prev_total)
+        .otherwise(F.lit(0).cast("long"))
+    )
+    return yearly.withColumn("previous_total", previous).withColumn("change", F.col("total") - F.col("previous_total"))
+
+
+def sum_by_year(clean: DataFrame, keys) -> DataFrame:
+    return clean.groupBy(*keys, F.year("event_date").alias("year")).agg(
+        F.sum(F.col("quantity").cast("long")).alias("total")
+    )
+
+
+def locality_concentration(clean: DataFrame, top: int = 5) -> DataFrame:
+    """Per region code: victims, and the shares held by its top locality and its top `top` localities.
+
+    Localities are grouped by code (spellings together); ties in the ranking
+    do not change the shares.  Rows with a null region code are left out.
+    """
+    per_locality = clean.where(F.col("region_code").isNotNull()).groupBy("region_code", "locality_code").agg(
+        F.sum(F.col("quantity").cast("long")).alias("total")
+    )
+    by_size = Window.partitionBy("region_code").orderBy(F.col("total").desc(), F.col("locality_code").asc_nulls_last())
+    ranked = per_locality.withColumn("_rank", F.row_number().over(by_size))
+    per_region = ranked.groupBy("region_code").agg(
+        F.sum("total").alias("total"),
+        F.count(F.lit(1)).alias("localities"),
+        F.sum(F.when(F.col("_rank") == 1, F.col("total")).otherwise(0)).alias("_top1"),
+        F.sum(F.when(F.col("_rank") <= top, F.col("total")).otherwise(0)).alias("_topn"),
+    )
+    def share(c: str) -> Column:
+        return F.when(F.col("total") != 0, F.col(c) / F.col("total")).cast("double")
+
+    return per_region.select(
+        "region_code", F.col("total").cast("long"), F.col("localities").cast("long"),
+        share("_top1").alias("top1_share"), share("_topn").alias(f"top{top}_share"),
+    )
+
+
+REGION_WEAPON_TREND_SQL = _with_clean("""
+, y AS (
+  SELECT region, weapon, CAST(year(event_date) AS INTEGER) AS year, CAST(sum(quantity) AS BIGINT) AS total
+  FROM clean GROUP BY 1, 2, 3
+),
+l AS (
+  SELECT *, lag(year) OVER w AS py, lag(total) OVER w AS pt FROM y WINDOW w AS (PARTITION BY region, weapon ORDER BY year)
+)
+SELECT region, weapon, year, total,
+       CAST(CASE WHEN py IS NULL THEN NULL WHEN py = year - 1 THEN pt ELSE 0 END AS BIGINT) AS previous_total,
+       total - CAST(CASE WHEN py IS NULL THEN NULL WHEN py = year - 1 THEN pt ELSE 0 END AS BIGINT) AS change
+FROM l
+""")
+
+LOCALITY_CONCENTRATION_SQL = _with_clean("""
+, pl AS (
+  SELECT region_code, locality_code, sum(quantity) AS total FROM clean WHERE region_code IS NOT NULL GROUP BY 1, 2
+),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY region_code ORDER BY total DESC, locality_code ASC NULLS LAST) AS rk FROM pl
+)
+SELECT region_code, CAST(sum(total) AS BIGINT) AS total, count(*) AS localities,
+       CASE WHEN sum(total) <> 0 THEN sum(total) FILTER (WHERE rk = 1) / sum(total) END AS top1_share,
+       CASE WHEN sum(total) <> 0 THEN sum(total) FILTER (WHERE rk <= 5) / sum(total) END AS top5_share
+FROM r GROUP BY 1
+""")

@@ -229,6 +229,16 @@ def weekday_zone_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.weekday_zone_profile(clean_extract(spark, data_dir))
 
 
+def region_weapon_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Victims per region, weapon and year with the change from the previous year."""
+    return profile.region_weapon_trend(clean_extract(spark, data_dir))
+
+
+def locality_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per region code: victims and the shares held by its top locality and top five localities."""
+    return profile.locality_concentration(clean_extract(spark, data_dir))
+
+
 def extract_clean_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the extract into a fresh table under the checkpoint root."""
     target = scratch_dir(spark, "clean-extract")

@@ -102,3 +102,27 @@ def test_filters_match_sql_on_real_rows(spark, data_root):
     assert _sorted(got_b) == _sorted(exp_b)
     shares = rows(breakdown.groupBy("dimension").agg(F.sum("share")))
     assert all(abs(s - 1.0) < 1e-9 for _, s in shares)
+
+
+@pytest.mark.parametrize("which", ["sf0.001", "odd"])
+@pytest.mark.parametrize(
+    "name,sql",
+    [
+        ("region_weapon_trend", profile.REGION_WEAPON_TREND_SQL),
+        ("locality_concentration", profile.LOCALITY_CONCENTRATION_SQL),
+    ],
+)
+def test_trend_and_concentration_match_sql(spark, data_root, which, name, sql):
+    d = os.path.join(data_root, which)
+    got = _sorted(rows(getattr(jobs, name)(spark, d)))
+    exp = _sorted(duck_over(d).execute(sql).fetchall())
+    assert _approx(got, exp)
+
+
+def test_trend_gap_year_counts_from_zero(spark):
+    df = spark.createDataFrame(
+        [(dt.date(2010, 5, 1), "R", "W", 3), (dt.date(2011, 5, 1), "R", "W", 5), (dt.date(2013, 1, 1), "R", "W", 2)],
+        "event_date date, region string, weapon string, quantity int",
+    )
+    got = rows(profile.region_weapon_trend(df).orderBy("year").select("year", "previous_total", "change"))
+    assert got == [(2010, None, None), (2011, 3, 2), (2013, 0, 2)]
