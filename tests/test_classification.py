@@ -85,3 +85,26 @@ def test_auc_equals_pairwise_count(spark):
         wins = sum(wp * wn * (1.0 if sp > sn else 0.5 if sp == sn else 0.0) for sp, wp in pos for sn, wn in neg)
         total = sum(w for _, w in pos) * sum(w for _, w in neg)
         assert abs(got[cls] - wins / total) < 1e-12
+
+
+def test_auc_agrees_with_binary_evaluator(spark):
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+    from pyspark.ml.functions import array_to_vector
+
+    # Invented scored combinations (two classes), expanded to weighted binary rows for class A.
+    data = [
+        (5, {"A": 4, "B": 1}, [0.8, 0.2]),
+        (3, {"A": 1, "B": 2}, [0.5, 0.5]),
+        (6, {"B": 6}, [0.1, 0.9]),
+        (2, {"A": 1, "B": 1}, [0.5, 0.5]),
+    ]
+    scored = spark.createDataFrame(data, "rows long, truth map<string,long>, probabilities array<double>")
+    ours = {r["class"]: r.auc for r in C.one_vs_rest_auc(scored, F.array(F.lit("A"), F.lit("B")), "m").collect()}
+    binary = []
+    for n, truth, p in data:
+        binary.append((p, 1.0, float(truth.get("A", 0))))
+        binary.append((p, 0.0, float(n - truth.get("A", 0))))
+    df = spark.createDataFrame(binary, "p array<double>, label double, w double").where("w > 0")
+    df = df.select(array_to_vector(F.array(F.lit(1.0) - F.col("p")[0], F.col("p")[0])).alias("raw"), "label", "w")
+    ev = BinaryClassificationEvaluator(rawPredictionCol="raw", labelCol="label", weightCol="w")
+    assert abs(ours["A"] - ev.evaluate(df)) < 1e-9
