@@ -338,3 +338,25 @@ SELECT region_code, CAST(sum(total) AS BIGINT) AS total, count(*) AS localities,
        CASE WHEN sum(total) <> 0 THEN sum(total) FILTER (WHERE rk <= 5) / sum(total) END AS top5_share
 FROM r GROUP BY 1
 """)
+
+
+def region_zone_share_trend(clean: DataFrame) -> DataFrame:
+    """Per region name and year: victims, rural victims and the rural share.
+
+    Rows with no zone count in the total but not as rural; the share is null
+    when the year's total is 0.
+    """
+    q = F.col("quantity").cast("long")
+    yearly = clean.groupBy("region", F.year("event_date").alias("year")).agg(
+        F.sum(q).alias("total"), F.coalesce(F.sum(F.when(F.col("zone") == "RURAL", q)), F.lit(0)).alias("rural")
+    )
+    return yearly.withColumn("rural_share", F.when(F.col("total") != 0, F.col("rural") / F.col("total")).cast("double"))
+
+
+REGION_ZONE_SHARE_TREND_SQL = _with_clean("""
+SELECT region, CAST(year(event_date) AS INTEGER) AS year, CAST(sum(quantity) AS BIGINT) AS total,
+       CAST(coalesce(sum(quantity) FILTER (WHERE zone = 'RURAL'), 0) AS BIGINT) AS rural,
+       CASE WHEN sum(quantity) <> 0
+            THEN coalesce(sum(quantity) FILTER (WHERE zone = 'RURAL'), 0) / sum(quantity) END AS rural_share
+FROM clean GROUP BY 1, 2
+""")

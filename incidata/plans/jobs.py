@@ -239,6 +239,11 @@ def locality_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.locality_concentration(clean_extract(spark, data_dir))
 
 
+def region_zone_share_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per region and year: victims, rural victims and the rural share."""
+    return profile.region_zone_share_trend(clean_extract(spark, data_dir))
+
+
 def extract_clean_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the extract into a fresh table under the checkpoint root."""
     target = scratch_dir(spark, "clean-extract")

@@ -110,6 +110,7 @@ def test_filters_match_sql_on_real_rows(spark, data_root):
     [
         ("region_weapon_trend", profile.REGION_WEAPON_TREND_SQL),
         ("locality_concentration", profile.LOCALITY_CONCENTRATION_SQL),
+        ("region_zone_share_trend", profile.REGION_ZONE_SHARE_TREND_SQL),
     ],
 )
 def test_trend_and_concentration_match_sql(spark, data_root, which, name, sql):
