@@ -74,3 +74,10 @@ def test_labels(spark):
                                "sex string, modality string, year int, month int")
     got = rows(df.select(sex_modality_label(F.col("sex"), F.col("modality")), month_label(F.col("year"), F.col("month"))))
     assert got == [("F - ROBBERY", "2024-03"), ("BRAWL", "2004-12"), ("M", "0999-01")]
+
+
+def test_number_rows_with_ties_is_gap_free(spark):
+    df = spark.createDataFrame([(v,) for v in [3, 1, 3, 2, 3, 1]], "v int")
+    got = rows(number_rows(df, asc_nulls_last("v"), "n", num_partitions=3).orderBy("n").select("n", "v"))
+    assert [n for n, _ in got] == [1, 2, 3, 4, 5, 6]
+    assert [v for _, v in got] == [1, 1, 2, 3, 3, 3]

@@ -124,3 +124,11 @@ def test_csv_load_writes_clean_and_quarantine_once(spark, sf_small):
     quarantined = loads.csv_quarantine(spark, target)
     assert quarantined.exceptAll(rejects).count() == 0 and rejects.exceptAll(quarantined).count() == 0
     assert result.kept + quarantined.count() == result.read
+
+
+def test_blank_json_file_holds_no_records(spark):
+    path = scratch_dir(spark, "test-json-blank")
+    # Made-up landed files: one blank, one with a two-record array.
+    spark.createDataFrame([("  \n",), ('[{"zone": "URBAN"}, {"zone": null}]',)], "value string").repartition(2).write.text(path)
+    got = sorted((r.zone or "") for r in read_json_arrays(spark, path, FEED_SCHEMA).collect())
+    assert got == ["", "URBAN"]
