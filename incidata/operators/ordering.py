@@ -11,6 +11,8 @@ size is the number of partitions.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from incidata.session import reliable_checkpoint
+
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
 
 
@@ -23,13 +25,12 @@ def number_rows(df: DataFrame, order_by: list[Column], name: str, num_partitions
     """Add `name` = 1..n following `order_by` (a total order gives unique numbers).
 
     Ties in `order_by` are numbered in an arbitrary but gap-free way.  The
-    partition count is explicit (default: the session's shuffle partitions),
-    which keeps adaptive execution from coalescing the two reads of the
-    sorted rows differently: both must see the same partition ids.
+    sorted rows are checkpointed with their partition ids, so that counting
+    and numbering see the same rows in the same places.
     """
     n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *order_by)
-    tagged = (
+    tagged = reliable_checkpoint(
         ranged.sortWithinPartitions(*order_by)
         .withColumn("_np_pid", F.spark_partition_id())
         .withColumn("_np_mid", F.monotonically_increasing_id())
