@@ -18,7 +18,6 @@ BASKET_ITEMS = ("zone", "sex", "weapon", "period", "category")
 MIN_ITEMSET_SUPPORT = 0.03
 MIN_RULE_SUPPORT = 0.01
 MIN_CONFIDENCE = 0.40
-MAX_RESULTS = 10_000
 
 
 def five_year_period(year: Column, origin: int = 2004, width: int = 5) -> Column:
@@ -61,27 +60,20 @@ def itemset_counts(weighted: DataFrame, min_size: int, max_size: int) -> DataFra
     return counts.withColumn("n_items", F.size("itemset").cast("int"))
 
 
-def _cap(df: DataFrame, limit: int, *order: Column) -> DataFrame:
-    """The first `limit` rows in `order` (a top-k: partial sort per partition)."""
-    return df.orderBy(*order).limit(limit)
-
-
 def frequent_itemsets(
     baskets: DataFrame,
     min_support: float = MIN_ITEMSET_SUPPORT,
     min_items: int = 2,
     max_items: int = 4,
-    max_results: int = MAX_RESULTS,
 ) -> DataFrame:
     """Itemsets of min_items..max_items items with support >= min_support.
 
-    If more qualify than `max_results`, the most frequent are kept (ties by
-    itemset text).  Returns itemset ('|'-joined), n_items, freq, support.
+    The most frequent come first (ties by itemset text).  Returns itemset ('|'-joined), n_items, freq, support.
     """
-    return frequent_itemsets_of(distinct_baskets(baskets), min_support, min_items, max_items, max_results)
+    return frequent_itemsets_of(distinct_baskets(baskets), min_support, min_items, max_items)
 
 
-def frequent_itemsets_of(weighted, min_support=MIN_ITEMSET_SUPPORT, min_items=2, max_items=4, max_results=MAX_RESULTS):
+def frequent_itemsets_of(weighted, min_support=MIN_ITEMSET_SUPPORT, min_items=2, max_items=4):
     """`frequent_itemsets` over already counted distinct baskets (items, baskets)."""
     total = weighted.agg(F.sum("baskets")).scalar()
     counts = itemset_counts(weighted, min_items, max_items)
@@ -89,7 +81,7 @@ def frequent_itemsets_of(weighted, min_support=MIN_ITEMSET_SUPPORT, min_items=2,
         F.array_join("itemset", "|").alias("itemset"), "n_items", F.col("freq").cast("long").alias("freq"),
         (F.col("freq") / total).cast("double").alias("support"),
     )
-    return _cap(keep, max_results, F.col("freq").desc(), F.col("itemset").asc())
+    return keep.orderBy(F.col("freq").desc(), F.col("itemset").asc())
 
 
 def association_rules(
@@ -97,22 +89,20 @@ def association_rules(
     min_support: float = MIN_RULE_SUPPORT,
     min_confidence: float = MIN_CONFIDENCE,
     max_antecedent: int = 3,
-    max_results: int = MAX_RESULTS,
 ) -> DataFrame:
     """Rules A -> c with a one-item consequent and 1..max_antecedent antecedent items.
 
     support = n(A and c) / N, confidence = n(A and c) / n(A), lift =
     confidence / (n(c) / N).  Only itemsets with support >= min_support can
     hold a rule, and so can only their subsets be antecedents, so counts are
-    kept at that support.  If more than `max_results` rules qualify, the
-    highest confidence, then support, then antecedent and consequent text
-    are kept.
+    kept at that support.  Rules are ordered by confidence, then support, then
+    antecedent and consequent text.
     """
-    return association_rules_of(distinct_baskets(baskets), min_support, min_confidence, max_antecedent, max_results)
+    return association_rules_of(distinct_baskets(baskets), min_support, min_confidence, max_antecedent)
 
 
 def association_rules_of(
-    weighted, min_support=MIN_RULE_SUPPORT, min_confidence=MIN_CONFIDENCE, max_antecedent=3, max_results=MAX_RESULTS
+    weighted, min_support=MIN_RULE_SUPPORT, min_confidence=MIN_CONFIDENCE, max_antecedent=3
 ):
     """`association_rules` over already counted distinct baskets (items, baskets)."""
     total = weighted.agg(F.sum("baskets")).scalar()
@@ -138,8 +128,7 @@ def association_rules_of(
         confidence.cast("double").alias("confidence"),
         (confidence / (F.col("n_cons") / total)).cast("double").alias("lift"),
     ).where(F.col("confidence") >= min_confidence)
-    return _cap(
-        scored, max_results,
+    return scored.orderBy(
         F.col("confidence").desc(), F.col("support").desc(), F.col("antecedent").asc(), F.col("consequent").asc(),
     )
 

@@ -5,11 +5,9 @@ with a dense surrogate key 1..n in a stated order, nulls last.  Keys are
 assigned by `number_rows`, which range-partitions instead of funnelling the
 members through one task.
 
-The fact joins each staged row to its members.  Dimensions are small next to
-the fact, so they are broadcast when their row count is under
-`broadcast_limit` (checked, not assumed); beyond it the join falls back to a
-shuffle join where adaptive execution splits skewed keys.  Broadcast hash
-joins are immune to the hot-locality skew of incident data.
+The fact joins each staged row to its members.  Adaptive execution broadcasts
+a dimension by its measured size; a larger one meets the fact in a shuffle
+join whose skewed keys (a hot locality) are split.
 
 Two fact builds exist:
 * `build_fact` (lossless): every member column matches null-safely, so the
@@ -35,8 +33,6 @@ LOCATION_ORDER = ("region_code", "locality_code", "zone", "region", "locality")
 WEAPON_MEMBERS = ("weapon",)
 MODALITY_MEMBERS = ("modality", "sex", "category")
 
-DEFAULT_BROADCAST_LIMIT = 1_000_000
-
 
 def _keyed(distinct: DataFrame, members, order, id_col: str) -> DataFrame:
     keyed = number_rows(distinct, asc_nulls_last(*order), id_col)
@@ -124,14 +120,8 @@ def build_dimensions(staged: DataFrame) -> Star:
     return Star(_with_calendar(keyed[0]), keyed[1], keyed[2], keyed[3])
 
 
-def sized_for_broadcast(dim: DataFrame, limit: int) -> DataFrame:
-    """`broadcast(dim)` if its row count is at most `limit`, else `dim` as is."""
-    return F.broadcast(dim) if dim.count() <= limit else dim
-
-
-def _join_members(rows: DataFrame, dim: DataFrame, id_col: str, match, null_safe: bool, limit: int) -> DataFrame:
+def _join_members(rows: DataFrame, dim: DataFrame, id_col: str, match, null_safe: bool) -> DataFrame:
     side = dim.select(id_col, *[F.col(c).alias(f"_d_{c}") for c in match])
-    side = sized_for_broadcast(side, limit)
     if null_safe:
         cond = [F.col(c).eqNullSafe(F.col(f"_d_{c}")) for c in match]
     else:
@@ -139,12 +129,12 @@ def _join_members(rows: DataFrame, dim: DataFrame, id_col: str, match, null_safe
     return rows.join(side, cond, "inner").drop(*[f"_d_{c}" for c in match])
 
 
-def _fact(staged: DataFrame, star: Star, null_safe: bool, location_match, limit: int) -> DataFrame:
+def _fact(staged: DataFrame, star: Star, null_safe: bool, location_match) -> DataFrame:
     rows = staged
-    rows = _join_members(rows, star.dim_time, "time_id", TIME_MEMBERS, null_safe, limit)
-    rows = _join_members(rows, star.dim_location, "location_id", location_match, null_safe, limit)
-    rows = _join_members(rows, star.dim_weapon, "weapon_id", WEAPON_MEMBERS, null_safe, limit)
-    rows = _join_members(rows, star.dim_modality, "modality_id", MODALITY_MEMBERS, null_safe, limit)
+    rows = _join_members(rows, star.dim_time, "time_id", TIME_MEMBERS, null_safe)
+    rows = _join_members(rows, star.dim_location, "location_id", location_match, null_safe)
+    rows = _join_members(rows, star.dim_weapon, "weapon_id", WEAPON_MEMBERS, null_safe)
+    rows = _join_members(rows, star.dim_modality, "modality_id", MODALITY_MEMBERS, null_safe)
     return rows.select(
         F.col("time_id").cast("long"),
         F.col("location_id").cast("long"),
@@ -154,45 +144,45 @@ def _fact(staged: DataFrame, star: Star, null_safe: bool, location_match, limit:
     )
 
 
-def build_fact(staged: DataFrame, star: Star, broadcast_limit: int = DEFAULT_BROADCAST_LIMIT) -> DataFrame:
+def build_fact(staged: DataFrame, star: Star) -> DataFrame:
     """Lossless fact: one row per staged row, members matched null-safely."""
-    return _fact(staged, star, True, LOCATION_MEMBERS, broadcast_limit)
+    return _fact(staged, star, True, LOCATION_MEMBERS)
 
 
-def build_fact_natural_key(staged: DataFrame, star: Star, broadcast_limit: int = DEFAULT_BROADCAST_LIMIT) -> DataFrame:
+def build_fact_natural_key(staged: DataFrame, star: Star) -> DataFrame:
     """Natural-key fact: plain equality, location matched on codes and zone only."""
     location_match = ("region_code", "locality_code", "zone")
-    return _fact(staged, star, False, location_match, broadcast_limit)
+    return _fact(staged, star, False, location_match)
 
 
 # --- reports on the star --------------------------------------------------
 
 
-def _with_members(fact: DataFrame, dim: DataFrame, id_col: str, cols, limit: int) -> DataFrame:
-    side = sized_for_broadcast(dim.select(id_col, *cols), limit)
+def _with_members(fact: DataFrame, dim: DataFrame, id_col: str, cols) -> DataFrame:
+    side = dim.select(id_col, *cols)
     return fact.join(side, id_col, "inner")
 
 
-def star_region_year_totals(star: Star, limit: int = DEFAULT_BROADCAST_LIMIT) -> DataFrame:
-    rows = _with_members(star.fact, star.dim_location, "location_id", ["region"], limit)
-    rows = _with_members(rows, star.dim_time, "time_id", ["year"], limit)
+def star_region_year_totals(star: Star) -> DataFrame:
+    rows = _with_members(star.fact, star.dim_location, "location_id", ["region"])
+    rows = _with_members(rows, star.dim_time, "time_id", ["year"])
     totals = sum_by(rows, ["region", "year"])
     return totals.orderBy(F.col("year").desc(), F.col("total").desc(), F.col("region").asc_nulls_last())
 
 
-def star_monthly_trend(star: Star, limit: int = DEFAULT_BROADCAST_LIMIT) -> DataFrame:
-    rows = _with_members(star.fact, star.dim_time, "time_id", ["year", "month"], limit)
+def star_monthly_trend(star: Star) -> DataFrame:
+    rows = _with_members(star.fact, star.dim_time, "time_id", ["year", "month"])
     return sum_by(rows, ["year", "month"]).orderBy("year", "month")
 
 
-def star_top_weapon_zone(star: Star, k: int = 10, limit: int = DEFAULT_BROADCAST_LIMIT) -> DataFrame:
-    rows = _with_members(star.fact, star.dim_weapon, "weapon_id", ["weapon"], limit)
-    rows = _with_members(rows, star.dim_location, "location_id", ["zone"], limit)
+def star_top_weapon_zone(star: Star, k: int = 10) -> DataFrame:
+    rows = _with_members(star.fact, star.dim_weapon, "weapon_id", ["weapon"])
+    rows = _with_members(rows, star.dim_location, "location_id", ["zone"])
     return sum_by(rows, ["weapon", "zone"]).orderBy(F.col("total").desc(), *asc_nulls_last("weapon", "zone")).limit(k)
 
 
-def star_top_sex_modality(star: Star, k: int = 15, limit: int = DEFAULT_BROADCAST_LIMIT) -> DataFrame:
-    rows = _with_members(star.fact, star.dim_modality, "modality_id", ["sex", "modality"], limit)
+def star_top_sex_modality(star: Star, k: int = 15) -> DataFrame:
+    rows = _with_members(star.fact, star.dim_modality, "modality_id", ["sex", "modality"])
     return sum_by(rows, ["sex", "modality"]).orderBy(F.col("total").desc(), *asc_nulls_last("sex", "modality")).limit(k)
 
 
