@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from incidata.operators.evaluation import exact_quantiles
 from incidata.operators.reports import sum_by
+from incidata.session import reliable_checkpoint
 
 POINT = ("z_year", "z_total")
 
@@ -31,7 +32,7 @@ def _zscore(col: str, df: DataFrame) -> Column:
 
 def region_year_profile(clean: DataFrame) -> DataFrame:
     """(region, year, total) with standardised year and total (sample deviation)."""
-    totals = sum_by(clean.where(F.col("region").isNotNull()), ["region", F.year("event_date").alias("year")])
+    totals = reliable_checkpoint(sum_by(clean.where(F.col("region").isNotNull()), ["region", F.year("event_date").alias("year")]))
     return totals.select(
         "region", "year", "total", _zscore("year", totals).alias("z_year"), _zscore("total", totals).alias("z_total")
     )

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from incidata.operators.ordering import asc_nulls_last
+from incidata.session import reliable_checkpoint
 
 
 def sum_by(clean: DataFrame, keys: list[Column | str]) -> DataFrame:
@@ -145,7 +146,8 @@ def reports_in_one_pass(clean: DataFrame, run=FLAT_RUN) -> DataFrame:
         F.col("quantity").cast("long").alias("quantity"),
     )
     sets = [list(spec.keys) for _, spec, _ in run]
-    agg = slim.groupingSets(sets, *columns).agg(F.sum("quantity").alias("total"), F.grouping_id().alias("_gid"))
+    # Checkpointed: else each report's filter would be pushed below an aggregate of its own.
+    agg = reliable_checkpoint(slim.groupingSets(sets, *columns).agg(F.sum("quantity").alias("total"), F.grouping_id().alias("_gid")))
 
     def gid(keys) -> int:
         return sum(1 << (len(columns) - 1 - i) for i, c in enumerate(columns) if c not in keys)

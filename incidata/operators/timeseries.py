@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from incidata.operators.reports import sum_by
+from incidata.session import reliable_checkpoint
 
 LAGS = (1, 2, 3, 6, 12)
 FEATURES = ("lag_1", "lag_2", "lag_3", "lag_6", "lag_12", "month_sin", "month_cos", "trend")
@@ -55,9 +56,10 @@ def gap_filled_series(clean: DataFrame, keys) -> DataFrame:
     has_keys = F.lit(True)
     for k in keys:
         has_keys = has_keys & F.col(k).isNotNull()
-    observed = monthly_series(clean.where(has_keys), keys)
+    by_month = reliable_checkpoint(monthly_series(clean, keys))
+    observed = by_month.where(has_keys)
     month_start = F.make_date(F.col("year"), F.col("month"), F.lit(1))
-    latest = clean.agg(F.max(F.trunc("event_date", "month"))).scalar()
+    latest = by_month.agg(F.max(month_start)).scalar()
     firsts = observed.groupBy(*keys).agg(F.min(month_start).alias("_first"))
     months = F.explode(F.sequence(F.col("_first"), latest, F.expr("INTERVAL 1 MONTH"))).alias("_m")
     calendar = firsts.select(*keys, months).select(
@@ -109,11 +111,13 @@ def temporal_split(features: DataFrame, test_size: int = 24, keys=()) -> DataFra
     A series with no train row fails the job with a clear error; use
     `keep_trainable` first to leave such keyed series out.
     """
+    features = reliable_checkpoint(features)
+    shortest = features.groupBy(*keys).count().agg(F.min("count")).first()[0]
+    if (shortest or 0) <= test_size:
+        raise ValueError(f"need more than {test_size} feature rows for a train split, found {shortest or 0}")
     newest_first = Window.partitionBy(*keys).orderBy(F.col("period").desc())
-    size = F.count(F.lit(1)).over(Window.partitionBy(*keys))
     split = (
-        F.when(size <= test_size, F.raise_error(F.lit(f"need more than {test_size} feature rows for a train split")))
-        .when(F.row_number().over(newest_first) <= test_size, F.lit("test"))
+        F.when(F.row_number().over(newest_first) <= test_size, F.lit("test"))
         .otherwise(F.lit("train"))
     )
     return features.withColumn("split", split.cast("string"))
