@@ -276,9 +276,16 @@ def csv_clean_load(spark: SparkSession, data_dir: str) -> DataFrame:
 _FLOWS: dict = {}
 
 
+def _flow_key(spark: SparkSession, data_dir: str, kind: str) -> tuple:
+    """Names a workflow by the session and the state of its source files, so that changed data is fit anew."""
+    metadata = spark.read.parquet(table_path(data_dir, "incident_extract")).select("_metadata.file_path", "_metadata.file_modification_time", "_metadata.file_size")
+    state = metadata.agg(F.max("file_modification_time"), F.approx_count_distinct("file_path"), F.sum("file_size"), F.count("*")).first()
+    return spark.sparkContext.applicationId, data_dir, kind, *state
+
+
 def monthly_flow(spark: SparkSession, data_dir: str) -> forecasting.MonthlyForecast:
     """The forecast workflow of one source, built (and its model fit) once per session."""
-    key = (spark.sparkContext.applicationId, data_dir, "monthly")
+    key = _flow_key(spark, data_dir, "monthly")
     if key not in _FLOWS:
         _FLOWS[key] = forecasting.MonthlyForecast(clean_extract(spark, data_dir))
     return _FLOWS[key]
@@ -286,7 +293,7 @@ def monthly_flow(spark: SparkSession, data_dir: str) -> forecasting.MonthlyForec
 
 def regional_flow(spark: SparkSession, data_dir: str) -> forecasting.RegionalForecast:
     """The pooled regional forecast workflow of one source, fit once per session."""
-    key = (spark.sparkContext.applicationId, data_dir, "regional")
+    key = _flow_key(spark, data_dir, "regional")
     if key not in _FLOWS:
         _FLOWS[key] = forecasting.RegionalForecast(clean_extract(spark, data_dir))
     return _FLOWS[key]
@@ -476,7 +483,7 @@ def cluster_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classifier_run(spark: SparkSession, data_dir: str) -> classifying.ClassifierRun:
     """The classifier workflow of one source, fit once per session."""
-    key = (spark.sparkContext.applicationId, data_dir, "classifiers")
+    key = _flow_key(spark, data_dir, "classifiers")
     if key not in _FLOWS:
         _FLOWS[key] = classifying.ClassifierRun(clean_extract(spark, data_dir))
     return _FLOWS[key]

@@ -2,14 +2,16 @@
 
 Tables live in one Spark database.  A load skips when all five tables exist,
 unless forced; a forced or first load resolves and stages its source before
-any table is replaced, writes the four dimensions, and writes the fact last,
-so a half-built warehouse is never mistaken for a complete one.  Staging the
+any table is replaced, writes the four dimensions, and writes the fact last.
+Each table names the build that wrote it, so a warehouse whose rebuild was
+interrupted is never mistaken for a complete one.  Staging the
 clean rows as a table means the source is parsed once (not once per
 dimension) and cuts the lineage, so a lost executor recomputes from the
 staged table rather than from the raw text.
 """
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +23,8 @@ from incidata.sources.json_arrays import write_json_arrays
 DIMENSIONS = ("dim_time", "dim_location", "dim_weapon", "dim_modality")
 FACT = "fact_incidents"
 STAGING = "stg_incidents"
+#: Table property that names the build a table belongs to.
+BUILD = "incidata.build"
 
 
 def _qualified(database: str, table: str) -> str:
@@ -28,10 +32,26 @@ def _qualified(database: str, table: str) -> str:
 
 
 def warehouse_exists(spark: SparkSession, database: str) -> bool:
-    """True only when all four dimensions and the fact exist."""
+    """True only when all four dimensions and the fact exist and come from one build."""
     if not spark.catalog.databaseExists(database):
         return False
-    return all(spark.catalog.tableExists(f"{database}.{t}") for t in (*DIMENSIONS, FACT))
+    if not all(spark.catalog.tableExists(f"{database}.{t}") for t in (*DIMENSIONS, FACT)):
+        return False
+    builds = {_build_of(spark, database, t) for t in (*DIMENSIONS, FACT)}
+    return len(builds) == 1 and None not in builds
+
+
+def _build_of(spark: SparkSession, database: str, table: str) -> str | None:
+    """The build that wrote a table, or None if it was not finished."""
+    properties = spark.sql(f"SHOW TBLPROPERTIES {_qualified(database, table)}").where(F.col("key") == BUILD)
+    found = properties.first()
+    return found["value"] if found else None
+
+
+def _save(table: DataFrame, database: str, name: str, build: str) -> None:
+    """Replace a table and mark it as written by `build`."""
+    table.write.mode("overwrite").format("parquet").saveAsTable(_qualified(database, name))
+    table.sparkSession.sql(f"ALTER TABLE {_qualified(database, name)} SET TBLPROPERTIES ('{BUILD}' = '{build}')")
 
 
 def ensure_database(spark: SparkSession, database: str, location: str | None = None) -> None:
@@ -51,7 +71,6 @@ def warehouse_load(
     database: str,
     location: str | None = None,
     force: bool = False,
-    broadcast_limit: int = star.DEFAULT_BROADCAST_LIMIT,
 ) -> DataFrame:
     """Build the star from `staged_source()` (staged incident rows) if needed.
 
@@ -67,12 +86,13 @@ def warehouse_load(
     staged.write.mode("overwrite").format("parquet").saveAsTable(_qualified(database, STAGING))
     staged_table = spark.table(_qualified(database, STAGING))
 
+    build = uuid.uuid4().hex
     dims = star.build_dimensions(staged_table)
     for name, dim in dims.dimensions().items():
-        dim.write.mode("overwrite").format("parquet").saveAsTable(_qualified(database, name))
+        _save(dim, database, name, build)
     dims_stored = star.Star(*(spark.table(_qualified(database, n)) for n in DIMENSIONS))
-    fact = star.build_fact(staged_table, dims_stored, broadcast_limit)
-    fact.write.mode("overwrite").format("parquet").saveAsTable(_qualified(database, FACT))
+    fact = star.build_fact(staged_table, dims_stored)
+    _save(fact, database, FACT, build)
     spark.sql(f"DROP TABLE IF EXISTS {_qualified(database, STAGING)}")
     return spark.table(_qualified(database, FACT))
 

@@ -17,16 +17,14 @@ def read_json_arrays(spark: SparkSession, path: str, schema: T.StructType) -> Da
     """Rows of every JSON-array file under `path`, parsed with `schema`.
 
     Absent fields become null; nothing is capped.  A file whose top level is
-    not an array raises an error naming the file.  A blank file holds no
-    records.
+    not an array, a blank file included, raises an error naming the file.
     """
     files = spark.read.text(path, wholetext=True).select(
         F.col("value"), F.col("_metadata.file_path").alias("_path")
     )
     body = F.regexp_replace(F.col("value"), r"^\s+|\s+$", "")
     checked = files.select(
-        F.when(F.length(body) == 0, F.lit("[]"))
-        .when(body.startswith("["), body)
+        F.when(body.startswith("["), body)
         .otherwise(F.raise_error(F.concat(F.lit("top level of a JSON file is not an array: "), F.col("_path"))))
         .alias("body")
     )

@@ -126,9 +126,9 @@ def test_csv_load_writes_clean_and_quarantine_once(spark, sf_small):
     assert result.kept + quarantined.count() == result.read
 
 
-def test_blank_json_file_holds_no_records(spark):
+def test_blank_json_file_fails_the_load(spark):
     path = scratch_dir(spark, "test-json-blank")
     # Made-up landed files: one blank, one with a two-record array.
     spark.createDataFrame([("  \n",), ('[{"zone": "URBAN"}, {"zone": null}]',)], "value string").repartition(2).write.text(path)
-    got = sorted((r.zone or "") for r in read_json_arrays(spark, path, FEED_SCHEMA).collect())
-    assert got == ["", "URBAN"]
+    with pytest.raises(Exception, match="not an array"):
+        read_json_arrays(spark, path, FEED_SCHEMA).collect()
