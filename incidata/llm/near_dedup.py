@@ -23,8 +23,11 @@ from incidata.llm.words import mix, slices, word_hashes
 BAND_ROWS = 8
 #: Chance that no band joins two texts whose similarity is just the threshold.
 MISSED = 1e-6
-#: Steps after which the few texts still drawing keep their permutations whole.
-SPARSE_STEPS = 12
+#: Permutations are kept whole once they have this many places in all; until
+#: then the few draws so far tell what stands where.
+WHOLE_PLACES = 8_000_000
+#: Text bytes that are shingled at a time.
+SLICE_BYTES = 2_000_000
 #: Shingles that one task compares with each other.
 BLOCK_SHINGLES = 1_000_000
 
@@ -69,16 +72,16 @@ def superminhash(elements: np.ndarray, owners: np.ndarray, texts: int, slots: in
         if not len(elements):
             break
         random = mix(elements + _STEPS[step + 1])
-        pick = step + ((random & np.uint64(0xFFFFFFFF)) * np.uint64(slots - step) >> np.uint64(32)).astype(np.int64)
-        if places is None and step == SPARSE_STEPS:
-            places = np.tile(np.arange(slots), (len(elements), 1))
+        pick = step + ((random & np.uint64(0xFFFFFFFF)) * np.uint64(slots - step) >> np.uint64(32)).astype(np.int16)
+        if places is None and step and len(elements) * slots <= WHOLE_PLACES:
+            places = np.tile(np.arange(slots, dtype=np.int16), (len(elements), 1))
             rows = np.arange(len(elements))
             for i, earlier in enumerate(drawn):
                 places[rows, earlier], places[rows, i] = places[rows, i], places[rows, earlier].copy()
         if places is None:
             slot = pick
             for i in range(step - 1, -1, -1):
-                slot = np.where(drawn[i] == slot, i, slot)
+                slot = np.where(drawn[i] == slot, np.int16(i), slot)
             drawn.append(pick)
         else:
             rows = np.arange(len(elements))
@@ -109,7 +112,7 @@ def sketches(docs: DataFrame, words: int, bands: int) -> DataFrame:
     def sketch(batches):
         for batch in batches:
             texts = batch.column(1)
-            for start, stop in slices(texts):
+            for start, stop in slices(texts, SLICE_BYTES):
                 sets = shingle_sets(texts.slice(start, stop - start), words)
                 sizes = np.array([len(s) for s in sets])
                 flat, owners = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
