@@ -37,7 +37,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """A toxicity score for every document; labels of held-out documents are not learnt from."""
     docs, labels = table(spark, data_dir, "documents"), table(spark, data_dir, "labels")
     held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(4)) == 2
-    model = toxicity.train(docs.join(labels.where(~held_out).select("doc_id", "toxic"), "doc_id"))
+    model = toxicity.train(docs, labels.where(~held_out))
     scored = toxicity.with_scores(docs, model)
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
 

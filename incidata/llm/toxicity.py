@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from incidata.llm.tables import stored
 from incidata.llm.words import NON_LETTERS, mix, slices, word_hashes
 
 #: Most labelled texts of each label that training reads.
@@ -184,21 +185,21 @@ def calibrated(score: np.ndarray, toxic: np.ndarray, languages: list[str], least
     return found
 
 
-def train(labelled: DataFrame, text: str = "text", toxic: str = "toxic", language: str = "lang", id: str = "doc_id", most: int = MOST_LABELLED) -> Model:
-    """Fit on at most `most` texts of each label, chosen by the hash of their ids.
+def train(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text: str = "text", toxic: str = "toxic", language: str = "lang", most: int = MOST_LABELLED) -> Model:
+    """Fit on at most `most` labelled texts of each label, chosen by the hash of their ids.
 
+    The choice is made among the labels, so no text moves but the chosen ones.
     Rows without a label are left out; null texts count as empty.  Without any
     labelled text every score is one half.
     """
-    rows = labelled.select(F.col(id).alias("_id"), F.coalesce(F.col(text), F.lit("")).alias("_text"), F.col(toxic).alias("_toxic"), F.coalesce(F.col(language), F.lit("")).alias("_language"))
-    texts, labels, languages = [], [], []
-    for label in (0, 1):
-        for row in rows.where(F.col("_toxic") == label).orderBy(F.xxhash64("_id"), "_id").limit(most).collect():
-            texts.append(row["_text"])
-            labels.append(label)
-            languages.append(row["_language"])
-    model = fit(texts, np.array(labels), languages)
-    if not texts:
+    labels = labels.select(F.col(id).alias("_id"), F.col(toxic).cast("int").alias("_toxic"))
+    parts = [labels.where(F.col("_toxic") == label).orderBy(F.xxhash64("_id"), "_id").limit(most) for label in (0, 1)]
+    chosen = stored(parts[0].union(parts[1]), "chosen-labels")
+    texts = docs.select(F.col(id).alias("_id"), F.coalesce(F.col(text), F.lit("")).alias("_text"), F.coalesce(F.col(language), F.lit("")).alias("_language"))
+    # At most twice `most` rows of two numbers are broadcast.
+    rows = sorted(texts.join(F.broadcast(chosen), "_id").collect(), key=lambda row: (row["_toxic"], str(row["_id"]), row["_text"]))
+    model = fit([row["_text"] for row in rows], np.array([row["_toxic"] for row in rows], int), [row["_language"] for row in rows])
+    if not rows:
         model.output[:], model.offset = 0, 0.0
     return model
 
