@@ -9,6 +9,7 @@ the rounded solution leaves is packed greedily.
 
 import os
 import zlib
+from array import array
 from bisect import bisect_left, insort
 
 import numpy as np
@@ -20,6 +21,7 @@ from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
 from incidata.llm.tables import stored
+from incidata.llm.words import slices
 
 WINDOW = 4_096
 #: Pieces packed together; blocks are independent of each other.
@@ -27,16 +29,24 @@ BLOCK = 4_096
 #: Length classes in a window.
 CLASSES = 256
 #: Words whose token ids a task remembers at a time.
-REMEMBERED = 300_000
+REMEMBERED = 600_000
+MARKS = tuple(".,;:!?")
 
 PIECE = "start long, length long, ids_crc32 long, doc_tokens long"
 
 
-def learn_words(words: list[str], known: dict[str, bytes], tokenizer: Tokenizer) -> None:
-    """Add the token ids of new words to `known`, as little-endian 32-bit integers."""
-    new = list({w for w in words if w not in known})
-    for word, coded in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-        known[word] = np.array(coded.ids, dtype="<u4").tobytes()
+def learn_words(new: set[str], known: dict[str, bytes], tokenizer: Tokenizer) -> None:
+    """Add the token ids of new words to `known`, as little-endian 32-bit integers.
+
+    A sentence mark after a letter is a token of its own, so that the word
+    before it is tokenised once, with or without the mark.
+    """
+    marked = [word for word in new if word[-1:] in MARKS and word[-2:-1].isalpha()]
+    plain = list((new.difference(marked) | {word[:-1] for word in marked} | set(MARKS)).difference(known))
+    for word, coded in zip(plain, tokenizer.encode_batch_fast(plain, add_special_tokens=False)):
+        known[word] = array("I", coded.ids).tobytes()
+    for word in marked:
+        known[word] = known[word[:-1]] + known[word[-1]]
 
 
 def tokenised_pieces(docs: DataFrame, tokenizer_file: str, window: int = WINDOW, end_id: int = 2, id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -52,26 +62,25 @@ def tokenised_pieces(docs: DataFrame, tokenizer_file: str, window: int = WINDOW,
     def pieces(batches):
         tokenizer, known = Tokenizer.from_str(definition), {}
         for batch in batches:
-            rows, starts, lengths, sums, totals = [], [], [], [], []
-            for i, whole in enumerate(batch.column(1)):
-                words = (whole.as_py() or "").replace("\n", " ").split(" ")
-                try:
-                    ids = b"".join(map(known.__getitem__, words)) + end
-                except KeyError:
-                    if len(known) > REMEMBERED:
-                        known.clear()
-                    learn_words(words, known, tokenizer)
+            for first, stop in slices(batch.column(1)):
+                part = batch.slice(first, stop - first)
+                texts = [(text or "").replace("\n", " ").split(" ") for text in part.column(1).to_pylist()]
+                if len(known) > REMEMBERED:
+                    known.clear()
+                learn_words(set().union(*texts).difference(known), known, tokenizer)
+                rows, starts, lengths, sums, totals = [], [], [], [], []
+                for i, words in enumerate(texts):
                     ids = b"".join(map(known.__getitem__, words)) + end
-                for at in range(0, len(ids), 4 * window):
-                    piece = ids[at:at + 4 * window]
-                    rows.append(i)
-                    starts.append(at // 4)
-                    lengths.append(len(piece) // 4)
-                    sums.append(zlib.crc32(piece))
-                    totals.append(len(ids) // 4)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(rows, pa.int64())), *(pa.array(x, pa.int64()) for x in (starts, lengths, sums, totals))],
-                names=[id, "start", "length", "ids_crc32", "doc_tokens"])
+                    for at in range(0, len(ids), 4 * window):
+                        piece = ids[at:at + 4 * window]
+                        rows.append(i)
+                        starts.append(at // 4)
+                        lengths.append(len(piece) // 4)
+                        sums.append(zlib.crc32(piece))
+                        totals.append(len(ids) // 4)
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0).take(pa.array(rows, pa.int64())), *(pa.array(x, pa.int64()) for x in (starts, lengths, sums, totals))],
+                    names=[id, "start", "length", "ids_crc32", "doc_tokens"])
 
     return docs.select(id, text).mapInArrow(pieces, f"`{id}` {docs.schema[id].dataType.simpleString()}, {PIECE}")
 
