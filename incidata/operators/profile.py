@@ -360,3 +360,22 @@ SELECT region, CAST(year(event_date) AS INTEGER) AS year, CAST(sum(quantity) AS
             THEN coalesce(sum(quantity) FILTER (WHERE zone = 'RURAL'), 0) / sum(quantity) END AS rural_share
 FROM clean GROUP BY 1, 2
 """)
+
+
+def category_by_circumstance(staged: DataFrame) -> DataFrame:
+    """Per year and presumed circumstance, each characterisation's victims and share of them."""
+    totals = staged.groupBy(F.year("event_date").alias("year"), "modality", "category").agg(F.sum(F.col("quantity").cast("long")).alias("total"))
+    whole = F.sum("total").over(Window.partitionBy("year", "modality"))
+    return totals.withColumn("share", F.try_divide(F.col("total").cast("double"), whole))
+
+
+def incident_cube(staged: DataFrame) -> DataFrame:
+    """Records and victims for every combination of year, region, characterisation and sex, with all subtotals.
+
+    `summed_over` tells a subtotal from a null value: 8 for year, 4 for
+    region, 2 for category and 1 for sex, added up.
+    """
+    rows = staged.select(F.year("event_date").alias("year"), "region", "category", "sex", F.col("quantity").cast("long").alias("quantity"))
+    cube = rows.cube("year", "region", "category", "sex").agg(
+        F.grouping_id().cast("int").alias("summed_over"), F.count(F.lit(1)).alias("records"), F.sum("quantity").alias("total"))
+    return cube.select("summed_over", "year", "region", "category", "sex", "records", "total")

@@ -244,6 +244,16 @@ def region_zone_share_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.region_zone_share_trend(clean_extract(spark, data_dir))
 
 
+def category_by_circumstance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each legal characterisation within each presumed circumstance per year."""
+    return profile.category_by_circumstance(stage_incidents(spark, data_dir))
+
+
+def incident_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Victims by year, region, characterisation and sex with all subtotals."""
+    return profile.incident_cube(stage_incidents(spark, data_dir))
+
+
 def extract_clean_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the extract into a fresh table under the checkpoint root."""
     target = scratch_dir(spark, "clean-extract")

@@ -127,3 +127,13 @@ def test_trend_gap_year_counts_from_zero(spark):
     )
     got = rows(profile.region_weapon_trend(df).orderBy("year").select("year", "previous_total", "change"))
     assert got == [(2010, None, None), (2011, 3, 2), (2013, 0, 2)]
+
+
+def test_cube_and_shares_add_up(spark, sf_small):
+    staged = jobs.stage_incidents(spark, sf_small)
+    records, total = staged.agg(F.count("*"), F.sum("quantity")).first()
+    levels = jobs.incident_cube(spark, sf_small).groupBy("summed_over").agg(F.sum("records"), F.sum("total")).collect()
+    assert sorted(map(tuple, levels)) == [(level, records, total) for level in range(16)]
+    shares = jobs.category_by_circumstance(spark, sf_small)
+    assert shares.agg(F.sum("total")).first()[0] == total
+    assert shares.groupBy("year", "modality").agg(F.sum("share").alias("s")).where("abs(s - 1) > 1e-9").isEmpty()
