@@ -3,10 +3,18 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+#: Stands for a missing value, and between the parts of a label.
+DASH = "—"
+
+
+def shown(value: Column) -> Column:
+    """The text unchanged, a dash for null."""
+    return F.coalesce(value, F.lit(DASH))
+
 
 def sex_modality_label(sex: Column, modality: Column) -> Column:
-    """The initial of sex joined to the circumstance, e.g. 'F - ROBBERY'; a null part is left out."""
-    return F.concat_ws(" - ", F.substring(sex, 1, 1), modality)
+    """The initial of sex joined to the circumstance, e.g. 'F — ROBBERY'; a null part is shown as a dash."""
+    return F.concat(shown(F.substring(sex, 1, 1)), F.lit(f" {DASH} "), shown(modality))
 
 
 def month_label(year: Column, month: Column) -> Column:

@@ -131,23 +131,29 @@ def box_stats(rows: DataFrame, measures=("year", "total", "silhouette"), by="clu
     )
 
 
-def select_k(points: DataFrame, ks=range(3, 9), restarts: int = 10, max_iter: int = 300, cols=POINT) -> DataFrame:
-    """Mean silhouette of the best k-means fit for each k; the best k is chosen.
+def fit_each_k(points: DataFrame, ks=range(3, 9), restarts: int = 10, max_iter: int = 300, cols=POINT):
+    """The best k-means fit for each k, scored by mean silhouette.
 
-    Returns (k, score, chosen); ties go to the smaller k.
+    Returns (scores, model): a table (k, score, chosen) and the chosen k's
+    model; ties go to the smaller k.
     """
     spark = points.sparkSession
     cached = points.select(*cols).cache()
     try:
-        scores = []
+        fits = []
         for k in ks:
             model, _ = best_kmeans(cached, k, restarts, max_iter, cols=cols)
             assigned = assign(cached, model, cols)
-            scores.append((k, float(row_silhouette(assigned, cols).agg(F.avg("silhouette")).first()[0])))
+            fits.append((k, float(row_silhouette(assigned, cols).agg(F.avg("silhouette")).first()[0]), model))
     finally:
         cached.unpersist()
-    best = max(scores, key=lambda ks_: (ks_[1], -ks_[0]))[0]
-    return spark.createDataFrame([(k, sc, k == best) for k, sc in scores], "k int, score double, chosen boolean")
+    best, _, chosen = max(fits, key=lambda fit: (fit[1], -fit[0]))
+    return spark.createDataFrame([(k, score, k == best) for k, score, _ in fits], "k int, score double, chosen boolean"), chosen
+
+
+def select_k(points: DataFrame, ks=range(3, 9), restarts: int = 10, max_iter: int = 300, cols=POINT) -> DataFrame:
+    """Mean silhouette of the best k-means fit for each k, and which k is chosen."""
+    return fit_each_k(points, ks, restarts, max_iter, cols)[0]
 
 
 def period_assignment(profile: DataFrame, origin: int = 2004, width: int = 5) -> DataFrame:

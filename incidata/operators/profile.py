@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from incidata.functions.parsing import is_blank
+from incidata.session import reliable_checkpoint
 
 
 def value_distribution(raw: DataFrame, columns=("region", "weapon", "sex", "event_date")) -> DataFrame:
@@ -362,6 +363,65 @@ FROM clean GROUP BY 1, 2
 """)
 
 
+def locality_surge(clean: DataFrame, recent_months: int = 12, usual_years: int = 5) -> DataFrame:
+    """Victims of each locality code in the latest full months against its yearly average before.
+
+    The month of the latest event may be partial and is left out.  Years
+    without records count as zero; rows without a locality code only help to
+    find the latest month.
+    """
+    by_month = reliable_checkpoint(
+        clean.groupBy("locality_code", F.trunc("event_date", "month").alias("month")).agg(F.sum(F.col("quantity").cast("long")).alias("total")))
+    latest = by_month.agg(F.max("month")).scalar()
+    aged = by_month.select("locality_code", "total", F.months_between(latest, F.col("month")).cast("int").alias("age"))
+    is_recent = F.col("age") <= recent_months
+    summed = (
+        aged.where(F.col("locality_code").isNotNull() & F.col("age").between(1, recent_months + 12 * usual_years))
+        .groupBy("locality_code")
+        .agg(
+            F.sum(F.when(is_recent, F.col("total")).otherwise(0)).alias("recent"),
+            (F.sum(F.when(is_recent, 0).otherwise(F.col("total"))) / usual_years).alias("usual"),
+        )
+    )
+    return summed.withColumn("surge", F.col("recent") - F.col("usual"))
+
+
+LOCALITY_SURGE_SQL = _with_clean("""
+, latest AS (SELECT date_trunc('month', max(event_date)) AS m FROM clean),
+aged AS (
+  SELECT locality_code, quantity, event_date >= m - INTERVAL 12 MONTH AS is_recent FROM clean, latest
+  WHERE locality_code IS NOT NULL AND event_date < m AND event_date >= m - INTERVAL 72 MONTH
+)
+SELECT locality_code, CAST(coalesce(sum(quantity) FILTER (WHERE is_recent), 0) AS BIGINT) AS recent,
+       coalesce(sum(quantity) FILTER (WHERE NOT is_recent), 0) / 5 AS usual,
+       coalesce(sum(quantity) FILTER (WHERE is_recent), 0) - coalesce(sum(quantity) FILTER (WHERE NOT is_recent), 0) / 5 AS surge
+FROM aged GROUP BY 1
+""")
+
+
+def source_reconciliation(**sources: DataFrame) -> DataFrame:
+    """Clean records and victims of several deliveries by month and region code, side by side.
+
+    `agree` tells whether all deliveries hold equally many records and
+    victims.  Null is a region code of its own; a delivery without records
+    for a group counts 0.
+    """
+    rows = None
+    for name, clean in sources.items():
+        part = clean.select(
+            F.year("event_date").alias("year"), F.month("event_date").alias("month"), "region_code",
+            F.lit(name).alias("source"), F.col("quantity").cast("long").alias("quantity"))
+        rows = part if rows is None else rows.union(part)
+    records = {name: F.count_if(F.col("source") == name).alias(f"{name}_records") for name in sources}
+    totals = {name: F.sum(F.when(F.col("source") == name, F.col("quantity")).otherwise(0)).alias(f"{name}_total") for name in sources}
+    compared = rows.groupBy("year", "month", "region_code").agg(*records.values(), *totals.values())
+    agree = F.lit(True)
+    for kind in ("records", "total"):
+        figures = [F.col(f"{name}_{kind}") for name in sources]
+        agree = agree & (F.least(*figures) == F.greatest(*figures))
+    return compared.withColumn("agree", agree)
+
+
 def category_by_circumstance(staged: DataFrame) -> DataFrame:
     """Per year and presumed circumstance, each characterisation's victims and share of them."""
     totals = staged.groupBy(F.year("event_date").alias("year"), "modality", "category").agg(F.sum(F.col("quantity").cast("long")).alias("total"))

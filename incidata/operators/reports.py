@@ -222,7 +222,7 @@ REPORT_PAGE_SQL = _with_clean(
     + _records_sql("region_year", _RY, "year DESC, total DESC, region ASC NULLS LAST", "region", "year")
     + ") WHERE position BETWEEN 21 AND 40 ORDER BY position"
 )
-STAR_REPORT_EXPORT_SQL = _with_clean(
+_STAR_RECORDS_SQL = (
     " UNION ALL ".join(
         [
             _records_sql("region_year", _RY, "year DESC, total DESC, region ASC NULLS LAST", "region", "year"),
@@ -233,3 +233,12 @@ STAR_REPORT_EXPORT_SQL = _with_clean(
         ]
     )
 )
+STAR_REPORT_EXPORT_SQL = _with_clean(_STAR_RECORDS_SQL)
+STAR_CHART_SERIES_SQL = _with_clean(f"""
+SELECT report AS chart, position,
+       CASE report WHEN 'monthly' THEN key_1 || '-' || lpad(key_2, 2, '0')
+                   WHEN 'weapon_zone' THEN coalesce(key_1, '—')
+                   ELSE coalesce(left(key_1, 1), '—') || ' — ' || coalesce(key_2, '—') END AS label,
+       total
+FROM ({_STAR_RECORDS_SQL}) WHERE report <> 'region_year'
+""")

@@ -99,13 +99,12 @@ _DIMENSION_SPECS = (
 )
 
 
-def build_dimensions(staged: DataFrame) -> Star:
-    """All four dimensions from one scan of the staged rows.
+def distinct_members(staged: DataFrame) -> list[DataFrame]:
+    """The distinct members of every dimension from one scan of the staged rows.
 
-    A grouping-sets aggregate finds the distinct members of every dimension in
-    one pass and one shuffle (partial aggregation first, so hot members cost
-    one row per task); `grouping_id` tells the dimensions apart.  The members
-    (a small table) are checkpointed, then each dimension is keyed.
+    A grouping-sets aggregate finds them in one pass and one shuffle (partial
+    aggregation first, so hot members cost one row per task); `grouping_id`
+    tells the dimensions apart.  The members (a small table) are checkpointed.
     """
     columns = [c for _, members, _ in _DIMENSION_SPECS for c in members]
     sets = [list(members) for _, members, _ in _DIMENSION_SPECS]
@@ -116,10 +115,27 @@ def build_dimensions(staged: DataFrame) -> Star:
         gid = sum(1 << (len(columns) - 1 - i) for i, c in enumerate(columns) if c not in members)
         return found.where(F.col("_gid") == gid).select(*members)
 
-    keyed = [_keyed(members_of(members), members, order, id_col) for id_col, members, order in _DIMENSION_SPECS]
+    return [members_of(members) for _, members, _ in _DIMENSION_SPECS]
+
+
+def build_dimensions(staged: DataFrame) -> Star:
+    """All four dimensions from one scan of the staged rows."""
+    found = zip(distinct_members(staged), _DIMENSION_SPECS)
+    keyed = [_keyed(distinct, members, order, id_col) for distinct, (id_col, members, order) in found]
     return Star(_with_calendar(keyed[0]), keyed[1], keyed[2], keyed[3])
 
 
+def unseen_members(arrivals: DataFrame, star: Star) -> Star:
+    """The members of new staged rows that the star lacks, numbered on from each dimension's highest id."""
+    added = []
+    for distinct, dim, (id_col, members, order) in zip(distinct_members(arrivals), star.dimensions().values(), _DIMENSION_SPECS):
+        known = dim.select(*[F.col(c).alias(f"_d_{c}") for c in members])
+        new = distinct.join(known, [F.col(c).eqNullSafe(F.col(f"_d_{c}")) for c in members], "left_anti")
+        highest = dim.agg(F.max(id_col)).first()[0] or 0
+        added.append(_keyed(new, members, order, id_col).withColumn(id_col, F.col(id_col) + highest))
+    return Star(_with_calendar(added[0]), added[1], added[2], added[3])
+
+
 def _join_members(rows: DataFrame, dim: DataFrame, id_col: str, match, null_safe: bool) -> DataFrame:
     side = dim.select(id_col, *[F.col(c).alias(f"_d_{c}") for c in match])
     if null_safe:

@@ -42,6 +42,11 @@ def clean_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_incidents(raw_extract(spark, data_dir))
 
 
+def clean_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean incidents of the record feed, without their fetch time."""
+    return cleaning.clean_incidents(spark.read.parquet(table_path(data_dir, "incident_feed")))
+
+
 # --- cleaning -------------------------------------------------------------
 
 
@@ -171,6 +176,22 @@ def star_top_sex_modality(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.star_top_sex_modality(_built_star(spark, data_dir))
 
 
+def star_chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled series of the monthly, weapon and circumstance charts from the star."""
+    return warehouse.star_chart_series(_built_star(spark, data_dir))
+
+
+def warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring a star of the extract up to date with the record feed; returns the fact rows.
+
+    The refreshed star has a database of its own, so that the reports of the
+    extract stay those of the extract.
+    """
+    database = f"{warehouse.database_for(data_dir)}_refreshed"
+    warehouse.warehouse_load(spark, lambda: _staged(spark, data_dir), database, warehouse.scratch_location(spark))
+    return warehouse.warehouse_refresh(spark, cleaning.stage_incidents(clean_feed(spark, data_dir)), database)
+
+
 def star_report_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Star reports as records, exported as JSON arrays to a scratch folder."""
     return warehouse.star_report_export(
@@ -244,6 +265,20 @@ def region_zone_share_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.region_zone_share_trend(clean_extract(spark, data_dir))
 
 
+def locality_surge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each locality's victims in the last twelve full months against its average year before."""
+    return profile.locality_surge(clean_extract(spark, data_dir))
+
+
+def source_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records and victims of the extract, the feed and the CSV export by month and region code."""
+    return profile.source_reconciliation(
+        extract=clean_extract(spark, data_dir),
+        feed=clean_feed(spark, data_dir),
+        csv=loads.csv_clean_and_rejects(csv_lines(spark, data_dir))[0],
+    )
+
+
 def category_by_circumstance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of each legal characterisation within each presumed circumstance per year."""
     return profile.category_by_circumstance(stage_incidents(spark, data_dir))
@@ -405,6 +440,11 @@ def gbt_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly_flow(spark, data_dir).forecast()
 
 
+def forecast_horizon_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error of the recursive boosted-tree forecast one, two and three months ahead over the holdout."""
+    return monthly_flow(spark, data_dir).horizon_errors()
+
+
 def region_gbt_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three-month forecast of every region from one pooled boosted-tree model."""
     return regional_flow(spark, data_dir).forecast()
@@ -488,6 +528,11 @@ def cluster_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return clustering.box_stats(_fixed_silhouettes(spark, data_dir))
 
 
+def cluster_mining_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Choose k by silhouette and assign every region-year profile; scores and box statistics are written."""
+    return runs.cluster_mining_run(clean_extract(spark, data_dir), scratch_dir(spark, "cluster-mining"))
+
+
 # --- classification ---------------------------------------------------------
 
 

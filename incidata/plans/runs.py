@@ -5,7 +5,7 @@ import logging
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
-from incidata.operators import patterns, reports
+from incidata.operators import clustering, patterns, reports
 from incidata.session import reliable_checkpoint
 from incidata.sources.json_arrays import write_json_arrays
 
@@ -35,6 +35,22 @@ def flat_report_run(clean: DataFrame, export_dir: str | None = None) -> DataFram
     return records
 
 
+def cluster_mining_run(clean: DataFrame, out_dir: str) -> DataFrame:
+    """Choose k by silhouette, assign every region-year profile and describe the clusters.
+
+    Writes `scores` (one row per k), `assignments` and `box_stats` to
+    `out_dir`; returns the assignments as written.
+    """
+    profiles = reliable_checkpoint(clustering.region_year_profile(clean))
+    scores, model = clustering.fit_each_k(profiles)
+    scores.write.mode("errorifexists").parquet(f"{out_dir}/scores")
+    assigned = clustering.row_silhouette(clustering.assign(profiles, model))
+    assigned.select("region", "year", "total", "cluster", "silhouette").write.mode("errorifexists").parquet(f"{out_dir}/assignments")
+    written = clean.sparkSession.read.parquet(f"{out_dir}/assignments")
+    clustering.box_stats(written).write.mode("errorifexists").parquet(f"{out_dir}/box_stats")
+    return written
+
+
 def rule_mining_run(clean: DataFrame, out_dir: str) -> DataFrame:
     """Baskets -> frequent itemsets (written) -> association rules (written).
 

@@ -16,6 +16,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from incidata.functions.labels import month_label, sex_modality_label, shown
 from incidata.operators import reports, star
 from incidata.session import reliable_checkpoint, scratch_dir
 from incidata.sources.json_arrays import write_json_arrays
@@ -132,6 +133,43 @@ def star_report_export(
     return out
 
 
+def star_chart_series(built: star.Star) -> DataFrame:
+    """(chart, position, label, total): the monthly, weapon and circumstance reports, ready to plot."""
+    label = {
+        "monthly": month_label(F.col("key_1").cast("int"), F.col("key_2").cast("int")),
+        "weapon_zone": shown(F.col("key_1")),
+        "sex_modality": sex_modality_label(F.col("key_1"), F.col("key_2")),
+    }
+    charts = [
+        labelled_records(name, build(built), spec).select(F.col("report").alias("chart"), "position", label[name].alias("label"), "total")
+        for name, build, spec in STAR_REPORTS if name in label
+    ]
+    return charts[0].union(charts[1]).union(charts[2])
+
+
+def warehouse_refresh(spark: SparkSession, arrivals: DataFrame, database: str) -> DataFrame:
+    """Add newly arrived staged rows to the star in `database`; returns the fact table.
+
+    Existing members keep their ids.  The fact then holds each distinct
+    record as often as it or the arrivals held it, whichever is more, so
+    repeating a refresh adds nothing.  Dimensions are written before the
+    fact: a refresh that was stopped is finished by running it again.
+    """
+    if not warehouse_exists(spark, database):
+        raise ValueError(f"no complete warehouse in database {database}; load it first")
+    arrivals = reliable_checkpoint(arrivals)
+    for name, new in star.unseen_members(arrivals, load_star(spark, database)).dimensions().items():
+        _append(new, database, name)
+    built = load_star(spark, database)
+    _append(star.build_fact(arrivals, built).exceptAll(built.fact), database, FACT)
+    return spark.table(_qualified(database, FACT))
+
+
+def _append(rows: DataFrame, database: str, name: str) -> None:
+    """Add rows, computed in full before the table changes, to a stored table."""
+    reliable_checkpoint(rows).write.insertInto(_qualified(database, name))
+
+
 def database_for(data_dir: str) -> str:
     """A stable database name for the star built from one source folder."""
     digest = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
