@@ -11,6 +11,8 @@ import os
 import zlib
 from array import array
 from bisect import bisect_left, insort
+from string import ascii_letters
+from unicodedata import is_normalized
 
 import numpy as np
 import pandas as pd
@@ -30,21 +32,47 @@ BLOCK = 4_096
 CLASSES = 256
 #: Words whose token ids a task remembers at a time.
 REMEMBERED = 600_000
+#: Words whose full encodings are in memory together.
+ENCODED_AT_ONCE = 5_000
 MARKS = tuple(".,;:!?")
 
 PIECE = "start long, length long, ids_crc32 long, doc_tokens long"
 
 
+def _as_seen(text: str, tokenizer: Tokenizer) -> str:
+    """The text as the tokenizer's model sees it, its parts separated by spaces."""
+    return " ".join(part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(tokenizer.normalizer.normalize_str(text)))
+
+
+def folds_letters(tokenizer: Tokenizer) -> bool:
+    """Whether the tokenizer keeps a run of letters together and only lower-cases those of ASCII."""
+    return None not in (tokenizer.normalizer, tokenizer.pre_tokenizer) and _as_seen(ascii_letters, tokenizer) == ascii_letters.lower()
+
+
 def learn_words(new: set[str], known: dict[str, bytes], tokenizer: Tokenizer) -> None:
     """Add the token ids of new words to `known`, as little-endian 32-bit integers.
 
     A sentence mark after a letter is a token of its own, so that the word
-    before it is tokenised once, with or without the mark.
+    before it is tokenised once, with or without the mark.  Words of letters go
+    straight to the model where the steps before it treat each letter alone.
     """
     marked = [word for word in new if word[-1:] in MARKS and word[-2:-1].isalpha()]
-    plain = list((new.difference(marked) | {word[:-1] for word in marked} | set(MARKS)).difference(known))
-    for word, coded in zip(plain, tokenizer.encode_batch_fast(plain, add_special_tokens=False)):
-        known[word] = array("I", coded.ids).tobytes()
+    plain = (new.difference(marked) | {word[:-1] for word in marked} | set(MARKS)).difference(known)
+    if folds_letters(tokenizer):
+        model = tokenizer.model
+        letters = [word for word in plain if word.isalpha() and is_normalized("NFC", word)]
+        seen = {ord(letter): _as_seen(letter, tokenizer) for letter in set("".join(letters))}
+        # Some letters gain a mark in lower case, which ends the word's part.
+        ending = {chr(code) for code, text in seen.items() if " " in text}
+        letters = [word for word in letters if ending.isdisjoint(word)] if ending else letters
+        for word in letters:
+            known[word] = array("I", [token.id for token in model.tokenize(word.translate(seen))]).tobytes()
+        plain = plain.difference(letters)
+    rest = list(plain)
+    for at in range(0, len(rest), ENCODED_AT_ONCE):
+        part = rest[at:at + ENCODED_AT_ONCE]
+        for word, coded in zip(part, tokenizer.encode_batch_fast(part, add_special_tokens=False)):
+            known[word] = array("I", coded.ids).tobytes()
     for word in marked:
         known[word] = known[word[:-1]] + known[word[-1]]
 
