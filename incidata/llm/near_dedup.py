@@ -12,7 +12,7 @@ import math
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from incidata.llm.components import components
@@ -28,8 +28,9 @@ MISSED = 1e-6
 WHOLE_PLACES = 8_000_000
 #: Text bytes that are shingled at a time.
 SLICE_BYTES = 2_000_000
-#: Shingles that one task compares with each other.
+#: Shingles, and sets of them, that one task compares with each other.
 BLOCK_SHINGLES = 1_000_000
+BLOCK_SETS = 4_000
 
 #: Distinct odd-looking increments that keep hashes of different purposes apart.
 _STEPS = np.arange(1 << 12, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
@@ -161,8 +162,10 @@ def linked_to(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """For each set the first set that links lead to, by union-find over all pairs similar enough."""
     sizes = np.array([len(s) for s in sets])
     shared = shared_counts(sets)
-    union = sizes[:, None] + sizes[None, :] - shared
-    near = (100 * shared >= percent * union) & (union > 0)
+    near = np.empty(shared.shape, bool)
+    for i, both in enumerate(shared):
+        both = both.astype(np.int64)
+        near[i] = 100 * both >= percent * (sizes[i] + sizes - both)
     root = np.full(len(sets), -1)
     for i in range(len(sets)):
         if root[i] < 0:
@@ -175,23 +178,11 @@ def linked_to(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return root
 
 
-def confirmed_links(docs: DataFrame, members: DataFrame, words: int, percent: int) -> DataFrame:
-    """Links (a, b) between members of a cluster whose full shingle sets are similar enough.
+def links_within(docs: DataFrame, dealt: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links (a, b) between documents of one cluster in one part, confirmed on their full shingle sets.
 
-    `members` holds _id, cluster and n_shingles.  Small clusters share tasks;
-    one with more shingles than a task should hold is dealt into blocks, and
-    each pair of blocks is compared in a task of its own.
+    `dealt` holds _id, cluster and _part; a document may be in several parts.
     """
-    totals = stored(members.groupBy("cluster").agg(F.sum("n_shingles").alias("_total")), "cluster-sizes")
-    everything = totals.agg(F.sum("_total")).first()[0] or 0
-    tasks = F.lit(everything // BLOCK_SHINGLES + 1)
-    blocks = F.ceil(F.col("_total") / BLOCK_SHINGLES).cast("int")
-    own = F.pmod(F.xxhash64("_id"), blocks).cast("int")
-    pairs = F.transform(
-        F.filter(F.sequence(F.lit(0), blocks - 1), lambda other: other != own),
-        lambda other: F.struct(F.col("cluster").cast("string").alias("task"), F.least(own, other).alias("low"), F.greatest(own, other).alias("high")))
-    alone = F.array(F.struct(F.pmod(F.xxhash64("cluster"), tasks).cast("string").alias("task"), F.lit(-1).alias("low"), F.lit(-1).alias("high")))
-    dealt = members.join(totals, "cluster").select("_id", "cluster", F.explode(F.when(blocks > 1, pairs).otherwise(alone)).alias("_part"))
 
     def compare(part: pd.DataFrame) -> pd.DataFrame:
         links = []
@@ -207,6 +198,60 @@ def confirmed_links(docs: DataFrame, members: DataFrame, words: int, percent: in
     return docs.join(dealt, "_id").groupBy("_part").applyInPandas(compare, f"a {kind}, b {kind}")
 
 
+def blocks_for(shingles: Column, sets: Column, share: float = 1.0) -> Column:
+    """Blocks of which each holds that share of what a task compares."""
+    return F.ceil(F.greatest(shingles / (BLOCK_SHINGLES * share), sets / (BLOCK_SETS * share))).cast("int")
+
+
+def confirmed_components(docs: DataFrame, members: DataFrame, words: int, percent: int) -> DataFrame:
+    """(node, component) of the links between members of a cluster, as `components` returns them.
+
+    `members` holds _id, cluster (its smallest id) and n_shingles.  Small
+    clusters share tasks.  A large one is dealt into blocks that all hold its
+    first document as well, so a family of near copies comes together through
+    that document in one pass, however large it is.  Where a cluster stays in
+    several components, all but the largest are then compared with everything.
+    """
+    shingles, sets = F.sum("n_shingles").alias("_shingles"), F.count("*").alias("_sets")
+    totals = members.groupBy("cluster").agg(shingles, sets).withColumn("_blocks", blocks_for(F.col("_shingles"), F.col("_sets")))
+    totals = stored(totals.drop("_sets"), "cluster-sizes")
+    tasks = F.lit((totals.agg(F.sum("_shingles")).first()[0] or 0) // BLOCK_SHINGLES + 1)
+    name, hashed = F.col("cluster").cast("string"), F.xxhash64("_id")
+    part = lambda task, block: F.struct(task.alias("task"), block.alias("block"))
+    parts = (
+        F.when(F.col("_blocks") == 1, F.array(part(F.pmod(F.xxhash64("cluster"), tasks).cast("string"), F.lit(-1))))
+        .when(F.col("_id") == F.col("cluster"), F.transform(F.sequence(F.lit(0), F.col("_blocks") - 1), lambda block: part(name, block)))
+        .otherwise(F.array(part(name, F.pmod(hashed, F.col("_blocks")).cast("int"))))
+    )
+    dealt = members.join(totals, "cluster").select("_id", "cluster", F.explode(parts).alias("_part"))
+    links = stored(links_within(docs, dealt, words, percent), "links-in-blocks")
+    found = components(links)
+
+    large = members.join(totals.where("_blocks > 1"), "cluster").join(found.withColumnRenamed("node", "_id"), "_id", "left")
+    large = stored(large.select("_id", "cluster", "n_shingles", F.coalesce("component", "_id").alias("component")), "large-clusters")
+    main = F.max(F.struct("_sets", "_shingles", "component")).alias("_main")
+    apart = large.groupBy("cluster", "component").agg(shingles, sets).groupBy("cluster").agg(
+        main, F.sum("_shingles").alias("_shingles"), F.sum("_sets").alias("_sets")).where("_sets > _main._sets")
+    apart = stored(
+        apart.select(
+            "cluster", F.col("_main.component").alias("_largest"),
+            blocks_for(F.col("_main._shingles"), F.col("_main._sets"), 0.5).alias("_inner"),
+            blocks_for(F.col("_shingles") - F.col("_main._shingles"), F.col("_sets") - F.col("_main._sets"), 0.5).alias("_outer")),
+        "clusters-apart",
+    )
+    if apart.isEmpty():
+        return found
+    # Blocks from 0 hold the smaller components, those from _outer the largest one.
+    inside = F.col("component") == F.col("_largest")
+    own = F.when(inside, F.col("_outer") + F.pmod(hashed, F.col("_inner"))).otherwise(F.pmod(hashed, F.col("_outer"))).cast("int")
+    last = F.when(inside, F.col("_outer") - 1).otherwise(F.col("_outer") + F.col("_inner") - 1)
+    pairs = F.transform(
+        F.filter(F.sequence(F.lit(0), last), lambda other: other != F.col("_own")),
+        lambda other: F.struct(name.alias("task"), F.least("_own", other).alias("low"), F.greatest("_own", other).alias("high")))
+    dealt = large.join(apart, "cluster").withColumn("_own", own).select("_id", "cluster", F.explode(pairs).alias("_part"))
+    return components(links.union(links_within(docs, dealt, words, percent)))
+
+
 def near_groups(docs: DataFrame, id: str = "doc_id", text: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
     """One row per document: id, n_shingles, component_id, kept.
 
@@ -229,7 +274,7 @@ def near_groups(docs: DataFrame, id: str = "doc_id", text: str = "text", words:
     clusters = components(banded.join(heads, "band").select(F.col("_id").alias("a"), F.col("head").alias("b")))
     members = clusters.select("node", "component").union(clusters.select("component", "component").distinct()).toDF("_id", "cluster")
     members = stored(members.join(sets.select("_id", "n_shingles"), "_id"), "cluster-members")
-    found = components(confirmed_links(docs, members, words, percent)).withColumnRenamed("node", "_id")
+    found = confirmed_components(docs, members, words, percent).withColumnRenamed("node", "_id")
     labels = stored(
         sets.join(found, "_id", "left").where("copies > 1 OR component IS NOT NULL").select("set_key", F.coalesce("component", "_id").alias("component")),
         "set-components",
