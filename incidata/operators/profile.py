@@ -177,24 +177,29 @@ def fetch_delay_profile(clean_feed: DataFrame, late_days: int = 30) -> DataFrame
     below it) and the longest delay.  This sizes how long streaming state
     must be kept: no watermark shorter than the longest delay is safe.
     """
-    from incidata.operators.evaluation import exact_quantiles
-
     fetched = F.to_date(F.convert_timezone(F.current_timezone(), F.lit("UTC"), F.col("fetched_at").cast("timestamp_ntz")))
     rows = clean_feed.select(
         F.year(fetched).alias("fetch_year"),
         F.month(fetched).alias("fetch_month"),
         F.datediff(fetched, F.col("event_date")).alias("delay_days"),
     )
-    counts = rows.groupBy("fetch_year", "fetch_month").agg(
-        F.count(F.lit(1)).alias("records"),
-        F.count_if(F.col("delay_days") > late_days).alias("late_records"),
+    month = ("fetch_year", "fetch_month")
+    # Every column follows from the records per month and delay, so the feed is read once.
+    counts = rows.groupBy(*month, "delay_days").agg(F.count(F.lit(1)).alias("n"))
+    whole = Window.partitionBy(*month)
+    upto = whole.orderBy("delay_days").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = counts.withColumns({"reached": F.sum("n").over(upto), "all": F.sum("n").over(whole)})
+
+    def delay_of(share: float) -> Column:
+        return F.min(F.when(F.col("reached") >= F.lit(share) * F.col("all"), F.col("delay_days"))).cast("double")
+
+    return running.groupBy(*month).agg(
+        F.sum("n").alias("records"),
+        F.sum(F.when(F.col("delay_days") > late_days, F.col("n")).otherwise(0)).alias("late_records"),
+        delay_of(0.5).alias("median_days"),
+        delay_of(0.95).alias("p95_days"),
         F.max("delay_days").alias("max_days"),
     )
-    quantiles = exact_quantiles(rows, "delay_days", (0.5, 0.95), keys=("fetch_year", "fetch_month"))
-    return counts.join(quantiles, ["fetch_year", "fetch_month"]).select(
-        "fetch_year", "fetch_month", "records", "late_records",
-        F.col("q50").alias("median_days"), F.col("q95").alias("p95_days"), "max_days",
-    )
 
 
 def repeated_records(raw: DataFrame) -> DataFrame:

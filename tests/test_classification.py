@@ -108,3 +108,16 @@ def test_auc_agrees_with_binary_evaluator(spark):
     df = df.select(array_to_vector(F.array(F.lit(1.0) - F.col("p")[0], F.col("p")[0])).alias("raw"), "label", "w")
     ev = BinaryClassificationEvaluator(rawPredictionCol="raw", labelCol="label", weightCol="w")
     assert abs(ours["A"] - ev.evaluate(df)) < 1e-9
+
+
+def test_hand_metrics_per_class(spark):
+    scored = spark.createDataFrame(
+        [("A", {"A": 3, "B": 1}), ("B", {"B": 2}), ("A", {"C": 1})], "predicted string, truth map<string, long>")
+    classes = F.array(F.lit("A"), F.lit("B"), F.lit("C"))
+    got = {r["class"]: r for r in C.classifier_metrics(scored, classes, "m").collect()}
+    shown = {c: (r.precision, r.recall, r.f1, r.support) for c, r in got.items()}
+    assert shown["A"] == pytest.approx((0.6, 1.0, 0.75, 3))
+    assert shown["B"] == pytest.approx((1.0, 2 / 3, 0.8, 3))
+    # Never predicted: no precision, hence no F1.
+    assert shown["C"] == (None, 0.0, None, 1)
+    assert all(math.isclose(r.accuracy, 5 / 7) for r in got.values())

@@ -61,3 +61,11 @@ def test_kmeans_recovers_planted_groups(spark):
         by_group.setdefault(int(x // 10), set()).add(c)
     assert all(len(v) == 1 for v in by_group.values()) and len(set().union(*by_group.values())) == 3
     assert cost < 1.0
+
+
+def test_choice_of_k_finds_planted_groups(spark):
+    # Three well separated invented groups of points.
+    data = [(float(g * 10 + (i % 3) * 0.1), float((g % 2) * 9 + (i % 2) * 0.1)) for g in range(3) for i in range(6)]
+    scores = clustering.select_k(spark.createDataFrame(data, "z_year double, z_total double"), ks=range(2, 5), restarts=2).collect()
+    assert [r.k for r in scores if r.chosen] == [3]
+    assert max(scores, key=lambda r: r.score).k == 3

@@ -42,6 +42,8 @@ def test_regional_forecast_laws(spark, data_root):
     assert out.where(F.col("total") < 0).count() == 0
     kept = flow.features.select("region_code").distinct().count()
     assert out.select("region_code").distinct().count() == kept
+    errors = flow.holdout_metrics().collect()
+    assert len(errors) == kept and all(r.n_test == 24 and r.rmse >= r.mae for r in errors)
 
 
 def test_metrics_agree_with_evaluator(spark):
@@ -52,3 +54,9 @@ def test_metrics_agree_with_evaluator(spark):
     ev = RegressionEvaluator(labelCol="total", predictionCol="prediction")
     assert ours.rmse == round(ev.setMetricName("rmse").evaluate(preds), 1)
     assert ours.mae == round(ev.setMetricName("mae").evaluate(preds), 1)
+
+
+def test_hand_metrics_per_region(spark):
+    preds = spark.createDataFrame([("a", 10.0, 8.0), ("a", 10.0, 14.0), ("b", 0.0, 1.0)], "region_code string, total double, prediction double")
+    got = {r[0]: tuple(r)[1:] for r in evaluation.regression_metrics(preds, keys=["region_code"]).collect()}
+    assert got == {"a": (3.2, 3.0, 30.0, 70.0, 2), "b": (1.0, 1.0, 100.0, 0.0, 1)}

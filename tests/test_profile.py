@@ -137,3 +137,8 @@ def test_cube_and_shares_add_up(spark, sf_small):
     shares = jobs.category_by_circumstance(spark, sf_small)
     assert shares.agg(F.sum("total")).first()[0] == total
     assert shares.groupBy("year", "modality").agg(F.sum("share").alias("s")).where("abs(s - 1) > 1e-9").isEmpty()
+
+
+def test_fetch_delay_reads_the_feed_once(spark, sf_small):
+    plan = jobs.feed_fetch_delay(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan parquet") == 1
