@@ -1,8 +1,9 @@
 import os
+from functools import partial
 
 from pyspark.sql import functions as F
 
-from incidata.operators import evaluation
+from incidata.operators import evaluation, forecast
 from incidata.plans import forecasting, jobs
 
 from .conftest import rows
@@ -60,3 +61,14 @@ def test_hand_metrics_per_region(spark):
     preds = spark.createDataFrame([("a", 10.0, 8.0), ("a", 10.0, 14.0), ("b", 0.0, 1.0)], "region_code string, total double, prediction double")
     got = {r[0]: tuple(r)[1:] for r in evaluation.regression_metrics(preds, keys=["region_code"]).collect()}
     assert got == {"a": (3.2, 3.0, 30.0, 70.0, 2), "b": (1.0, 1.0, 100.0, 0.0, 1)}
+
+
+def test_forecast_run_writes_its_artefacts(spark, sf_small, tmp_path, monkeypatch):
+    monkeypatch.setattr(forecast, "fit_gbt", partial(forecast.fit_gbt, max_iter=2))
+    chart = forecasting.run_monthly_forecast(jobs.clean_extract(spark, sf_small), str(tmp_path / "run"))
+    assert rows(chart.where("kind = 'forecast'").agg(F.count("*"))) == [(3,)]
+    features = spark.read.parquet(str(tmp_path / "run/features"))
+    metrics = spark.read.json(str(tmp_path / "run/metrics")).collect()
+    confusion = spark.read.json(str(tmp_path / "run/confusion"))
+    assert features.where("split = 'test'").count() == 24 and [r.n_test for r in metrics] == [24]
+    assert confusion.count() == 9 and rows(confusion.agg(F.sum("n"))) == [(24,)]
