@@ -50,7 +50,8 @@ def exact_groups(docs: DataFrame, id: str = "doc_id", text: str = "text") -> Dat
 
     Texts are equal when they are the same after lower-casing A-Z; a null text
     equals the empty one.  The document with the largest id of each group is
-    kept.  Of rows that repeat an id as well as the text, all are marked kept.
+    kept; a null id counts as smaller than any other.  Of rows that repeat an
+    id as well as the text, all are marked kept.
     Other columns of `docs` are ignored; an empty table gives an empty result.
     """
     docs = docs.select(F.col(id).alias("doc_id"), F.col(text).alias("text"))
@@ -73,7 +74,7 @@ def exact_groups(docs: DataFrame, id: str = "doc_id", text: str = "text") -> Dat
         F.col("doc_id").alias(id),
         keep.alias("keep_id"),
         F.coalesce("copies", F.lit(1)).cast("long").alias("group_size"),
-        (F.col("doc_id") == keep).alias("kept"),
+        F.col("doc_id").eqNullSafe(keep).alias("kept"),
         "text_sha256",
         F.size("recipe").alias("chunks"),
     )
@@ -82,7 +83,11 @@ def exact_groups(docs: DataFrame, id: str = "doc_id", text: str = "text") -> Dat
 def drop_exact_copies(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
     """The documents without exact copies, with all their columns.
 
-    Of each group the largest id stays; fully repeated rows stay once.
+    Of each group of equal texts one row with the largest id stays.  Ids may be
+    null or stand for several texts: a row goes only if its text stays elsewhere.
     """
-    dropped = exact_groups(docs, id, text).where(~F.col("kept")).select(id)
-    return docs.join(dropped, id, "left_anti").dropDuplicates([id])
+    columns, key = docs.columns, "_id_and_text"
+    # As one value, null ids are equal, and one exchange serves both steps.
+    dropped = exact_groups(docs, id, text).where(~F.col("kept")).select(F.struct(F.col(id).alias("id"), "text_sha256").alias(key))
+    keyed = docs.withColumn(key, F.struct(F.col(id).alias("id"), F.sha2(normalised(F.col(text)), 256).alias("text_sha256")))
+    return keyed.join(dropped, key, "left_anti").dropDuplicates([key]).select(*[F.col(f"`{c}`") for c in columns])
