@@ -1,15 +1,17 @@
 """Find secrets in text and tell them from look-alikes with a random forest.
 
-Long runs of letters and digits are candidates.  Their length, the transitions
-between their characters, how much of them dictionary words cover, the path
-they stand in and the words before them decide whether they are secrets; the
-forest learns this from findings that people have labelled.
+Long runs of letters and digits are candidates, and so is every value that is
+assigned to a name or quoted.  Their length, the transitions between their
+characters, how much of them dictionary words cover, the path they stand in and
+the words before them decide whether they are secrets; the forest learns this
+from findings that people have labelled.
 """
 
 import json
 import os
 import re
 import zlib
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,14 +23,23 @@ from pyspark.sql import types as T
 
 from incidata.llm.tables import stored
 
-#: At least 12 characters with a digit among them.
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9_+/\-])(?=[A-Za-z_+/\-]*+[0-9])[A-Za-z0-9_+/\-]{12,}+={0,2}")
+#: At least 12 characters of those that keys and digests consist of.
+RUN = re.compile(r"(?<![A-Za-z0-9_+/\-])[A-Za-z0-9_+/\-]{12,}+={0,2}")
+#: What is assigned to a name: all that stands in quotes, or all up to white space or the next assignment.
+NAME = r"""["']?[\w.\-]++["']?[ \t]*+[=:]"""
+ASSIGNED = re.compile(
+    rf"""[=:]++>?[ \t]*+(?![\[({{]++{NAME})[\[({{]*+"""
+    rf"""(?:(["'`])(?=((?:\\.|(?!\1)[^\\\n])++)\1)|["'`]?+((?:(?![,;&?]{NAME})\S)++))""")
+#: What stands in quotes elsewhere.
+QUOTED = re.compile(r"""(?<!\w)(["'`])(?=((?:\\.|(?!\1)[^\\\n])++)\1)(?=\S)""")
+#: Quotes, separators and brackets that end an unquoted value without being part of it.
+ENDS = "\"'`,;)]}"
 BEFORE = re.compile(r"[^\W\d_]+")
 #: Characters before a candidate that are searched for its path and neighbouring words.
 CONTEXT = 48
 #: Groups of neighbouring words, by hash.
 WORD_GROUPS = 24
-#: Most labelled findings of each label that training reads.
+#: Most labelled findings of each label that training reads, of words of letters and of all others.
 MOST_LABELLED = 20_000
 
 KINDS = np.array([0 if chr(b).isdigit() else 1 if chr(b).islower() else 2 if chr(b).isupper() else 3 for b in range(128)])
@@ -69,14 +80,15 @@ def features(candidate: str, before: str, words: frozenset[str], pairs: np.ndarr
     kinds = KINDS[np.frombuffer(candidate.encode("ascii", "replace"), np.uint8)]
     counts = np.bincount(codes)
     shares = counts[counts > 0] / len(codes)
+    steps = max(len(codes) - 1, 1)
     neighbours = [0.0] * WORD_GROUPS
     for word in BEFORE.findall(before)[-2:]:
         neighbours[zlib.crc32(word.lower().encode()) % WORD_GROUPS] = 1.0
     glue = before.rstrip()[-1:]
     return [
         float(len(candidate)),
-        float((kinds[1:] != kinds[:-1]).mean()),
-        float(pairs[codes[:-1], codes[1:]].mean()),
+        float((kinds[1:] != kinds[:-1]).sum() / steps),
+        float(pairs[codes[:-1], codes[1:]].sum() / steps),
         float(-(shares * np.log2(shares)).sum()),
         float((kinds == 0).mean()),
         float(all(c in "0123456789abcdef" for c in lower)),
@@ -88,6 +100,18 @@ def features(candidate: str, before: str, words: frozenset[str], pairs: np.ndarr
     ]
 
 
+def candidates(text: str) -> list[tuple[int, int]]:
+    """Start and end of every candidate, in order; one may lie inside another."""
+    found = {match.span() for match in RUN.finditer(text)}
+    found.update(match.span(2) for match in QUOTED.finditer(text))
+    for match in ASSIGNED.finditer(text):
+        if match[2]:
+            found.add(match.span(2))
+        elif value := match[3].rstrip(ENDS):
+            found.add((match.start(3), match.start(3) + len(value)))
+    return sorted(found)
+
+
 def findings(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per candidate: id, start (in characters), secret_text, before.
 
@@ -96,16 +120,16 @@ def findings(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFra
 
     def find(batches):
         for batch in batches:
-            rows, starts, candidates, contexts = [], [], [], []
+            rows, starts, values, contexts = [], [], [], []
             for i, whole in enumerate(batch.column(1)):
                 whole = whole.as_py() or ""
-                for found in CANDIDATE.finditer(whole):
+                for start, end in candidates(whole):
                     rows.append(i)
-                    starts.append(found.start())
-                    candidates.append(found[0])
-                    contexts.append(whole[max(0, found.start() - CONTEXT):found.start()])
+                    starts.append(start)
+                    values.append(whole[start:end])
+                    contexts.append(whole[max(0, start - CONTEXT):start])
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(rows, pa.int64())), pa.array(starts, pa.int64()), pa.array(candidates, pa.string()), pa.array(contexts, pa.string())],
+                [batch.column(0).take(pa.array(rows, pa.int64())), pa.array(starts, pa.int64()), pa.array(values, pa.string()), pa.array(contexts, pa.string())],
                 names=[id, "start", "secret_text", "before"])
 
     return docs.select(id, text).mapInArrow(find, f"`{id}` {docs.schema[id].dataType.simpleString()}, {FINDING}")
@@ -126,15 +150,18 @@ def with_features(found: DataFrame, vocabulary_file: str | None = None) -> DataF
 
 
 def train(labelled: DataFrame, trees: int = 40, depth: int = 8, seed: int = 5, most: int = MOST_LABELLED, vocabulary_file: str | None = None) -> RandomForestClassificationModel | None:
-    """Fit a forest on labelled findings (secret_text, before, label 0 or 1), at most `most` of each label.
+    """Fit a forest on labelled findings (secret_text, before, label 0 or 1), at most `most` of each label and kind.
 
-    Findings are chosen by hash and ordered, so the same findings give the same
-    forest on any cluster.  Without findings of both labels there is no forest.
+    Words of letters are one kind and all other findings the other, so that the
+    many words leave room for look-alikes such as checksums.  Findings
+    are chosen by hash and ordered, so the same findings give the same forest on
+    any cluster.  Without findings of both labels there is no forest.
     """
     labelled = stored(labelled.select("secret_text", "before", F.col("label").cast("double").alias("label")), "labelled-findings")
     by_hash = [F.xxhash64("secret_text", "before"), "secret_text", "before"]
-    chosen = [labelled.where(F.col("label") == label).orderBy(*by_hash).limit(most) for label in (0, 1)]
-    rows = stored(with_features(chosen[0].union(chosen[1]), vocabulary_file).coalesce(1).sortWithinPartitions(*by_hash, "label"), "training-findings")
+    word = F.col("secret_text").rlike("^[A-Za-z]+$")
+    chosen = [labelled.where((F.col("label") == label) & kind).orderBy(*by_hash).limit(most) for label in (0, 1) for kind in (word, ~word)]
+    rows = stored(with_features(reduce(DataFrame.union, chosen), vocabulary_file).coalesce(1).sortWithinPartitions(*by_hash, "label"), "training-findings")
     if rows.select("label").distinct().count() < 2:
         return None
     return RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=seed).fit(rows)
