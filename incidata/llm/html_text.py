@@ -33,6 +33,12 @@ BOILERPLATE_NAMES = frozenset(
     "navbar navigation newsletter notice notification pager pagination popup promo promoted recommended related replies reply "
     "respond rail search share sharing sidebar signup skip social sponsor sponsored subscribe tags toolbar trending widget".split())
 CONTENT_NAMES = frozenset("article body content entry main post story text".split())
+#: Furniture that wrappers of a whole page are named after ("sidebar-left").
+LAYOUT_NAMES = frozenset(
+    "ads banner breadcrumb breadcrumbs cookie cookies footer header login masthead menu nav navbar navigation notice rail search "
+    "sidebar toolbar".split())
+#: First words of names that tell what stands beside or inside an element, not what it is ("has-sidebar").
+FEATURE_WORDS = frozenset("has no not with without".split())
 
 TAG = re.compile(
     rf"(?is)<!--.*?(?:-->|\Z)|<({SILENT_TAGS})\b[^>]*+>.*?(?:</\1\s*+>|(?=<body\b)|\Z)"
@@ -45,32 +51,42 @@ NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 NEXT_TO, SAME_PARENT = 0.4, 1.2
 
 
-def _leaning(tag: str, attributes: str, inside_article: bool) -> float:
-    """How much an element speaks for content (above 0) or boilerplate (below 0) in all it holds."""
+def _named(attributes: str) -> tuple[float, float]:
+    """How much the names of an element speak for content in all it holds, and in an article or main element inside."""
+    names, alone = set(), set()
+    for found in NAMED.findall(attributes):
+        for name in "".join(found).split():
+            parts = [part.lower() for part in NAME_PART.findall(name)]
+            if parts and parts[0] not in FEATURE_WORDS:
+                names.update(parts)
+                if len(parts) == 1:
+                    alone.update(parts)
+    furniture, content = names & BOILERPLATE_NAMES, 2.0 if names & CONTENT_NAMES else 0.0
+    if not furniture:
+        return content, content
+    # The head of an article ("post-header") holds its title.
+    lean = -1.0 if content and furniture <= {"header"} else -8.0
+    return lean, content if furniture <= LAYOUT_NAMES - alone else lean
+
+
+def _leaning(tag: str, attributes: str, inside_article: bool) -> tuple[float, float]:
+    """How much an element speaks for content (above 0) or boilerplate (below 0) in all it holds, and in an article or main element inside."""
     if tag in ("html", "body"):
-        return 0.0
-    if HIDDEN.search(attributes):
-        return -8.0
-    if tag in BOILERPLATE_TAGS:
-        return -8.0
+        return 0.0, 0.0
+    if HIDDEN.search(attributes) or tag in BOILERPLATE_TAGS:
+        return -8.0, -8.0
     lean = 3.0 if tag in CONTENT_TAGS else 0.0
     if tag == "header" and not inside_article:
         lean -= 8.0
-    if attributes:
-        names = {part.lower() for found in NAMED.findall(attributes) for part in NAME_PART.findall("".join(found))}
-        if names & BOILERPLATE_NAMES:
-            # The head of an article ("post-header") holds its title.
-            lean -= 1.0 if names & CONTENT_NAMES and names & BOILERPLATE_NAMES <= {"header"} else 8.0
-        elif names & CONTENT_NAMES:
-            lean += 2.0
-    return lean
+    named, inner = _named(attributes) if attributes else (0.0, 0.0)
+    return lean + named, lean + inner
 
 
 def blocks(html: str) -> list[tuple[str, int, float]]:
     """(text, parent, price) of the page's text blocks in order; a price above 0 speaks for content."""
     found: list[tuple[str, int, float]] = []
-    # Open elements: tag, number, leaning summed from the root, whether inside an article.
-    stack: list[tuple[str, int, float, bool]] = [("", 0, 0.0, False)]
+    # Open elements: tag, number, leaning summed from the root, the same for an article inside, whether inside an article.
+    stack: list[tuple[str, int, float, float, bool]] = [("", 0, 0.0, 0.0, False)]
     parts: list[str] = []
     linked, in_link, at, number = 0, False, 0, 0
 
@@ -78,7 +94,7 @@ def blocks(html: str) -> list[tuple[str, int, float]]:
         nonlocal linked, in_link
         text = " ".join(unescape("".join(parts)).split())
         if text:
-            tag, own, lean, _ = stack[-1]
+            tag, own, lean, _, _ = stack[-1]
             # A paragraph's parent is the element around it.
             around = stack[-2][1] if len(stack) > 1 and (tag in PROSE_TAGS or tag == "li") else own
             words = text.count(" ") + 1
@@ -113,10 +129,11 @@ def blocks(html: str) -> list[tuple[str, int, float]]:
                 ends = SELF_ENDING.get(name, ())
                 while len(stack) > 1 and (stack[-1][0] == "p" or stack[-1][0] in ends):
                     stack.pop()
-                _, _, lean, inside = stack[-1]
+                _, _, lean, inner, inside = stack[-1]
                 number += 1
-                lean = max(-12.0, min(6.0, lean + _leaning(name, attributes, inside)))
-                stack.append((name, number, lean, inside or name in CONTENT_TAGS))
+                own, own_inner = _leaning(name, attributes, inside)
+                lean = max(-12.0, min(6.0, (inner if name in CONTENT_TAGS else lean) + own))
+                stack.append((name, number, lean, max(-12.0, min(6.0, inner + own_inner)), inside or name in CONTENT_TAGS))
     parts.append(html[at:])
     end_block()
     return found
