@@ -98,8 +98,12 @@ def log_odds(texts: list[str], toxic: np.ndarray, prior: float = PRIOR) -> np.nd
     return np.log(rates[1] / rates[0]) if shares.min() > 0 else np.zeros(BUCKETS)
 
 
-def fit(texts: list[str], toxic: np.ndarray, languages: list[str], epochs: int = 4, batch: int = 32, rate: float = 0.05, seed: int = 7) -> Model:
-    """Train on four fifths of the texts and calibrate each language's threshold on the rest."""
+def fit(texts: list[str], toxic: np.ndarray, languages: list[str], epochs: int = 4, batch: int = 32, rate: float = 0.05, seed: int = 7, weights: np.ndarray | None = None) -> Model:
+    """Train on four fifths of the texts and calibrate each language's threshold on the rest.
+
+    `weights` says how many texts each one stands for, 1 on average.
+    """
+    weights = np.ones(len(texts)) if weights is None else weights
     random = np.random.default_rng(seed)
     model = Model(
         embeddings=random.normal(0, 0.1, (BUCKETS, DIMENSIONS)).astype(np.float32),
@@ -113,30 +117,30 @@ def fit(texts: list[str], toxic: np.ndarray, languages: list[str], epochs: int =
     held, used = order[: len(order) // 5], order[len(order) // 5:]
     model.embeddings[:, 0] = log_odds([texts[i] for i in used], toxic[used]) if len(used) else 0
     model.embeddings[0] = 0
-    for weights in model.filters:
-        weights[0, 0] = 1 / len(weights)
+    for kernel in model.filters:
+        kernel[0, 0] = 1 / len(kernel)
     model.bias -= 1
     squares = {"embeddings": np.full(BUCKETS, 1e-3, np.float32), "filters": [np.full_like(f, 1e-3) for f in model.filters],
                "bias": np.full_like(model.bias, 1e-3), "output": np.full_like(model.output, 1e-3), "offset": 1e-3}
     for _ in range(epochs):
         for first in range(0, len(used), batch):
             chosen = used[first:first + batch]
-            _learn(model, squares, pa.array([texts[i] for i in chosen], pa.large_string()), toxic[chosen].astype(np.float32), rate)
+            _learn(model, squares, pa.array([texts[i] for i in chosen], pa.large_string()), toxic[chosen].astype(np.float32), weights[chosen].astype(np.float32), rate)
         random.shuffle(used)
     if len(held):
         given = pa.array([texts[i] for i in held], pa.large_string())
         score = np.concatenate([scores(model, given.slice(a, b - a)) for a, b in slices(given)])
-        model.thresholds = calibrated(score, toxic[held], [languages[i] for i in held])
+        model.thresholds = calibrated(score, toxic[held], [languages[i] for i in held], weights[held])
     return model
 
 
-def _learn(model: Model, squares: dict, texts: pa.Array, toxic: np.ndarray, rate: float) -> None:
+def _learn(model: Model, squares: dict, texts: pa.Array, toxic: np.ndarray, weight: np.ndarray, rate: float) -> None:
     """One step of Adagrad; only the windows that won the pooling get a gradient."""
     rows, starts = word_rows(texts)
     found = activations(model, rows)
     raw = pooled(found, starts) + model.bias
     top = np.maximum(raw, 0)
-    error = (1 / (1 + np.exp(-np.clip(top @ model.output + model.offset, -30, 30))) - toxic) / len(toxic)
+    error = (1 / (1 + np.exp(-np.clip(top @ model.output + model.offset, -30, 30))) - toxic) * weight / len(toxic)
     back = error[:, None] * model.output * (raw > 0)
 
     def step(name, gradient):
@@ -170,16 +174,16 @@ def _learn(model: Model, squares: dict, texts: pa.Array, toxic: np.ndarray, rate
     model.offset -= float(offset)
 
 
-def calibrated(score: np.ndarray, toxic: np.ndarray, languages: list[str], least: int = 10) -> dict[str, float]:
+def calibrated(score: np.ndarray, toxic: np.ndarray, languages: list[str], weights: np.ndarray, least: int = 10) -> dict[str, float]:
     """Per language, the middle of the range of thresholds with the best F1; languages with fewer than `least` texts of either label are left out."""
     found = {}
     for language in set(languages):
         own = np.array([x == language for x in languages])
-        s, t = score[own], toxic[own] > 0
+        s, t, w = score[own], toxic[own] > 0, weights[own]
         if min(t.sum(), (~t).sum()) < least:
             continue
         steps = np.linspace(0.05, 0.95, 91)
-        f1 = np.array([2 * (t & (s >= x)).sum() / max((s >= x).sum() + t.sum(), 1) for x in steps])
+        f1 = np.array([2 * w[t & (s >= x)].sum() / (w[s >= x].sum() + w[t].sum()) for x in steps])
         best = steps[f1 >= f1.max() - 1e-9]
         found[language] = float(best[len(best) // 2])
     return found
@@ -189,6 +193,7 @@ def train(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text: str = "t
     """Fit on at most `most` labelled texts of each label, chosen by the hash of their ids.
 
     The choice is made among the labels, so no text moves but the chosen ones.
+    They are weighted so that each label has the share it has among all labels.
     Rows without a label are left out; null texts count as empty.  Without any
     labelled text every score is one half.
     """
@@ -198,7 +203,10 @@ def train(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text: str = "t
     texts = docs.select(F.col(id).alias("_id"), F.coalesce(F.col(text), F.lit("")).alias("_text"), F.coalesce(F.col(language), F.lit("")).alias("_language"))
     # At most twice `most` rows of two numbers are broadcast.
     rows = sorted(texts.join(F.broadcast(chosen), "_id").collect(), key=lambda row: (row["_toxic"], str(row["_id"]), row["_text"]))
-    model = fit([row["_text"] for row in rows], np.array([row["_toxic"] for row in rows], int), [row["_language"] for row in rows])
+    counts = dict(labels.where("_toxic IN (0, 1)").groupBy("_toxic").count().collect())
+    weights = np.array([counts[row["_toxic"]] / min(counts[row["_toxic"]], most) for row in rows])
+    model = fit([row["_text"] for row in rows], np.array([row["_toxic"] for row in rows], int), [row["_language"] for row in rows],
+                weights=weights / weights.mean() if rows else None)
     if not rows:
         model.output[:], model.offset = 0, 0.0
     return model
