@@ -3,7 +3,8 @@
 A source whose target exceeds its size is repeated in complete epochs; the
 rest is a weighted sample without replacement (Efraimidis and Spirakis):
 every document draws u^(1/w), with w its quality, and the largest draws are
-taken until the source's word budget is full.
+taken until the source's word budget is full.  A document that no longer fits
+is skipped, and the draws go on with those that do.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,6 +14,8 @@ from incidata.llm.tables import stored
 
 #: Parts of the key range in which words are summed before any row is sorted.
 CELLS = 4_096
+#: Passes over a source's documents, each from the first one that did not fit the last.
+PASSES = 4
 
 
 def word_count(text: Column) -> Column:
@@ -66,50 +69,94 @@ def with_keys(docs: DataFrame, id: str, text: str, seed: int) -> DataFrame:
     return docs.withColumns({"size": word_count(F.col(text)), "_key": sampling_key(id, quality(F.col(text)), seed)})
 
 
-def mixture_plan(rows: DataFrame, weigh=cyclic_weights, share: float = 1.0, most_epochs: int = 3) -> DataFrame:
-    """One row per source: source_size, weight, target, epochs, below, closing_id.
+def same_source(a: DataFrame, b: DataFrame) -> Column:
+    return a["source"].eqNullSafe(b["source"])
+
 
-    Every document is taken `epochs` times, and once more if its key is under
-    `below` or it is the closing document.
+def first_left(rows: DataFrame, cells: DataFrame, budgets: DataFrame) -> DataFrame:
+    """(source, below, gap): the key of the first row that exceeds its source's budget `_rest`, and the words left before it.
 
-    `rows` holds _id, source, size and _key.  Only the rows of the one cell in which
+    `cells` has the `_words` of `rows` by source and _cell.  Only the rows of the one cell in which
     a source's budget ends are sorted, so a source may hold any share of them.
     """
+    earlier = Window.partitionBy("source").orderBy("_cell").rowsBetween(Window.unboundedPreceding, -1)
+    summed = cells.withColumn("_before", F.coalesce(F.sum("_words").over(earlier), F.lit(0)))
+    last = summed.join(budgets, same_source(summed, budgets)).drop(budgets["source"])
+    last = stored(last.where("_before <= _rest AND _rest < _before + _words"), "mixture-edges")
+    edge = rows.join(last, same_source(rows, last) & (rows["_cell"] == last["_cell"])).select(rows["source"], "_key", "size", "_before", "_rest")
+    # Rows of one key are taken together or not at all.
+    running = Window.partitionBy("source").orderBy("_key").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    ended = edge.withColumn("_end", F.col("_before") + F.sum("size").over(running))
+    fits = F.max(F.when(F.col("_end") <= F.col("_rest"), F.col("_end")))
+    return ended.groupBy("source").agg(
+        F.min(F.when(F.col("_end") > F.col("_rest"), F.col("_key"))).alias("below"),
+        (F.first("_rest") - F.coalesce(fits, F.first("_before"))).cast("double").alias("gap"))
+
+
+def by_cell(rows: DataFrame) -> DataFrame:
+    return stored(rows.groupBy("source", "_cell").agg(F.sum("size").alias("_words")), "mixture-cells")
+
+
+def one_pass(low: Column, below: Column, most: Column) -> Column:
+    return F.struct(low.cast("double").alias("low"), below.cast("double").alias("below"), most.cast("double").alias("most"))
+
+
+def mixture_plan(rows: DataFrame, weigh=cyclic_weights, share: float = 1.0, most_epochs: int = 3) -> DataFrame:
+    """One row per source: source_size, weight, target, epochs, passes, closing_id.
+
+    Every document is taken `epochs` times, and once more if one of the passes
+    takes it (its key is from `low` to under `below`, its size `most` at most)
+    or it is the closing document.  `rows` holds _id, source, size and _key.
+    """
     rows = rows.withColumn("_cell", F.least(F.floor(F.col("_key") * CELLS), F.lit(CELLS - 1)))
-    cells = stored(rows.groupBy("source", "_cell").agg(F.sum("size").alias("_words")), "mixture-cells")
+    cells = by_cell(rows)
     sources = weigh(cells.groupBy("source").agg(F.sum("_words").alias("source_size")))
     epochs = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0)).cast("int")
     plan = targets(sources, share, most_epochs).withColumn("epochs", epochs).withColumn("_rest", F.col("target") - F.col("epochs") * F.col("source_size"))
     plan = stored(plan, "mixture-targets")
-    same_source = lambda a, b: a["source"].eqNullSafe(b["source"])
-    earlier = Window.partitionBy("source").orderBy("_cell").rowsBetween(Window.unboundedPreceding, -1)
-    summed = cells.withColumn("_before", F.coalesce(F.sum("_words").over(earlier), F.lit(0)))
-    last = summed.join(plan.select("source", "_rest"), same_source(summed, plan)).drop(plan["source"])
-    last = stored(last.where("_before <= _rest AND _rest < _before + _words"), "mixture-edges")
-    edge = rows.join(last, same_source(rows, last) & (rows["_cell"] == last["_cell"])).select(rows["source"], "_key", "size", "_before", "_rest")
-    running = Window.partitionBy("source").orderBy("_key", "size").rowsBetween(Window.unboundedPreceding, 0)
-    first_left = (
-        edge.withColumn("_end", F.col("_before") + F.sum("size").over(running))
-        .where("_end > _rest").groupBy("source").agg(F.min("_key").alias("below"), F.max(F.col("_rest") - F.col("_end") + F.col("size")).alias("gap"))
-    )
-    ends = stored(first_left, "mixture-ends")
-    # One more document, the one whose size comes nearest to it, closes the gap that is left.
-    later = rows.join(ends, same_source(rows, ends)).where("_key >= below AND size < 2 * gap")
-    nearest = F.min(F.struct(F.abs(F.col("gap") - F.col("size")), "_key", "_id"))["_id"]
-    closing = later.groupBy(rows["source"]).agg(nearest.alias("closing_id"))
+    ends = first_left(rows, cells, plan.select("source", "_rest"))
     # Without an end the rest is zero or, by rounding, the whole source.
     whole = F.when(F.col("_rest") >= F.col("source_size"), F.lit(2.0)).otherwise(F.lit(0.0))
     plan = plan.join(ends, same_source(plan, ends), "left").drop(ends["source"]).withColumn("below", F.coalesce("below", whole))
+    plan = stored(plan.withColumn("passes", F.array(one_pass(F.lit(0), F.col("below"), F.lit(float("inf"))))), "mixture-ends")
+    for _ in range(PASSES - 1):
+        left = plan.where("gap >= 1").select("source", "below", "gap")
+        fitting = rows.join(F.broadcast(left), same_source(rows, left)).where("_key >= below AND size <= gap AND size > 0").select(rows["source"], "_key", "size", "_cell")
+        cells = by_cell(fitting)
+        if cells.isEmpty():
+            break
+        ends = first_left(fitting, cells, left.select("source", F.col("gap").alias("_rest"))).select("source", F.col("below").alias("_below"), F.col("gap").alias("_gap"))
+        words = cells.groupBy("source").agg(F.sum("_words").alias("_all"))
+        ends = words.join(ends, same_source(words, ends), "left").drop(ends["source"])
+        # Where all that fit are taken, the pass has no end.
+        below = F.coalesce("_below", F.lit(2.0))
+        plan = stored(
+            plan.join(ends, same_source(plan, ends), "left").drop(ends["source"]).withColumns({
+                "passes": F.when(F.col("_all").isNull(), F.col("passes")).otherwise(F.array_append("passes", one_pass(F.col("below"), below, F.col("gap")))),
+                "below": F.when(F.col("_all").isNull(), F.col("below")).otherwise(below),
+                "gap": F.coalesce("_gap", F.col("gap") - F.coalesce("_all", F.lit(0))),
+            }).drop("_below", "_gap", "_all"),
+            "mixture-ends")
+    # One more document, the one whose size comes nearest to it, closes the gap that is left.
+    left = plan.where("gap > 0").select("source", "passes", "gap")
+    later = rows.join(F.broadcast(left), same_source(rows, left)).where(~passed() & (F.col("size") < 2 * F.col("gap")))
+    nearest = F.min(F.struct(F.abs(F.col("gap") - F.col("size")), "_key", "_id"))["_id"]
+    closing = later.groupBy(rows["source"]).agg(nearest.alias("closing_id"))
     return stored(
         plan.join(closing, same_source(plan, closing), "left").select(
-            plan["source"], "source_size", "weight", "target", "epochs", "below", "closing_id"),
+            plan["source"], "source_size", "weight", "target", "epochs", "passes", "closing_id"),
         "mixture-plan",
     )
 
 
+def passed() -> Column:
+    """Whether one of the plan's passes takes a document."""
+    return F.exists("passes", lambda p: (F.col("_key") >= p["low"]) & (F.col("_key") < p["below"]) & (F.col("size") <= p["most"]))
+
+
 def repeats(id: str) -> Column:
     """How many times the mix takes a document, from the plan's columns."""
-    once_more = (F.col("_key") < F.col("below")) | F.col(id).eqNullSafe(F.col("closing_id")) & F.col("closing_id").isNotNull()
+    once_more = passed() | F.col(id).eqNullSafe(F.col("closing_id")) & F.col("closing_id").isNotNull()
     return F.col("epochs") + once_more.cast("int")
 
 
