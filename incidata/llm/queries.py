@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from incidata.llm import exact_dedup, html_text, mixing, near_dedup, packing, sharding, token_counts, toxicity
+from incidata.llm import centroids, exact_dedup, html_text, mixing, near_dedup, packing, quality, sharding, token_counts, toxicity
 
 SHARDS = 24
 
@@ -55,3 +55,17 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page, without menus, adverts, comments and other furniture."""
     return html_text.extract_text(table(spark, data_dir, "pages")).select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nearest of 40 centroids for every embedding, and how tight each cluster is."""
+    components = F.transform("centroid", lambda x: x.cast("string"))
+    return centroids.clusters(table(spark, data_dir, "embeddings")).select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", F.sha2(F.array_join(components, ","), 256).alias("centroid_sha256"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quality score for every document; labels of held-out documents are not learnt from."""
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(4)) == 2
+    scored = quality.quality_scores(table(spark, data_dir, "documents"), table(spark, data_dir, "labels").where(~held_out))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
