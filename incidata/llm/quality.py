@@ -70,7 +70,9 @@ def statistics(texts: pa.Array) -> np.ndarray:
     distinct, most = _variety(hashes, owners, n)
     repeated = np.bincount(owners[1:][(hashes[1:] == hashes[:-1]) & (owners[1:] == owners[:-1])], minlength=n)
     space = WHITE_SPACE[data]
-    last = np.concatenate((space[1:], [True])) & ~space if len(data) else np.empty(0, bool)
+    last = np.roll(space, -1)
+    last[offsets[1:][sizes > 0] - offsets[0] - 1] = True
+    last &= ~space
     marked = np.bincount(owner[last & ((kinds == KINDS.index("symbol")) | (data == ord("!")))], minlength=n)
     line_hashes, line_owners = word_hashes(texts, _LINES)
     lines = np.bincount(line_owners, minlength=n)

@@ -1,9 +1,11 @@
 """Corpus jobs over a folder of source tables, each `(spark, data_dir)` -> DataFrame."""
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from incidata.llm import centroids, exact_dedup, html_text, mixing, near_dedup, packing, quality, sharding, token_counts, toxicity
+from incidata.llm import alignment, centroids, exact_dedup, html_text, mixing, near_dedup, packing, quality, sharding, token_counts, toxicity
 
 SHARDS = 24
 
@@ -69,3 +71,9 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(4)) == 2
     scored = quality.quality_scores(table(spark, data_dir, "documents"), table(spark, data_dir, "labels").where(~held_out))
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def token_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a sentence-piece vocabulary cover each other in every document."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    return alignment.align(table(spark, data_dir, "documents"), f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model")
