@@ -44,11 +44,11 @@ def test_without_labels_every_score_is_one_half(spark):
 
 
 def test_statistics_do_not_depend_on_neighbours():
-    texts = pa.array(["One two two.\nOne two two.", None, "", "ÄÖ 12 !!", "a" * 900], pa.string())
+    texts = pa.array(["One two two dogs.\nOne two two dogs.", None, "", "ÄÖ 12 !!", "a" * 900], pa.string())
     together = quality.statistics(texts)
     assert np.allclose(together, np.concatenate([quality.statistics(texts.slice(i, 1)) for i in range(len(texts))]))
     first = dict(zip(quality.NAMES, together[0]))
-    assert first["distinct lines"] == 0.5 and first["repeated word"] == 2 / 6 and first["commonest word"] == 2 / 6 and not together[1:3].any()
+    assert first["distinct lines"] == 0.5 and first["repeated word"] == 2 / 8 and first["commonest word"] == 4 / 8 and not together[1:3].any()
 
 
 def test_isotonic_curve_is_the_closest_rising_one():
