@@ -10,7 +10,8 @@ stitch the pieces' overlaps into groups.
 
 import hashlib
 import re
-from dataclasses import dataclass
+from itertools import chain, compress
+from operator import eq
 
 import numpy as np
 import pyarrow as pa
@@ -25,10 +26,12 @@ from incidata.llm.words import slices
 
 #: Merge steps of one piece.
 PIECE = 256
-#: Parts of texts that a task remembers at a time.
-REMEMBERED = 400_000
+#: Parts of texts that a task remembers from one block to the next, and how many of the most used stay when there are more.
+REMEMBERED, KEPT = 120_000, 60_000
 #: Parts whose tokens are in memory together.
-AT_ONCE = 20_000
+AT_ONCE = 5_000
+#: Bytes of text in a block.
+BLOCK_BYTES = 1_000_000
 #: A space that starts a part: the character before is no space, the one after no white space.
 PART = re.compile(r"(?<=[^ ])(?= \S)")
 #: Where a cut before every space would be wrong.
@@ -50,10 +53,14 @@ class Tokenizers:
         self.a, self.b = Tokenizer.from_str(byte_level), SentencePieceProcessor(model_proto=pieces)
         self.a.encode_special_tokens = True
         letters = byte_letters()
-        self.a_bytes = {i: bytes(letters[c] for c in token) if all(c in letters for c in token) else token.encode() for token, i in self.a.get_vocab().items()}
+        self.a_bytes = [b""] * (max(self.a.get_vocab().values()) + 1)
+        for token, i in self.a.get_vocab().items():
+            self.a_bytes[i] = bytes(letters[c] for c in token) if all(c in letters for c in token) else token.encode()
         self.b_bytes = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace(SPACE, " ").encode() for i, p in enumerate(map(self.b.id_to_piece, range(self.b.vocab_size())))]
         #: Whether no token of B runs on into a following word.
         self.parts_apart = not any(SPACE in self.b.id_to_piece(i).lstrip(SPACE) for i in range(self.b.vocab_size()))
+        #: Ids in writing: A's within and at the end of a group, then B's.
+        self.written = [f"{i}{mark}" for names, marks in ((self.a_bytes, ",|"), (self.b_bytes, ",;")) for mark in marks for i in range(len(names))]
 
     def parts(self, text: str) -> list[str]:
         """Space and text, cut where both tokenizers always end a token; the space that starts each part is left out."""
@@ -63,15 +70,11 @@ class Tokenizers:
             return [part[1:] for part in PART.split(" " + text)]
         return text.split(" ")
 
-    def tokens(self, parts: list[str]) -> list[tuple[list[int], list[int]] | None]:
-        """Both tokenizers' ids of each part, or None where the tokens' bytes are not those of space and part."""
-        found = []
-        coded = self.a.encode_batch_fast([" " + part for part in parts], add_special_tokens=False)
-        for part, a, b in zip(parts, coded, self.b.encode(parts, num_threads=1) if parts else []):
-            a, whole = a.ids, b" " + part.encode()
-            same = b"".join([self.a_bytes[i] for i in a]) == whole == b"".join([self.b_bytes[i] for i in b])
-            found.append((a, b) if same else None)
-        return found
+
+def _places(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """All places of runs that begin at `starts`."""
+    stops = np.cumsum(lengths)
+    return np.arange(stops[-1] if len(stops) else 0) + np.repeat(starts - stops + lengths, lengths)
 
 
 def diagonal_cuts(a: np.ndarray, b: np.ndarray, steps: int) -> tuple[np.ndarray, np.ndarray]:
@@ -107,79 +110,107 @@ def overlaps(a: np.ndarray, b: np.ndarray, steps: int = PIECE) -> tuple[np.ndarr
     return a_token, b_token, np.cumsum(closes) - closes
 
 
-@dataclass
-class Part:
-    """Alignment of one part of a text: its links as A id * 2^32 + B id, its groups in writing, its counts of A and B tokens and of groups."""
-
-    links: np.ndarray
-    written: bytes
-    counts: tuple[int, int, int]
-
-
-def aligned(tokens: list[tuple[list[int], list[int]]], known: Tokenizers) -> list[Part]:
-    """Align the tokens of many parts in one merge."""
-    n_a, n_b = (np.array([len(pair[side]) for pair in tokens], np.int64) for side in (0, 1))
-    a, b = (np.fromiter((i for pair in tokens for i in pair[side]), np.int64) for side in (0, 1))
-    a_ends = np.cumsum([len(known.a_bytes[i]) for i in a.tolist()])
-    b_ends = np.cumsum([len(known.b_bytes[i]) for i in b.tolist()])
-    a_token, b_token, group = overlaps(a_ends, b_ends)
-    links = (a[a_token] << 32) | b[b_token]
-    a_group, b_group = np.zeros(len(a), np.int64), np.zeros(len(b), np.int64)
-    a_group[a_token], b_group[b_token] = group, group
-    # In writing, a group's A ids come before its B ids.
-    order = np.argsort(np.concatenate([2 * a_group, 2 * b_group + 1]), kind="stable")
-    side, groups = np.repeat([0, 1], [len(a), len(b)])[order], np.concatenate([a_group, b_group])[order]
-    last = np.append((side[1:] != side[:-1]) | (groups[1:] != groups[:-1]), True)
-    marks = np.where(last, np.where(side == 0, "|", ";"), ",")
-    words = [f"{i}{mark}" for i, mark in zip(np.concatenate([a, b])[order].tolist(), marks.tolist())]
-    a_stop, b_stop = np.cumsum(n_a), np.cumsum(n_b)
-    link_stop = np.searchsorted(a_token, a_stop)
-    group_stop = a_group[a_stop - 1] + 1
-    stops = zip(link_stop.tolist(), (a_stop + b_stop).tolist(), n_a.tolist(), n_b.tolist(), np.diff(group_stop, prepend=0).tolist())
-    parts, link, word = [], 0, 0
-    for next_link, next_word, *counts in stops:
-        parts.append(Part(links[link:next_link], "".join(words[word:next_word]).encode(), tuple(counts)))
-        link, word = next_link, next_word
-    return parts
+class Parts:
+    """What a task knows of the distinct parts it has met.
+
+    `links` holds each part's pairs as A id * 2^32 + B id, `written` its
+    groups, `counts` its A tokens, B tokens, groups and links.  A part whose
+    tokens do not give back its bytes has no tokens.
+    """
+
+    def __init__(self, known: Tokenizers):
+        self.known = known
+        self.place: dict[str, int] = {}
+        self.written: list[str] = []
+        self.links, self.starts, self.counts, self.uses = np.empty(0, np.int64), np.empty(0, np.int64), np.empty((0, 4), np.int64), np.empty(0, np.int64)
+
+    def forget(self, most: int) -> None:
+        """Keep the `most` parts that occur in the most blocks."""
+        kept = np.argsort(-self.uses, kind="stable")[:most]
+        names = list(self.place)
+        self.place = {names[i]: n for n, i in enumerate(kept.tolist())}
+        self.written = [self.written[i] for i in kept.tolist()]
+        self.counts, self.uses = self.counts[kept], self.uses[kept]
+        self.links = self.links[_places(self.starts[kept], self.counts[:, 3])]
+        self.starts = np.cumsum(self.counts[:, 3]) - self.counts[:, 3]
+
+    def learn(self, parts: list[str]) -> None:
+        """Tokenise and align new parts in one merge."""
+        known, bounds, ids, whole = self.known, [], [], [" " + part for part in parts]
+        expected = [text.encode() for text in whole]
+        ends = np.cumsum([len(text) for text in expected])
+        coded = [x.ids for x in known.a.encode_batch_fast(whole, add_special_tokens=False)], known.b.encode(parts, num_threads=1)
+        good = np.ones(len(parts), bool)
+        for tokens, names in zip(coded, (known.a_bytes, known.b_bytes)):
+            same = [b"".join(map(names.__getitem__, own)) for own in tokens]
+            good &= np.fromiter(map(eq, same, expected), bool, len(parts))
+        lengths = np.diff(ends, prepend=0)[good]
+        for tokens, names in zip(coded, (known.a_bytes, known.b_bytes)):
+            own = list(compress(tokens, good))
+            bounds.append(np.fromiter(map(len, own), np.int64, len(own)))
+            ids.append(np.fromiter(chain.from_iterable(own), np.int64, int(bounds[-1].sum())))
+        counts, links, starts = np.zeros((len(parts), 4), np.int64), np.empty(0, np.int64), np.zeros(len(parts), np.int64)
+        written = [""] * len(parts)
+        if len(lengths):
+            counts[good], links, texts = self._aligned(*ids, *bounds)
+            starts = np.cumsum(counts[:, 3]) - counts[:, 3]
+            for i, text in zip(np.flatnonzero(good).tolist(), texts):
+                written[i] = text
+        self.place.update(zip(parts, range(len(self.place), len(self.place) + len(parts))))
+        self.written += written
+        self.starts = np.concatenate([self.starts, starts + len(self.links)])
+        self.links = np.concatenate([self.links, links])
+        self.counts = np.concatenate([self.counts, counts])
+        self.uses = np.concatenate([self.uses, np.zeros(len(parts), np.int64)])
+
+    def _aligned(self, a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[str]]:
+        """(counts, links, groups in writing) of parts with `n_a` and `n_b` of the tokens `a` and `b`."""
+        sizes = [np.fromiter(map(len, names), np.int64, len(names)) for names in (self.known.a_bytes, self.known.b_bytes)]
+        a_token, b_token, group = overlaps(np.cumsum(sizes[0][a]), np.cumsum(sizes[1][b]))
+        a_group, b_group = np.zeros(len(a), np.int64), np.zeros(len(b), np.int64)
+        a_group[a_token], b_group[b_token] = group, group
+        # In writing, a group's A ids come before its B ids.
+        a_last, b_last = np.append(a_group[1:] != a_group[:-1], True), np.append(b_group[1:] != b_group[:-1], True)
+        own = np.empty(len(a) + len(b), np.int64)
+        own[np.arange(len(a)) + np.searchsorted(b_group, a_group)] = a + len(sizes[0]) * a_last
+        own[np.arange(len(b)) + np.searchsorted(a_group, b_group, side="right")] = b + len(sizes[1]) * b_last + 2 * len(sizes[0])
+        words = list(map(self.known.written.__getitem__, own.tolist()))
+        a_stop, stops = np.cumsum(n_a), np.cumsum(n_a + n_b).tolist()
+        n_links = np.diff(np.searchsorted(a_token, a_stop), prepend=0)
+        n_groups = np.diff(a_group[a_stop - 1] + 1, prepend=0)
+        texts = ["".join(words[start:stop]) for start, stop in zip([0, *stops], stops)]
+        return np.column_stack([n_a, n_b, n_groups, n_links]), (a[a_token] << 32) | b[b_token], texts
 
 
 BLOCK = ("block long, n_a array<long>, n_b array<long>, n_groups array<long>, n_links array<long>, groups_sha256 array<string>, "
-         "text_parts array<int>, text_stops array<long>, part_links array<int>, part_stops array<long>, pairs array<long>, times array<long>")
+         "text_parts array<int>, text_stops array<long>, part_links array<int>, part_stops array<int>, pairs array<long>, times array<long>")
 
 
-def aligned_block(texts: list[str | None], known: Tokenizers, parts: dict[str, Part | None]) -> dict[str, np.ndarray | list]:
+def aligned_block(texts: list[str | None], parts: Parts) -> dict[str, np.ndarray | list]:
     """Align all texts of a block; `parts` remembers what is known of parts already.
 
     The block lists its distinct pairs of ids once, its distinct parts as
     places in that list, and its texts as places in the list of parts.
     """
-    cut = [known.parts(text) if text else [] for text in texts]
-    if len(parts) > REMEMBERED:
-        parts.clear()
-    new = list(set().union(*cut).difference(parts))
+    cut = [parts.known.parts(text) if text else [] for text in texts]
+    if len(parts.place) > REMEMBERED:
+        parts.forget(KEPT)
+    new = list(set().union(*cut).difference(parts.place))
     for at in range(0, len(new), AT_ONCE):
-        some = new[at:at + AT_ONCE]
-        tokens = known.tokens(some)
-        parts.update(dict.fromkeys(some))
-        good = [i for i, found in enumerate(tokens) if found]
-        if good:
-            parts.update(zip([some[i] for i in good], aligned([tokens[i] for i in good], known)))
-    cut = [own if None not in map(parts.__getitem__, own) else [] for own in cut]
-    place = {part: i for i, part in enumerate(dict.fromkeys(part for own in cut for part in own))}
-    used = [parts[part] for part in place]
-    written = {part: parts[part].written for part in place}
-    stops = np.cumsum([len(own) for own in cut], dtype=np.int64)
-    text_parts = np.fromiter((place[part] for own in cut for part in own), np.int32, int(stops[-1]) if len(stops) else 0)
-    counts = np.array([(*part.counts, len(part.links)) for part in used], np.int64).reshape(-1, 4)
-    totals = np.concatenate([np.zeros((1, 4), np.int64), np.cumsum(counts[text_parts], axis=0)])
-    totals = np.diff(totals[np.concatenate(([0], stops))], axis=0)
-    pairs, part_links = np.unique(np.concatenate([part.links for part in used]) if used else np.empty(0, np.int64), return_inverse=True)
-    uses = np.repeat(np.bincount(text_parts, minlength=len(used)), counts[:, 3])
-    times = np.bincount(part_links, uses, len(pairs)).astype(np.int64)
-    digests = [hashlib.sha256(b"".join(map(written.__getitem__, own))[:-1]).hexdigest() if own else "" for own in cut]
-    return dict(zip(("n_a", "n_b", "n_groups", "n_links"), totals.T)) | {
-        "groups_sha256": digests, "text_parts": text_parts, "text_stops": stops, "part_links": part_links.astype(np.int32),
-        "part_stops": np.cumsum(counts[:, 3]), "pairs": pairs, "times": times}
+        parts.learn(new[at:at + AT_ONCE])
+    places = [list(map(parts.place.__getitem__, own)) for own in cut]
+    whole = [len(own) > 0 and bool(parts.counts[own, 0].all()) for own in places]
+    places = [own if good else [] for own, good in zip(places, whole)]
+    digests = [hashlib.sha256("".join(map(parts.written.__getitem__, own))[:-1].encode()).hexdigest() if own else "" for own in places]
+    stops = np.cumsum([len(own) for own in places], dtype=np.int64)
+    used, text_parts = np.unique(np.fromiter(chain.from_iterable(places), np.int64, int(stops[-1]) if len(stops) else 0), return_inverse=True)
+    parts.uses[used] += 1
+    counts = parts.counts[used]
+    pairs, part_links = np.unique(parts.links[_places(parts.starts[used], counts[:, 3])], return_inverse=True)
+    times = np.bincount(part_links, np.repeat(np.bincount(text_parts, minlength=len(used)), counts[:, 3]), len(pairs)).astype(np.int64)
+    return {name: _sums(counts[text_parts, i], stops) for i, name in enumerate(("n_a", "n_b", "n_groups", "n_links"))} | {
+        "groups_sha256": digests, "text_parts": text_parts.astype(np.int32), "text_stops": stops, "part_links": part_links.astype(np.int32),
+        "part_stops": np.cumsum(counts[:, 3], dtype=np.int32), "pairs": pairs, "times": times}
 
 
 def _sums(values: np.ndarray, stops: np.ndarray) -> np.ndarray:
@@ -201,11 +232,11 @@ def align(docs: DataFrame, byte_level_file: str, pieces_file: str, id: str = "do
     id_type = docs.schema[id].dataType.simpleString()
 
     def blocks(batches):
-        known, parts, number = Tokenizers(byte_level, pieces), {}, TaskContext.get().partitionId() << 32
+        parts, number = Parts(Tokenizers(byte_level, pieces)), TaskContext.get().partitionId() << 32
         for batch in batches:
-            for start, stop in slices(batch.column(1)):
+            for start, stop in slices(batch.column(1), BLOCK_BYTES):
                 part = batch.slice(start, stop - start)
-                found = aligned_block(part.column(1).to_pylist(), known, parts)
+                found = aligned_block(part.column(1).to_pylist(), parts)
                 ids = pa.ListArray.from_arrays(pa.array([0, len(part.column(0))], pa.int32()), part.column(0))
                 arrays = [pa.array([x]) for x in found.values()]
                 yield pa.RecordBatch.from_arrays([ids, pa.array([number]), *arrays], names=["ids", "block", *found])
@@ -217,20 +248,19 @@ def align(docs: DataFrame, byte_level_file: str, pieces_file: str, id: str = "do
     # Bounded by A's vocabulary per B id.
     highest = F.max("count").over(Window.partitionBy(F.col("pairs").bitwiseAND(0xFFFFFFFF)))
     counts = stored(counts.withColumn("best", F.col("count") == highest), "pair-counts")
-    weights = listed.join(counts, "pairs").groupBy("block").agg(F.sort_array(F.collect_list(F.struct("place", "count", "best"))).alias("weights"))
-    weights = weights.select("block", F.col("weights.count").alias("counts"), F.col("weights.best").alias("bests"))
-    columns = ["ids", "n_a", "n_b", "n_groups", "n_links", "groups_sha256", "text_parts", "text_stops", "part_links", "part_stops", "counts", "bests"]
-
-    def weighed(batches):
-        for batch in batches:
-            for row in range(batch.num_rows):
-                own = {name: batch.column(name).slice(row, 1).flatten() for name in columns}
-                text_parts, text_stops, part_links, part_stops, counts, bests = (own[name].to_numpy(zero_copy_only=False) for name in columns[6:])
-                sums = []
-                for values in (bests.astype(np.int64), counts.astype(np.int64)):
-                    sums.append(pa.array(_sums(_sums(values[part_links], part_stops)[text_parts], text_stops).astype(np.int64)))
-                yield pa.RecordBatch.from_arrays([*(own[name] for name in columns[:5]), *sums, own["groups_sha256"]],
-                                                 names=[id, "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"])
-
+    weights = listed.join(counts, "pairs").select("block", "place", "count", "best")
+    names = [id, "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"]
+
+    def weighed(block: pa.Table, weights: pa.Table) -> pa.Table:
+        own = {name: block.column(name).combine_chunks().flatten() for name in block.column_names if name != "block"}
+        text_parts, text_stops, part_links, part_stops = (own[name].to_numpy() for name in ("text_parts", "text_stops", "part_links", "part_stops"))
+        order = np.argsort(weights.column("place").to_numpy())
+        sums = []
+        for column in ("best", "count"):
+            values = weights.column(column).to_numpy()[order].astype(np.int64)
+            sums.append(pa.array(_sums(_sums(values[part_links], part_stops)[text_parts], text_stops)))
+        return pa.table([own["ids"], *(own[name] for name in names[1:5]), *sums, own["groups_sha256"]], names=names)
+
+    # One block at a time is in memory.
     schema = f"`{id}` {id_type}, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string"
-    return blocks.drop("pairs", "times").join(weights, "block", "left").select(*columns).mapInArrow(weighed, schema)
+    return blocks.drop("pairs", "times").groupBy("block").cogroup(weights.groupBy("block")).applyInArrow(weighed, schema)

@@ -8,6 +8,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Space, tab, line feed, vertical tab, form feed and carriage return.
 WHITE_SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
@@ -44,7 +45,7 @@ def _powers(base: int, n: int) -> np.ndarray:
 
 def slices(texts: pa.Array, most: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
     """Row ranges of `texts` that hold about `most` bytes each (one row at least)."""
-    sizes = pa.compute.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False)
+    sizes = pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False)
     ends, start = np.cumsum(sizes), 0
     while start < len(ends):
         done = ends[start - 1] if start else 0

@@ -79,3 +79,14 @@ def test_merge_pieces_of_any_size_meet_the_same_overlaps(steps):
         got = list(zip(*(x.tolist() for x in alignment.overlaps(a, b, steps))))
         ends, shared = np.union1d(a, b), np.intersect1d(a, b)
         assert got == [(np.searchsorted(a, e), np.searchsorted(b, e), np.searchsorted(shared, e)) for e in ends]
+
+
+def test_forgotten_parts_are_learnt_again(known, monkeypatch):
+    fresh = [alignment.aligned_block([text], alignment.Parts(known)) for text in TEXTS]
+    monkeypatch.setattr(alignment, "REMEMBERED", 5)
+    monkeypatch.setattr(alignment, "KEPT", 3)
+    parts = alignment.Parts(known)
+    for text, expected in zip(TEXTS * 2, fresh * 2):
+        got = alignment.aligned_block([text], parts)
+        for name in ("n_a", "n_b", "n_groups", "n_links", "groups_sha256", "pairs", "times"):
+            assert list(got[name]) == list(expected[name]), name
