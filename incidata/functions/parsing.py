@@ -71,7 +71,8 @@ def cast_quantity(col: Column, default: int = 1) -> Column:
     # it is null for anything else, including out-of-range integers.
     as_int = text.try_cast("int")
     # Digits past the 17th cannot change the rounding, but the cast would round them first.
-    shortened = F.regexp_replace(text, r"([.][0-9]{17})[0-9]+", "$1")
+    # An exponent may move them before the point, so they stay there.
+    shortened = F.regexp_replace(text, r"([.][0-9]{17})[0-9]+$", "$1")
     number = F.when(text.rlike(_NUMBER), shortened.try_cast("decimal(38,18)"))
     rounded = F.round(number, 0)
     in_range = rounded.between(F.lit(_INT_MIN), F.lit(_INT_MAX))

@@ -18,6 +18,8 @@ from incidata.operators import (
     patterns,
     profile,
     reports,
+    sequences,
+    shifts,
     star,
     timeseries,
 )
@@ -152,8 +154,8 @@ def _built_star(spark: SparkSession, data_dir: str) -> star.Star:
 
 def fact_natural_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact joined on natural keys with plain equality: null keys drop rows, second spellings fan out."""
-    built = _built_star(spark, data_dir)
-    return star.build_fact_natural_key(_staged(spark, data_dir), built)
+    staged = _staged(spark, data_dir)
+    return star.build_fact_natural_key(staged, star.build_dimensions(staged))
 
 
 def star_region_year_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -284,6 +286,11 @@ def category_by_circumstance(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.category_by_circumstance(stage_incidents(spark, data_dir))
 
 
+def resolve_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One official code and name for every spelling of a place; the incidents with them are written."""
+    return runs.resolve_places_run(clean_extract(spark, data_dir), scratch_dir(spark, "official-places"))
+
+
 def incident_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Victims by year, region, characterisation and sex with all subtotals."""
     return profile.incident_cube(stage_incidents(spark, data_dir))
@@ -322,9 +329,12 @@ _FLOWS: dict = {}
 
 
 def _flow_key(spark: SparkSession, data_dir: str, kind: str) -> tuple:
-    """Names a workflow by the session and the state of its source files, so that changed data is fit anew."""
-    metadata = spark.read.parquet(table_path(data_dir, "incident_extract")).select("_metadata.file_path", "_metadata.file_modification_time", "_metadata.file_size")
-    state = metadata.agg(F.max("file_modification_time"), F.approx_count_distinct("file_path"), F.sum("file_size"), F.count("*")).first()
+    """Names a workflow by the session and the state of its source files, so that changed data is fit anew.
+
+    Only the list of files is read, not their content.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(table_path(data_dir, "incident_extract"))
+    state = files.agg(F.max("modificationTime"), F.count("*"), F.sum("length"), F.bit_xor(F.xxhash64("path", "modificationTime", "length"))).first()
     return spark.sparkContext.applicationId, data_dir, kind, *state
 
 
@@ -445,6 +455,21 @@ def forecast_horizon_error(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly_flow(spark, data_dir).horizon_errors()
 
 
+def forecast_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three-month forecast with ranges that at least 80% of comparable past forecasts would have kept."""
+    return monthly_flow(spark, data_dir).forecast_ranges()
+
+
+def consistent_forecast_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three-month forecasts of the nation and every region in which the regions sum to the nation."""
+    return regional_flow(spark, data_dir).consistent_forecast()
+
+
+def level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spans of steady monthly level, for the nation and per region."""
+    return shifts.level_shifts(clean_extract(spark, data_dir))
+
+
 def region_gbt_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three-month forecast of every region from one pooled boosted-tree model."""
     return regional_flow(spark, data_dir).forecast()
@@ -468,6 +493,11 @@ def flat_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- pattern mining ---------------------------------------------------------
 
 
+def circumstance_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often one circumstance follows and precedes another in the same locality within 14 days."""
+    return sequences.circumstance_sequences(clean_extract(spark, data_dir))
+
+
 def _baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     return patterns.incident_baskets(clean_extract(spark, data_dir))
 
@@ -555,6 +585,11 @@ def naive_bayes_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return classification.naive_bayes_model(split.where(F.col("split") == "train"))
 
 
+def category_estimate_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Victims per year, region and characterisation, with those of incidents recorded without one attributed."""
+    return classification.category_estimates(clean_extract(spark, data_dir))
+
+
 def naive_bayes_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Naive Bayes prediction, posterior and correct rows per test feature combination."""
     scores = classifier_run(spark, data_dir).nb_scores()

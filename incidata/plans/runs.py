@@ -5,7 +5,7 @@ import logging
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
-from incidata.operators import clustering, patterns, reports
+from incidata.operators import clustering, patterns, places, reports
 from incidata.session import reliable_checkpoint
 from incidata.sources.json_arrays import write_json_arrays
 
@@ -62,3 +62,14 @@ def rule_mining_run(clean: DataFrame, out_dir: str) -> DataFrame:
     patterns.association_rules_of(weighted).write.mode("errorifexists").parquet(f"{out_dir}/rules")
     rules = clean.sparkSession.read.parquet(f"{out_dir}/rules")
     return rules.orderBy(rules.confidence.desc(), rules.support.desc(), "antecedent", "consequent")
+
+
+def resolve_places_run(clean: DataFrame, out_dir: str) -> DataFrame:
+    """Resolve every spelling of a place, then write the incidents with their official codes and names.
+
+    Writes `places` and `incidents` to `out_dir`; returns the places as written.
+    """
+    places.resolve_places(clean).write.mode("errorifexists").parquet(f"{out_dir}/places")
+    written = clean.sparkSession.read.parquet(f"{out_dir}/places")
+    places.with_official_places(clean, written).write.mode("errorifexists").parquet(f"{out_dir}/incidents")
+    return written

@@ -37,7 +37,7 @@ def clean_feed(raw: DataFrame) -> DataFrame:
     return cleaning.clean_incidents(raw, extra=("fetched_at",))
 
 
-def _trigger(writer, available_now: bool, interval: str | None):
+def trigger(writer, available_now: bool, interval: str | None):
     if available_now:
         return writer.trigger(availableNow=True)
     return writer.trigger(processingTime=interval or "30 seconds")
@@ -55,7 +55,7 @@ def start_clean_sink(
     """Append clean feed records to the Parquet table at `sink`."""
     clean = clean_feed(feed_stream(spark, landing, max_files_per_trigger))
     writer = clean.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
-    return _trigger(writer, available_now, interval).start(sink)
+    return trigger(writer, available_now, interval).start(sink)
 
 
 def monthly_totals(clean: DataFrame) -> DataFrame:
@@ -93,4 +93,4 @@ def start_totals(
         batch.write.mode("overwrite").parquet(table)
 
     writer = agg.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(publish)
-    return _trigger(writer, available_now, interval).start()
+    return trigger(writer, available_now, interval).start()

@@ -121,3 +121,26 @@ def test_hand_metrics_per_class(spark):
     # Never predicted: no precision, hence no F1.
     assert shown["C"] == (None, 0.0, None, 1)
     assert all(math.isclose(r.accuracy, 5 / 7) for r in got.values())
+
+
+def test_estimates_keep_all_victims(spark, sf_small):
+    clean = jobs.clean_extract(spark, sf_small)
+    year = F.year("event_date").alias("year")
+    totals = {r[:2]: r[2] for r in map(tuple, clean.groupBy(year, "region_code").agg(F.sum("quantity")).collect())}
+    found = jobs.category_estimate_run(spark, sf_small)
+    sums = {r[:2]: r[2] for r in map(tuple, found.groupBy("year", "region_code").agg(F.sum("estimated")).collect())}
+    assert totals.keys() == sums.keys() and all(abs(totals[k] - sums[k]) < 1e-6 * max(1, abs(totals[k])) for k in totals)
+    recorded = found.groupBy("category").agg(F.sum("recorded")).collect()
+    assert dict(map(tuple, recorded)) == dict(map(tuple, clean.where("category IS NOT NULL").groupBy("category").agg(F.sum("quantity")).collect()))
+
+
+def test_a_frequent_combination_spreads_over_the_forest_rows(spark):
+    common = spark.range(20_000).selectExpr("'05' region_code", "'URBAN' zone", "'MALE' sex", "'FIREARM' weapon", "'BRAWL' modality", "'HOMICIDE' category")
+    others = spark.range(20_000).selectExpr("cast(id % 90 as string)", "'RURAL'", "'FEMALE'", "cast(id % 11 as string)", "cast(id % 7 as string)", "'HOMICIDE'")
+    layouts = []
+    for partitions in (2, 8):
+        laid = C.laid_out(common.union(others).repartition(partitions))
+        layouts.append(laid.withColumn("part", F.spark_partition_id()).groupBy("part", *laid.columns).count().collect())
+        sizes = [r["count"] for r in laid.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(sizes) == 40_000 and max(sizes) < 2 * 40_000 / 8
+    assert sorted(layouts[0]) == sorted(layouts[1])

@@ -73,7 +73,7 @@ def test_labels(spark):
     df = spark.createDataFrame([("FEMALE", "ROBBERY", 2024, 3), (None, "BRAWL", 2004, 12), ("MALE", None, 999, 1)],
                                "sex string, modality string, year int, month int")
     got = rows(df.select(sex_modality_label(F.col("sex"), F.col("modality")), month_label(F.col("year"), F.col("month"))))
-    assert got == [("F - ROBBERY", "2024-03"), ("BRAWL", "2004-12"), ("M", "0999-01")]
+    assert got == [("F — ROBBERY", "2024-03"), ("— — BRAWL", "2004-12"), ("M — —", "0999-01")]
 
 
 def test_number_rows_with_ties_is_gap_free(spark):

@@ -79,3 +79,9 @@ def test_forest_does_not_depend_on_the_input_partitions(spark):
         for n in (2, 8)
     ]
     assert found[0] == found[1]
+
+
+def test_exponents_count_digits_of_any_length(spark):
+    texts = [("0.00000000000000000123e20",), ("1.49999999999999999999999",), ("12e0",), ("0.5",)]
+    got = spark.createDataFrame(texts, "t string").select(cast_quantity(F.col("t")))
+    assert [r[0] for r in got.collect()] == [123, 1, 12, 1]
