@@ -248,7 +248,7 @@ def align(docs: DataFrame, byte_level_file: str, pieces_file: str, id: str = "do
     # Bounded by A's vocabulary per B id.
     highest = F.max("count").over(Window.partitionBy(F.col("pairs").bitwiseAND(0xFFFFFFFF)))
     counts = stored(counts.withColumn("best", F.col("count") == highest), "pair-counts")
-    weights = listed.join(counts, "pairs").select("block", "place", "count", "best")
+    weights = listed.join(counts, "pairs").select(F.col("block").alias("weighed_block"), "place", "count", "best")
     names = [id, "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"]
 
     def weighed(block: pa.Table, weights: pa.Table) -> pa.Table:
@@ -263,4 +263,4 @@ def align(docs: DataFrame, byte_level_file: str, pieces_file: str, id: str = "do
 
     # One block at a time is in memory.
     schema = f"`{id}` {id_type}, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string"
-    return blocks.drop("pairs", "times").groupBy("block").cogroup(weights.groupBy("block")).applyInArrow(weighed, schema)
+    return blocks.drop("pairs", "times").groupBy("block").cogroup(weights.groupBy("weighed_block")).applyInArrow(weighed, schema)
