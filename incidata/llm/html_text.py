@@ -11,6 +11,7 @@ from html import unescape
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BLOCK_TAGS = frozenset(
@@ -28,7 +29,7 @@ PROSE_TAGS = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre".split())
 CONTENT_TAGS = frozenset("article main".split())
 #: Words in class, id and role attributes that mark page furniture.
 BOILERPLATE_NAMES = frozenset(
-    "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs captcha comment comments complementary "
+    "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs captcha comment comments commentlist complementary "
     "consent contentinfo cookie cookies copyright disclaimer discussion disqus footer gdpr header legal login masthead menu modal nav "
     "navbar navigation newsletter notice notification pager pagination popup promo promoted recommended related replies reply "
     "respond rail search share sharing sidebar signup skip social sponsor sponsored subscribe tags toolbar trending widget".split())
@@ -37,8 +38,15 @@ CONTENT_NAMES = frozenset("article body content entry main post story text".spli
 LAYOUT_NAMES = frozenset(
     "ads banner breadcrumb breadcrumbs cookie cookies footer header login masthead menu nav navbar navigation notice rail search "
     "sidebar toolbar".split())
+#: Furniture words that are also what texts are about: they count alone or beside a word for a part of the page ("social-links", not "social-policy").
+TOPIC_NAMES = frozenset("alert banner consent cookie cookies copyright disclaimer discussion legal login menu notice notification promo search share sharing social sponsor subscribe tags trending".split())
+PART_NAMES = frozenset("area bar block bottom box button buttons col column container feed form icon icons inner item items left links list panel posts right row section text top wrap wrapper".split())
+#: First words of names under which readers' comments stand, in article elements too.
+COMMENT_NAMES = frozenset("comment comments commentlist replies reply".split())
 #: First words of names that tell what stands beside or inside an element, not what it is ("has-sidebar").
 FEATURE_WORDS = frozenset("has no not with without".split())
+#: Last words of names that tell a state ("comments-open").
+STATE_WORDS = frozenset("closed disabled enabled open".split())
 
 TAG = re.compile(
     rf"(?is)<!--.*?(?:-->|\Z)|<({SILENT_TAGS})\b[^>]*+>.*?(?:</\1\s*+>|(?=<body\b)|\Z)"
@@ -51,13 +59,22 @@ NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 NEXT_TO, SAME_PARENT = 0.4, 1.2
 
 
-def _named(attributes: str) -> tuple[float, float]:
-    """How much the names of an element speak for content in all it holds, and in an article or main element inside."""
+def _named(tag: str, attributes: str) -> tuple[float, float]:
+    """How much the names of an element speak for content in all it holds, and in an article or main element inside.
+
+    Blogs name article elements after their categories and tags, so there only the names of comments count as furniture.
+    """
     names, alone = set(), set()
     for found in NAMED.findall(attributes):
         for name in "".join(found).split():
             parts = [part.lower() for part in NAME_PART.findall(name)]
-            if parts and parts[0] not in FEATURE_WORDS:
+            if not parts or parts[0] in FEATURE_WORDS or parts[-1] in STATE_WORDS:
+                continue
+            furniture = BOILERPLATE_NAMES.intersection(parts)
+            about = len(furniture) == 1 and furniture <= TOPIC_NAMES and not PART_NAMES.issuperset(set(parts) - furniture)
+            if about or (tag in CONTENT_TAGS and parts[0] not in COMMENT_NAMES):
+                names.update(CONTENT_NAMES.intersection(parts))
+            else:
                 names.update(parts)
                 if len(parts) == 1:
                     alone.update(parts)
@@ -78,7 +95,7 @@ def _leaning(tag: str, attributes: str, inside_article: bool) -> tuple[float, fl
     lean = 3.0 if tag in CONTENT_TAGS else 0.0
     if tag == "header" and not inside_article:
         lean -= 8.0
-    named, inner = _named(attributes) if attributes else (0.0, 0.0)
+    named, inner = _named(tag, attributes) if attributes else (0.0, 0.0)
     return lean + named, lean + inner
 
 
@@ -140,38 +157,59 @@ def blocks(html: str) -> list[tuple[str, int, float]]:
 
 
 def content_side(prices: list[float], edges: list[tuple[int, int, float]]) -> list[bool]:
-    """Blocks on the content side of a minimum cut, found by augmenting paths.
+    """Blocks on the content side of a minimum cut.
 
     A block's price is the capacity of its edge from the source (above 0) or
-    to the sink (below 0); `edges` tie two blocks in both directions.
+    to the sink (below 0); `edges` tie two blocks in both directions.  Flow
+    goes along shortest ways only, all of one length before any longer ones,
+    so that a page of many small alternations needs few passes.
     """
-    left = list(prices)
-    room: list[dict[int, float]] = [{} for _ in prices]
+    least = 1e-9
+    left, to, room = list(prices), [], []
+    out: list[list[int]] = [[] for _ in prices]
     for a, b, capacity in edges:
-        room[a][b] = room[a].get(b, 0.0) + capacity
-        room[b][a] = room[b].get(a, 0.0) + capacity
+        out[a].append(len(to))
+        out[b].append(len(to) + 1)
+        to += [b, a]
+        room += [capacity, capacity]
     while True:
-        came = {i: i for i, price in enumerate(left) if price > 1e-9}
-        queue, end = list(came), -1
+        sources = [i for i, price in enumerate(left) if price > least]
+        level = [-1] * len(left)
+        for block in sources:
+            level[block] = 0
+        queue, open_end = list(sources), False
         for block in queue:
-            if left[block] < -1e-9:
-                end = block
-                break
-            for other, capacity in room[block].items():
-                if capacity > 1e-9 and other not in came:
-                    came[other] = block
-                    queue.append(other)
-        if end < 0:
-            return [i in came for i in range(len(prices))]
-        path = [end]
-        while came[path[-1]] != path[-1]:
-            path.append(came[path[-1]])
-        flow = min(-left[end], left[path[-1]], *(room[b][a] for a, b in zip(path, path[1:])))
-        left[path[-1]] -= flow
-        left[end] += flow
-        for a, b in zip(path, path[1:]):
-            room[b][a] -= flow
-            room[a][b] += flow
+            open_end = open_end or left[block] < -least
+            for edge in out[block]:
+                if level[to[edge]] < 0 and room[edge] > least:
+                    level[to[edge]] = level[block] + 1
+                    queue.append(to[edge])
+        if not open_end:
+            return [steps >= 0 for steps in level]
+        tried = [0] * len(left)
+        for source in sources:
+            way, at = [], source
+            while left[source] > least:
+                if left[at] < -least:
+                    flow = min(left[source], -left[at], *(room[edge] for edge in way))
+                    left[source] -= flow
+                    left[at] += flow
+                    for edge in way:
+                        room[edge] -= flow
+                        room[edge ^ 1] += flow
+                    way, at = [], source
+                elif tried[at] < len(out[at]):
+                    edge = out[at][tried[at]]
+                    if room[edge] > least and level[to[edge]] == level[at] + 1:
+                        way.append(edge)
+                        at = to[edge]
+                    else:
+                        tried[at] += 1
+                elif way:
+                    at = to[way.pop() ^ 1]
+                    tried[at] += 1
+                else:
+                    break
 
 
 def main_text(html: str | None) -> str:
@@ -189,13 +227,13 @@ def main_text(html: str | None) -> str:
 
 
 def extract_text(pages: DataFrame, html: str = "html", text: str = "text") -> DataFrame:
-    """`pages` with the column `html` replaced by the main text; all rows and other columns stay."""
-    place = pages.columns.index(html)
+    """`pages` with the column `html` replaced by the main text; all rows and other columns stay, but for an earlier column `text`."""
+    kept = [field for field in pages.schema.fields if field.name not in (html, text)]
+    columns = [F.col(f"`{field.name}`") for field in kept]
 
     def extract(batches):
         for batch in batches:
-            texts = pa.array([main_text(page.as_py()) for page in batch.column(place)], pa.string())
-            yield batch.remove_column(place).append_column(text, texts)
+            texts = pa.array([main_text(page.as_py()) for page in batch.column(0)], pa.string())
+            yield batch.remove_column(0).append_column(text, texts)
 
-    schema = [field for field in pages.schema.fields if field.name != html]
-    return pages.mapInArrow(extract, T.StructType([*schema, T.StructField(text, T.StringType())]))
+    return pages.select(F.col(f"`{html}`"), *columns).mapInArrow(extract, T.StructType([*kept, T.StructField(text, T.StringType())]))
