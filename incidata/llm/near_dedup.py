@@ -14,6 +14,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from incidata.llm.components import components
 from incidata.llm.tables import stored
@@ -285,6 +286,18 @@ def near_groups(docs: DataFrame, id: str = "doc_id", text: str = "text", words:
 
 
 def drop_near_copies(docs: DataFrame, id: str = "doc_id", text: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
-    """The documents with one of each group of near copies, the smallest id; all columns stay."""
-    dropped = near_groups(docs, id, text, words, percent).where(~F.col("kept")).select(id)
-    return docs.join(dropped, id, "left_anti")
+    """The documents with one of each group of near copies, all their columns with them.
+
+    The smallest id stays.  Ids may be null or stand for several texts: such a
+    row is told by a hash of id and text instead, and of equal rows one stays.
+    """
+    columns = docs.columns
+    key_type = "long" if isinstance(docs.schema[id].dataType, T.IntegralType) else "string"
+    shared = stored(docs.groupBy(F.col(id).alias("_shared")).agg(F.count("*").alias("_rows")).where("_rows > 1 OR _shared IS NULL"), "shared-ids")
+    id_and_text = F.xxhash64(F.struct(F.col(id), F.sha2(F.coalesce(text, F.lit("")), 256)))
+    key = F.when(F.col("_rows").isNull(), F.col(id).cast(key_type)).otherwise(id_and_text.cast(key_type))
+    keyed = docs.join(shared, F.col(id).eqNullSafe(F.col("_shared")), "left").withColumn("_key", key)
+    if not shared.isEmpty():
+        keyed = keyed.where("_rows IS NULL").union(keyed.where("_rows IS NOT NULL").dropDuplicates(["_key"]))
+    dropped = near_groups(keyed, "_key", text, words, percent).where(~F.col("kept")).select("_key")
+    return keyed.join(dropped, "_key", "left_anti").select(*[F.col(f"`{c}`") for c in columns])
