@@ -12,12 +12,16 @@ its paragraphs, each `.` and four characters for every passage.
 import re
 from base64 import b64encode
 from collections import Counter
-from hashlib import blake2b
+from hashlib import blake2b, sha256
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
+
+from incidata.llm.tables import stored
 
 #: A passage ends at the first white space after 24 characters, after 64 without any.
 PASSAGE = re.compile(r"(?s).{24,64}?(?<=\s)|.{1,64}")
@@ -113,3 +117,66 @@ def changed_texts(before: DataFrame, after: DataFrame, id: str = "doc_id") -> Da
     """
     old, new = before.select(id, F.col("fingerprint").alias("before")), after.select(id, F.col("fingerprint").alias("after"))
     return old.join(new, id, "full").where(~F.col("before").eqNullSafe(F.col("after")))
+
+
+def _edited(text: str, following: str) -> str:
+    """The text with its last third replaced by as much of the beginning of the following one."""
+    third = len(text) // 3
+    return text[:len(text) - third] + following[:third]
+
+
+COMPARED = ("n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double")
+
+
+def _compared(text: str, own: str, following: str, following_own: str) -> tuple:
+    edited = _edited(text, following)
+    changed = fingerprint(edited)
+    return len(text), sha256(edited.encode()).hexdigest(), own, changed, likeness(own, changed), likeness(own, following_own)
+
+
+def compared_with_next(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
+    """Every document's fingerprint beside that of an edited version and that of the next document.
+
+    Documents follow each other by falling id, and the smallest id is followed
+    by the largest; the edit replaces a text's last third by the next one's
+    beginning.  Null texts count as empty, null ids come last, and rows of one
+    id follow in no fixed order.  Documents are sorted over all tasks; only the
+    first and last of each task meet once more.
+    """
+    kind = docs.schema[id].dataType.simpleString()
+    falling = F.desc_nulls_last("_id")
+    rows = docs.select(F.col(id).alias("_id"), F.coalesce(text, F.lit("")).alias("_text")).repartitionByRange(falling).sortWithinPartitions(falling)
+    schema = T._parse_datatype_string(f"`{id}` {kind}, {COMPARED}, part int, head string, tail string")
+
+    def follow(batches):
+        part, before = TaskContext.get().partitionId(), None
+        for batch in batches:
+            found = []
+            for key, whole in zip(batch.column(0).to_pylist(), batch.column(1)):
+                whole = whole.as_py()
+                own = fingerprint(whole)
+                if before is None:
+                    # What the part before needs of this document.
+                    found.append((None, *[None] * 6, part, whole, None))
+                else:
+                    found.append((before[0], *_compared(*before[1:], whole, own), part, None, None))
+                before = key, whole, own
+            yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*found), to_arrow_schema(schema).types)), names=schema.names)
+        if before:
+            yield pa.RecordBatch.from_arrays(list(map(pa.array, zip((before[0], *[None] * 6, part, None, before[1])), to_arrow_schema(schema).types)), names=schema.names)
+
+    found = stored(rows.mapInArrow(follow, schema), "followed-documents")
+    heads = found.where("head IS NOT NULL").select(F.col("part").alias("next_part"), "head")
+    # One small row per task of the sort.
+    order = Window.orderBy("next_part")
+    parts = heads.select(F.col("next_part").alias("part"), F.coalesce(F.lead("next_part").over(order), F.min("next_part").over(Window.partitionBy())).alias("next_part"))
+    ends = found.where("tail IS NOT NULL").select(id, "part", "tail").join(parts, "part").join(heads, "next_part").select(id, "tail", "head")
+    last = T.StructType(schema.fields[:7])
+
+    def close(batches):
+        for batch in batches:
+            closed = [(key, *_compared(tail, fingerprint(tail), head, fingerprint(head))) for key, tail, head in zip(*(c.to_pylist() for c in batch.columns))]
+            if closed:
+                yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*closed), to_arrow_schema(last).types)), names=last.names)
+
+    return found.where("n_chars IS NOT NULL").select(*last.names).union(ends.mapInArrow(close, last))

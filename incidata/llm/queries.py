@@ -5,7 +5,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from incidata.llm import alignment, centroids, exact_dedup, html_text, mixing, near_dedup, packing, quality, sharding, token_counts, toxicity
+from incidata.llm import alignment, centroids, credentials, exact_dedup, fingerprints, html_text, mixing, near_dedup, packing, quality, secrets, sharding, token_counts, toxicity
+from incidata.llm.tables import stored
 
 SHARDS = 24
 
@@ -14,6 +15,14 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every secret-like string in every document, with the forest's verdict."""
+    found = stored(secrets.findings(table(spark, data_dir, "documents")), "findings")
+    model = secrets.train(credentials.with_plain_words(credentials.made_up_findings(spark), found))
+    return secrets.judged(found, model).select(
+        "doc_id", "start", F.length("secret_text").cast("long").alias("length"), "secret_text", "probability", "secret")
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents are exact copies of each other, and which one of each group stays."""
     return exact_dedup.exact_groups(table(spark, data_dir, "documents"))
@@ -59,6 +68,11 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return html_text.extract_text(table(spark, data_dir, "pages")).select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
 
 
+def edited_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprints of every document before and after its last third is replaced by the next document's beginning."""
+    return fingerprints.compared_with_next(table(spark, data_dir, "documents"))
+
+
 def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nearest of 40 centroids for every embedding, and how tight each cluster is."""
     components = F.transform("centroid", lambda x: x.cast("string"))

@@ -31,14 +31,14 @@ ASSIGNED = re.compile(
     rf"""[=:]++>?[ \t]*+(?![\[({{]++{NAME})[\[({{]*+"""
     rf"""(?:(["'`])(?=((?:\\.|(?!\1)[^\\\n])++)\1)|["'`]?+((?:(?![,;&?]{NAME})\S)++))""")
 #: What stands in quotes elsewhere.
-QUOTED = re.compile(r"""(?<!\w)(["'`])(?=((?:\\.|(?!\1)[^\\\n])++)\1)(?=\S)""")
+QUOTED = re.compile(r"""(?<![\w\\])(["'`])(?=((?:\\.|(?!\1)[^\\\n])++)\1)(?=\S)""")
 #: Quotes, separators and brackets that end an unquoted value without being part of it.
 ENDS = "\"'`,;)]}"
 BEFORE = re.compile(r"[^\W\d_]+")
 #: Characters before a candidate that are searched for its path and neighbouring words.
 CONTEXT = 48
-#: Groups of neighbouring words, by hash.
-WORD_GROUPS = 24
+#: Groups of neighbouring words, by hash; the last word before a candidate and the one before that have their own.
+WORD_GROUPS = 64
 #: Most labelled findings of each label that training reads, of words of letters and of all others.
 MOST_LABELLED = 20_000
 
@@ -81,9 +81,9 @@ def features(candidate: str, before: str, words: frozenset[str], pairs: np.ndarr
     counts = np.bincount(codes)
     shares = counts[counts > 0] / len(codes)
     steps = max(len(codes) - 1, 1)
-    neighbours = [0.0] * WORD_GROUPS
-    for word in BEFORE.findall(before)[-2:]:
-        neighbours[zlib.crc32(word.lower().encode()) % WORD_GROUPS] = 1.0
+    neighbours = [0.0] * (2 * WORD_GROUPS)
+    for place, word in enumerate(BEFORE.findall(before)[:-3:-1]):
+        neighbours[place * WORD_GROUPS + zlib.crc32(word.lower().encode()) % WORD_GROUPS] = 1.0
     glue = before.rstrip()[-1:]
     return [
         float(len(candidate)),
@@ -149,13 +149,13 @@ def with_features(found: DataFrame, vocabulary_file: str | None = None) -> DataF
     return found.mapInArrow(add, schema).withColumn("features", array_to_vector("_features")).drop("_features")
 
 
-def train(labelled: DataFrame, trees: int = 40, depth: int = 8, seed: int = 5, most: int = MOST_LABELLED, vocabulary_file: str | None = None) -> RandomForestClassificationModel | None:
+def train(labelled: DataFrame, trees: int = 40, depth: int = 12, seed: int = 5, most: int = MOST_LABELLED, vocabulary_file: str | None = None) -> RandomForestClassificationModel:
     """Fit a forest on labelled findings (secret_text, before, label 0 or 1), at most `most` of each label and kind.
 
     Words of letters are one kind and all other findings the other, so that the
     many words leave room for look-alikes such as checksums.  Findings
     are chosen by hash and ordered, so the same findings give the same forest on
-    any cluster.  Without findings of both labels there is no forest.
+    any cluster.  Findings of both labels are needed.
     """
     labelled = stored(labelled.select("secret_text", "before", F.col("label").cast("double").alias("label")), "labelled-findings")
     by_hash = [F.xxhash64("secret_text", "before"), "secret_text", "before"]
@@ -163,17 +163,11 @@ def train(labelled: DataFrame, trees: int = 40, depth: int = 8, seed: int = 5, m
     chosen = [labelled.where((F.col("label") == label) & kind).orderBy(*by_hash).limit(most) for label in (0, 1) for kind in (word, ~word)]
     rows = stored(with_features(reduce(DataFrame.union, chosen), vocabulary_file).coalesce(1).sortWithinPartitions(*by_hash, "label"), "training-findings")
     if rows.select("label").distinct().count() < 2:
-        return None
-    return RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=seed).fit(rows)
+        raise ValueError("labelled findings must hold secrets and look-alikes")
+    return RandomForestClassifier(numTrees=trees, maxDepth=depth, featureSubsetStrategy="onethird", seed=seed).fit(rows)
 
 
-def judged(found: DataFrame, model: RandomForestClassificationModel | None, threshold: float = 0.5, vocabulary_file: str | None = None) -> DataFrame:
-    """The findings with `probability` and `secret` (that probability reaches `threshold`).
-
-    Without a model every candidate counts as a secret of probability one.
-    """
-    if model is None:
-        judged_rows = found.withColumn("probability", F.lit(1.0))
-    else:
-        judged_rows = model.transform(with_features(found, vocabulary_file)).withColumn("probability", vector_to_array("probability")[1])
-    return judged_rows.select(*found.columns, "probability", (F.col("probability") >= threshold).alias("secret"))
+def judged(found: DataFrame, model: RandomForestClassificationModel, threshold: float = 0.5, vocabulary_file: str | None = None) -> DataFrame:
+    """The findings with `probability` and `secret` (that probability reaches `threshold`)."""
+    rows = model.transform(with_features(found, vocabulary_file)).withColumn("probability", vector_to_array("probability")[1])
+    return rows.select(*found.columns, "probability", (F.col("probability") >= threshold).alias("secret"))
