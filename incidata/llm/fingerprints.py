@@ -125,13 +125,14 @@ def _edited(text: str, following: str) -> str:
     return text[:len(text) - third] + following[:third]
 
 
-COMPARED = ("n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double")
+#: Both fingerprints stand in one value, line by line: most of the second repeats the first and compresses away.
+COMPARED = "n_chars long, edited_sha256 string, fingerprints string, near_edited double, near_next double"
 
 
 def _compared(text: str, own: str, following: str, following_own: str) -> tuple:
     edited = _edited(text, following)
     changed = fingerprint(edited)
-    return len(text), sha256(edited.encode()).hexdigest(), own, changed, likeness(own, changed), likeness(own, following_own)
+    return len(text), sha256(edited.encode()).hexdigest(), f"{own}\n{changed}", likeness(own, changed), likeness(own, following_own)
 
 
 def compared_with_next(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -157,21 +158,21 @@ def compared_with_next(docs: DataFrame, id: str = "doc_id", text: str = "text")
                 own = fingerprint(whole)
                 if before is None:
                     # What the part before needs of this document.
-                    found.append((None, *[None] * 6, part, whole, None))
+                    found.append((None, *[None] * 5, part, whole, None))
                 else:
                     found.append((before[0], *_compared(*before[1:], whole, own), part, None, None))
                 before = key, whole, own
             yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*found), to_arrow_schema(schema).types)), names=schema.names)
         if before:
-            yield pa.RecordBatch.from_arrays(list(map(pa.array, zip((before[0], *[None] * 6, part, None, before[1])), to_arrow_schema(schema).types)), names=schema.names)
+            yield pa.RecordBatch.from_arrays(list(map(pa.array, zip((before[0], *[None] * 5, part, None, before[1])), to_arrow_schema(schema).types)), names=schema.names)
 
-    found = stored(rows.mapInArrow(follow, schema), "followed-documents")
+    found = stored(rows.mapInArrow(follow, schema), "followed-documents", compression="zstd")
     heads = found.where("head IS NOT NULL").select(F.col("part").alias("next_part"), "head")
     # One small row per task of the sort.
     order = Window.orderBy("next_part")
     parts = heads.select(F.col("next_part").alias("part"), F.coalesce(F.lead("next_part").over(order), F.min("next_part").over(Window.partitionBy())).alias("next_part"))
     ends = found.where("tail IS NOT NULL").select(id, "part", "tail").join(parts, "part").join(heads, "next_part").select(id, "tail", "head")
-    last = T.StructType(schema.fields[:7])
+    last = T.StructType(schema.fields[:6])
 
     def close(batches):
         for batch in batches:
@@ -179,4 +180,6 @@ def compared_with_next(docs: DataFrame, id: str = "doc_id", text: str = "text")
             if closed:
                 yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*closed), to_arrow_schema(last).types)), names=last.names)
 
-    return found.where("n_chars IS NOT NULL").select(*last.names).union(ends.mapInArrow(close, last))
+    both = F.split("fingerprints", "\n")
+    return found.where("n_chars IS NOT NULL").select(*last.names).union(ends.mapInArrow(close, last)).select(
+        id, "n_chars", "edited_sha256", both[0].alias("fingerprint"), both[1].alias("edited_fingerprint"), "near_edited", "near_next")
