@@ -27,11 +27,11 @@ from incidata.llm.words import slices
 #: Merge steps of one piece.
 PIECE = 256
 #: Parts of texts that a task remembers from one block to the next, and how many of the most used stay when there are more.
-REMEMBERED, KEPT = 120_000, 60_000
+REMEMBERED, KEPT = 200_000, 100_000
 #: Parts whose tokens are in memory together.
 AT_ONCE = 5_000
 #: Bytes of text in a block.
-BLOCK_BYTES = 1_000_000
+BLOCK_BYTES = 2_000_000
 #: A space that starts a part: the character before is no space, the one after no white space.
 PART = re.compile(r"(?<=[^ ])(?= \S)")
 #: Where a cut before every space would be wrong.
@@ -242,7 +242,8 @@ def align(docs: DataFrame, byte_level_file: str, pieces_file: str, id: str = "do
                 yield pa.RecordBatch.from_arrays([ids, pa.array([number]), *arrays], names=["ids", "block", *found])
                 number += 1
 
-    blocks = stored(docs.select(id, text).mapInArrow(blocks, f"ids array<{id_type}>, {BLOCK}"), "token-blocks")
+    # Readers hold a row group at a time, and a block is a large row.
+    blocks = stored(docs.select(id, text).mapInArrow(blocks, f"ids array<{id_type}>, {BLOCK}"), "token-blocks", **{"parquet.block.row.count.limit": "2"})
     listed = blocks.select("block", F.posexplode(F.arrays_zip("pairs", "times")).alias("place", "both")).select("block", "place", "both.pairs", "both.times")
     counts = listed.groupBy("pairs").agg(F.sum("times").alias("count"))
     # Bounded by A's vocabulary per B id.
