@@ -294,10 +294,12 @@ def drop_near_copies(docs: DataFrame, id: str = "doc_id", text: str = "text", wo
     columns = docs.columns
     key_type = "long" if isinstance(docs.schema[id].dataType, T.IntegralType) else "string"
     shared = stored(docs.groupBy(F.col(id).alias("_shared")).agg(F.count("*").alias("_rows")).where("_rows > 1 OR _shared IS NULL"), "shared-ids")
-    id_and_text = F.xxhash64(F.struct(F.col(id), F.sha2(F.coalesce(text, F.lit("")), 256)))
-    key = F.when(F.col("_rows").isNull(), F.col(id).cast(key_type)).otherwise(id_and_text.cast(key_type))
-    keyed = docs.join(shared, F.col(id).eqNullSafe(F.col("_shared")), "left").withColumn("_key", key)
-    if not shared.isEmpty():
+    if shared.isEmpty():
+        keyed = docs.withColumn("_key", F.col(id).cast(key_type))
+    else:
+        id_and_text = F.xxhash64(F.struct(F.col(id), F.sha2(F.coalesce(text, F.lit("")), 256)))
+        key = F.when(F.col("_rows").isNull(), F.col(id).cast(key_type)).otherwise(id_and_text.cast(key_type))
+        keyed = docs.join(shared, F.col(id).eqNullSafe(F.col("_shared")), "left").withColumn("_key", key)
         keyed = keyed.where("_rows IS NULL").union(keyed.where("_rows IS NOT NULL").dropDuplicates(["_key"]))
     dropped = near_groups(keyed, "_key", text, words, percent).where(~F.col("kept")).select("_key")
     return keyed.join(dropped, "_key", "left_anti").select(*[F.col(f"`{c}`") for c in columns])
