@@ -18,6 +18,7 @@ from incidata.operators import (
     patterns,
     profile,
     reports,
+    risk,
     sequences,
     shifts,
     star,
@@ -272,6 +273,11 @@ def locality_surge(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.locality_surge(clean_extract(spark, data_dir))
 
 
+def locality_risk_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected victims of every locality this month and in each of the past 12, with what came of those."""
+    return risk.locality_risk(clean_extract(spark, data_dir))
+
+
 def source_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records and victims of the extract, the feed and the CSV export by month and region code."""
     return profile.source_reconciliation(
