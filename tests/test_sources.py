@@ -1,5 +1,7 @@
 import datetime as dt
+import json
 import os
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -74,6 +76,62 @@ def test_json_reader_rejects_non_array(spark):
         read_json_arrays(spark, path, FEED_SCHEMA).collect()
 
 
+@pytest.fixture
+def tiny_splits(spark):
+    """Files are cut every 60 bytes, as large ones are every 128 MB."""
+    usual = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "60")
+    yield
+    spark.conf.set("spark.sql.files.maxPartitionBytes", usual)
+
+
+def land(spark, *texts):
+    """A folder with one file for each text, byte for byte."""
+    path = scratch_dir(spark, "test-json-land")
+    folder = Path(path.removeprefix("file:"))
+    folder.mkdir(parents=True)
+    for i, text in enumerate(texts):
+        (folder / f"{i}.json").write_text(text, encoding="utf-8")
+    return path
+
+
+# Made-up texts with the characters that JSON and the reader treat specially.
+ODD_TEXTS = ["", "plain", "a } b", "},{", '"}', "\\", 'x\\"}{', "[", "]", "Ñ\n}", '{"id": 7}', "}]"]
+
+
+@pytest.mark.parametrize("indent", [None, 2])
+def test_one_array_is_read_by_many_tasks(spark, tiny_splits, indent):
+    records = [{"id": i, "note": f"note {i}, ] and ["} for i in range(200)]
+    df = read_json_arrays(spark, land(spark, json.dumps(records, indent=indent)), "id int, note string")
+    sizes = [r["count"] for r in df.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) > 3 and max(sizes) < 100
+    assert sorted(rows(df)) == [(r["id"], r["note"]) for r in records]
+
+
+@pytest.mark.parametrize("indent", [None, 1])
+def test_braces_in_texts_and_nested_objects(spark, tiny_splits, indent):
+    records = [
+        {"id": i, "note": ODD_TEXTS[i % 12] + ODD_TEXTS[i // 12], "inner": {"k": ODD_TEXTS[-1 - i % 12], "more": [{"n": i}, {}]}}
+        for i in range(144)
+    ]
+    flat = [{"id": 1000 + i} for i in range(9)]
+    path = land(spark, json.dumps(records, indent=indent), json.dumps(flat), "[]", " [ ]\n", json.dumps([{}]))
+    df = read_json_arrays(spark, path, "id int, note string, inner struct<k: string, more: array<struct<n: int>>>")
+    got = {r.id: r for r in df.collect()}
+    assert df.count() == len(records) + len(flat) + 1
+    assert got.keys() == {*range(144), *range(1000, 1009), None}
+    for r in records:
+        assert got[r["id"]].note == r["note"] and got[r["id"]].inner.k == r["inner"]["k"]
+        assert [m.n for m in got[r["id"]].inner.more] == [r["id"], None]
+
+
+@pytest.mark.parametrize(
+    "text", [" \n", '{"id": 1}', '[{"id": 1}', '[{"id": 1},', '[{"id": 1}, 5]', "[5]", '[5, {"id": 1}]', '[{"id": 1}, {"id": 2]', '[{"id": 1}[{"id": 2}]'])
+def test_damaged_arrays_are_refused(spark, text):
+    with pytest.raises(Exception):
+        read_json_arrays(spark, land(spark, '[{"id": 0}]', text), "id int").collect()
+
+
 def test_feed_clean_load(spark, sf_small):
     feed = spark.read.parquet(os.path.join(sf_small, "incident_feed.parquet"))
     landed = scratch_dir(spark, "test-feed")
