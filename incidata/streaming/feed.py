@@ -18,15 +18,24 @@ same table.
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from incidata.functions.parsing import parse_event_date
 from incidata.operators import cleaning
 from incidata.schema import FEED_SCHEMA
 
+MALFORMED = "_malformed_line"
+
 
 def feed_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Raw feed records (eleven texts and fetched_at) from JSON files under `landing`."""
-    reader = spark.readStream.schema(FEED_SCHEMA).option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX")
+    """Raw feed records (eleven texts and fetched_at) from JSON files under `landing`.
+
+    A line that is not such a record keeps its text in the column `_malformed_line`.
+    """
+    schema = T.StructType([*FEED_SCHEMA.fields, T.StructField(MALFORMED, T.StringType())])
+    reader = spark.readStream.schema(schema).options(
+        timestampFormat="yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX", columnNameOfCorruptRecord=MALFORMED)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.json(landing)
@@ -37,6 +46,15 @@ def clean_feed(raw: DataFrame) -> DataFrame:
     return cleaning.clean_incidents(raw, extra=("fetched_at",))
 
 
+def rejected_feed(raw: DataFrame) -> DataFrame:
+    """The lines that `clean_feed` drops, each with the reason; both together hold every line once."""
+    date = parse_event_date(F.col("event_date"))
+    reason = F.when(date.isNull() & F.col(MALFORMED).isNotNull(), "malformed line").otherwise(
+        cleaning.reject_reason(F.col("event_date"), date))
+    line = F.coalesce(MALFORMED, F.to_json(F.struct(*FEED_SCHEMA.names)))
+    return raw.select(line.alias("line"), reason.alias("reason")).where(F.col("reason").isNotNull())
+
+
 def trigger(writer, available_now: bool, interval: str | None):
     if available_now:
         return writer.trigger(availableNow=True)
@@ -53,8 +71,27 @@ def start_clean_sink(
     interval: str | None = None,
 ) -> StreamingQuery:
     """Append clean feed records to the Parquet table at `sink`."""
-    clean = clean_feed(feed_stream(spark, landing, max_files_per_trigger))
-    writer = clean.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
+    return _append(clean_feed, spark, landing, sink, checkpoint, max_files_per_trigger, available_now, interval)
+
+
+def start_rejects_sink(
+    spark: SparkSession,
+    landing: str,
+    sink: str,
+    checkpoint: str,
+    max_files_per_trigger: int | None = None,
+    available_now: bool = True,
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Append the feed lines that the clean table lacks, with the reason, to the Parquet table at `sink`."""
+    return _append(rejected_feed, spark, landing, sink, checkpoint, max_files_per_trigger, available_now, interval)
+
+
+def _append(
+    part, spark: SparkSession, landing: str, sink: str, checkpoint: str, max_files: int | None, available_now: bool, interval: str | None
+) -> StreamingQuery:
+    rows = part(feed_stream(spark, landing, max_files))
+    writer = rows.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
     return trigger(writer, available_now, interval).start(sink)
 
 

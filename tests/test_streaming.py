@@ -63,3 +63,27 @@ def test_clean_sink_stopped_mid_stream_then_restarted(spark, sf_small):
     got = spark.read.parquet(sink)
     expected = cleaning.clean_incidents(feed_rows, extra=("fetched_at",))
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_every_line_is_either_clean_or_rejected_with_a_reason(spark):
+    run = scratch_dir(spark, "test-stream-rejects")
+    lines = [  # made-up lines, some damaged
+        '{"event_date": "2024-01-01", "quantity": "2", "fetched_at": "2024-01-02T00:00:00Z"}',
+        '{"event_date": "2024-01-02", "fetched_at": "no time"}',
+        '{"event_date": "2024-01-03", "quan',
+        "not json",
+        '{"event_date": "2013-02-30", "region": "X"}',
+        '{"region": "Y"}',
+    ]
+    spark.createDataFrame([(line,) for line in lines], "value string").write.text(f"{run}/landing")
+    for start, name in ((feed.start_clean_sink, "clean"), (feed.start_rejects_sink, "rejects")):
+        start(spark, f"{run}/landing", f"{run}/{name}", f"{run}/{name}-checkpoint").awaitTermination()
+    kept = sorted(str(r.event_date) for r in spark.read.parquet(f"{run}/clean").collect())
+    assert kept == ["2024-01-01", "2024-01-02"]
+    rejects = sorted((r.reason, r.line) for r in spark.read.parquet(f"{run}/rejects").collect())
+    assert rejects == [
+        ("invalid date", '{"event_date":"2013-02-30","region":"X"}'),
+        ("malformed line", lines[3]),
+        ("malformed line", lines[2]),
+        ("missing date", '{"region":"Y"}'),
+    ]
