@@ -11,7 +11,6 @@ stitch the pieces' overlaps into groups.
 import hashlib
 import re
 from itertools import chain, compress
-from operator import eq
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +29,8 @@ PIECE = 256
 REMEMBERED, KEPT = 200_000, 100_000
 #: Parts whose tokens are in memory together.
 AT_ONCE = 5_000
+#: Parts that are tokenised as one text.
+IN_ONE_TEXT = 500
 #: Bytes of text in a block.
 BLOCK_BYTES = 2_000_000
 #: A space that starts a part: the character before is no space, the one after no white space.
@@ -57,6 +58,7 @@ class Tokenizers:
         for token, i in self.a.get_vocab().items():
             self.a_bytes[i] = bytes(letters[c] for c in token) if all(c in letters for c in token) else token.encode()
         self.b_bytes = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace(SPACE, " ").encode() for i, p in enumerate(map(self.b.id_to_piece, range(self.b.vocab_size())))]
+        self.sizes = [np.fromiter(map(len, names), np.int64, len(names)) for names in (self.a_bytes, self.b_bytes)]
         #: Whether no token of B runs on into a following word.
         self.parts_apart = not any(SPACE in self.b.id_to_piece(i).lstrip(SPACE) for i in range(self.b.vocab_size()))
         #: Ids in writing: A's within and at the end of a group, then B's.
@@ -135,37 +137,59 @@ class Parts:
         self.starts = np.cumsum(self.counts[:, 3]) - self.counts[:, 3]
 
     def learn(self, parts: list[str]) -> None:
-        """Tokenise and align new parts in one merge."""
-        known, bounds, ids, whole = self.known, [], [], [" " + part for part in parts]
-        expected = [text.encode() for text in whole]
-        ends = np.cumsum([len(text) for text in expected])
-        coded = [x.ids for x in known.a.encode_batch_fast(whole, add_special_tokens=False)], known.b.encode(parts, num_threads=1)
+        """Tokenise and align new parts."""
+        # White space in a part could change how its neighbours are cut.
+        plain = [part for part in parts if part.split() == [part]]
+        others = [part for part in parts if part.split() != [part]]
+        counts, links, starts, n_links = [self.counts], [self.links], [self.starts], len(self.links)
+        for own, joined in ((plain, True), (others, False)):
+            for at in range(0, len(own), AT_ONCE):
+                now = own[at:at + AT_ONCE]
+                found = [self._tokens(now[i:i + IN_ONE_TEXT], joined) for i in range(0, len(now), IN_ONE_TEXT)]
+                a, b, n_a, n_b = map(np.concatenate, zip(*found))
+                good = n_a > 0
+                counted, own_starts, written = np.zeros((len(now), 4), np.int64), np.zeros(len(now), np.int64), [""] * len(now)
+                if good.any():
+                    counted[good], pairs, texts = self._aligned(a, b, n_a[good], n_b[good])
+                    own_starts = np.cumsum(counted[:, 3]) - counted[:, 3] + n_links
+                    for i, text in zip(np.flatnonzero(good).tolist(), texts):
+                        written[i] = text
+                    links.append(pairs)
+                    n_links += len(pairs)
+                self.place.update(zip(now, range(len(self.place), len(self.place) + len(now))))
+                self.written += written
+                counts.append(counted)
+                starts.append(own_starts)
+        self.counts, self.links, self.starts = map(np.concatenate, (counts, links, starts))
+        self.uses = np.append(self.uses, np.zeros(len(parts), np.int64))
+
+    def _tokens(self, parts: list[str], joined: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """A's and B's tokens of all parts and how many each part has; 0 where they do not give back its bytes.
+
+        `joined` parts are tokenised as one text, and one by one only if that
+        text does not come back whole.
+        """
+        known, expected = self.known, [(" " + part).encode() for part in parts]
+        names = known.a_bytes, known.b_bytes
+        if joined:
+            text, whole, ends = " ".join(parts), b"".join(expected), np.cumsum(np.fromiter(map(len, expected), np.int64, len(parts)))
+            coded = known.a.encode(" " + text, add_special_tokens=False).ids, known.b.encode(text)
+            if all(b"".join(map(own.__getitem__, ids)) == whole for own, ids in zip(names, coded)):
+                a, b = (np.array(ids, np.int64) for ids in coded)
+                stops = [np.cumsum(sizes[ids]) for sizes, ids in zip(known.sizes, (a, b))]
+                last = [np.searchsorted(own, ends) for own in stops]
+                if all((own[at] == ends).all() for own, at in zip(stops, last)):
+                    return a, b, *(np.diff(at, prepend=-1) for at in last)
+        coded = [x.ids for x in known.a.encode_batch_fast([" " + part for part in parts], add_special_tokens=False)], known.b.encode(parts, num_threads=1)
         good = np.ones(len(parts), bool)
-        for tokens, names in zip(coded, (known.a_bytes, known.b_bytes)):
-            same = [b"".join(map(names.__getitem__, own)) for own in tokens]
-            good &= np.fromiter(map(eq, same, expected), bool, len(parts))
-        lengths = np.diff(ends, prepend=0)[good]
-        for tokens, names in zip(coded, (known.a_bytes, known.b_bytes)):
-            own = list(compress(tokens, good))
-            bounds.append(np.fromiter(map(len, own), np.int64, len(own)))
-            ids.append(np.fromiter(chain.from_iterable(own), np.int64, int(bounds[-1].sum())))
-        counts, links, starts = np.zeros((len(parts), 4), np.int64), np.empty(0, np.int64), np.zeros(len(parts), np.int64)
-        written = [""] * len(parts)
-        if len(lengths):
-            counts[good], links, texts = self._aligned(*ids, *bounds)
-            starts = np.cumsum(counts[:, 3]) - counts[:, 3]
-            for i, text in zip(np.flatnonzero(good).tolist(), texts):
-                written[i] = text
-        self.place.update(zip(parts, range(len(self.place), len(self.place) + len(parts))))
-        self.written += written
-        self.starts = np.concatenate([self.starts, starts + len(self.links)])
-        self.links = np.concatenate([self.links, links])
-        self.counts = np.concatenate([self.counts, counts])
-        self.uses = np.concatenate([self.uses, np.zeros(len(parts), np.int64)])
+        for own, tokens in zip(names, coded):
+            good &= np.fromiter((b"".join(map(own.__getitem__, ids)) == text for ids, text in zip(tokens, expected)), bool, len(parts))
+        ids = [np.fromiter(chain.from_iterable(compress(tokens, good)), np.int64) for tokens in coded]
+        return *ids, *(np.fromiter(map(len, tokens), np.int64, len(parts)) * good for tokens in coded)
 
     def _aligned(self, a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[str]]:
         """(counts, links, groups in writing) of parts with `n_a` and `n_b` of the tokens `a` and `b`."""
-        sizes = [np.fromiter(map(len, names), np.int64, len(names)) for names in (self.known.a_bytes, self.known.b_bytes)]
+        sizes = self.known.sizes
         a_token, b_token, group = overlaps(np.cumsum(sizes[0][a]), np.cumsum(sizes[1][b]))
         a_group, b_group = np.zeros(len(a), np.int64), np.zeros(len(b), np.int64)
         a_group[a_token], b_group[b_token] = group, group
@@ -196,8 +220,7 @@ def aligned_block(texts: list[str | None], parts: Parts) -> dict[str, np.ndarray
     if len(parts.place) > REMEMBERED:
         parts.forget(KEPT)
     new = list(set().union(*cut).difference(parts.place))
-    for at in range(0, len(new), AT_ONCE):
-        parts.learn(new[at:at + AT_ONCE])
+    parts.learn(new)
     places = [list(map(parts.place.__getitem__, own)) for own in cut]
     whole = [len(own) > 0 and bool(parts.counts[own, 0].all()) for own in places]
     places = [own if good else [] for own, good in zip(places, whole)]
