@@ -144,3 +144,14 @@ def test_a_frequent_combination_spreads_over_the_forest_rows(spark):
         sizes = [r["count"] for r in laid.groupBy(F.spark_partition_id()).count().collect()]
         assert sum(sizes) == 40_000 and max(sizes) < 2 * 40_000 / 8
     assert sorted(layouts[0]) == sorted(layouts[1])
+
+
+def test_forest_rows_follow_the_combinations_and_keep_every_incident(spark):
+    incidents = spark.range(30_000).selectExpr(
+        "cast(id % 3 as string) region_code", "'URBAN' zone", "'MALE' sex", "'FIREARM' weapon", "if(id < 7, 'BRAWL', null) modality", "'HOMICIDE' category")
+    laid = C.laid_out(incidents, most=1_000)
+    assert laid.count() <= 1_000 + 6
+    weights = dict(map(tuple, laid.groupBy("region_code").agg(F.sum("_weight")).collect()))
+    assert weights == pytest.approx({"0": 10_000, "1": 10_000, "2": 10_000})
+    assert laid.where("modality = 'BRAWL'").agg(F.sum("_weight")).first()[0] == 7
+    assert sorted(laid.collect(), key=str) == sorted(C.laid_out(C.counted(incidents), most=1_000).collect(), key=str)
