@@ -84,3 +84,9 @@ def test_sequences_ignore_the_same_day_and_other_places(spark):
     found = {r[:2]: r[2:] for r in map(tuple, sequences.circumstance_sequences(clean).collect())}
     assert found == {("FIGHT", "REVENGE"): (2, 2, 0, None), ("REVENGE", "FIGHT"): (3, 0, 1, 0.0), ("REVENGE", "REVENGE"): (3, 1, 1, 1.0)}
     assert sequences.circumstance_sequences(clean.where(F.lit(False))).count() == 0
+
+
+def test_sequences_meet_across_blocks_of_days(spark, sf_small):
+    clean = jobs.clean_extract(spark, sf_small)
+    found = [sorted(map(tuple, sequences.circumstance_sequences(clean, block_days=size).collect())) for size in (9, 10_000)]
+    assert found[0] and found[0] == found[1]
