@@ -110,3 +110,10 @@ def test_one_pass_dimensions_equal_single_ones(spark, data_root):
                          ("dim_weapon", star.dim_weapon), ("dim_modality", star.dim_modality)]:
         a = getattr(together, name)
         assert sorted(rows(a), key=str) == sorted(rows(single(staged)), key=str)
+
+
+def test_natural_key_fact_broadcasts_its_dimensions_at_once(spark, sf_small):
+    staged = jobs._staged(spark, sf_small)
+    fact = star.build_fact_natural_key(staged, star.build_dimensions(staged))
+    plan = fact._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("BroadcastHashJoin") == 4 and "SortMergeJoin" not in plan
