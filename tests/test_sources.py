@@ -190,3 +190,12 @@ def test_blank_json_file_fails_the_load(spark):
     spark.createDataFrame([("  \n",), ('[{"zone": "URBAN"}, {"zone": null}]',)], "value string").repartition(2).write.text(path)
     with pytest.raises(Exception, match="not an array"):
         read_json_arrays(spark, path, FEED_SCHEMA).collect()
+
+
+def test_given_tasks_share_the_files_of_json_arrays(spark, tmp_path):
+    rows = spark.range(4_000).selectExpr("id % 40 AS page", "cast(id AS string) AS event_date")
+    write_json_arrays(rows, str(tmp_path / "pages"), file_key="page", tasks=20)
+    writers = {f.name.split("-")[1] for f in (tmp_path / "pages").glob("_file=*/part-*")}
+    assert len(writers) > 8
+    found = read_json_arrays(spark, str(tmp_path / "pages"), FEED_SCHEMA)
+    assert sorted(int(r.event_date) for r in found.select("event_date").collect()) == list(range(4_000))
