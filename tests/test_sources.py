@@ -199,3 +199,11 @@ def test_given_tasks_share_the_files_of_json_arrays(spark, tmp_path):
     assert len(writers) > 8
     found = read_json_arrays(spark, str(tmp_path / "pages"), FEED_SCHEMA)
     assert sorted(int(r.event_date) for r in found.select("event_date").collect()) == list(range(4_000))
+
+
+def test_clean_load_keeps_the_records_of_all_writing_tasks(spark, tmp_path):
+    rows = spark.range(600).selectExpr("id % 30 AS page", "'2024-05-06' AS event_date", "cast(id AS string) AS locality_code", "'1' AS quantity")
+    write_json_arrays(rows, str(tmp_path / "pages"), file_key="page", tasks=15)
+    load = loads.feed_clean_load(spark, str(tmp_path / "pages"), str(tmp_path / "clean"))
+    assert (load.read, load.kept, load.dropped) == (600, 600, 0)
+    assert load.table.select("locality_code").distinct().count() == 600
