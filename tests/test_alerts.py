@@ -46,3 +46,15 @@ def test_alerts_do_not_depend_on_batches(spark, tmp_path, parts):
         alerts.start_alerts(spark, str(landing), str(tmp_path / "alerts"), str(tmp_path / "state")).awaitTermination()
     got = [(r.locality_code, str(r.event_date), r.alerted_at.strftime("%Y-%m-%dT%H:%M:%SZ")) for r in spark.read.parquet(str(tmp_path / "alerts")).collect()]
     assert set(got) == expected(records, 4) and len(got) == len(set(got)) > 5
+
+
+def test_days_of_a_month_share_their_states(spark, tmp_path):
+    # Made-up records: 5 localities on 28 days, one victim each.
+    records = [{"event_date": f"2024-04-{day:02d}", "locality_code": locality, "quantity": "1", "fetched_at": "2024-05-01T00:00:00Z"} for day in range(1, 29) for locality in "abcde"]
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    (landing / "0.json").write_text("\n".join(map(json.dumps, records)))
+    query = alerts.start_alerts(spark, str(landing), str(tmp_path / "alerts"), str(tmp_path / "state"))
+    query.awaitTermination()
+    states = max(operator["numRowsTotal"] for progress in query.recentProgress for operator in progress["stateOperators"])
+    assert 1 <= states <= 5
