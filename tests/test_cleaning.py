@@ -138,3 +138,11 @@ def test_recommended_settings_scale_with_cores():
 
     conf = recommended_settings(executor_cores=4, executors=1000)
     assert conf["spark.sql.adaptive.enabled"] == "true" and conf["spark.sql.shuffle.partitions"] == "12000"
+
+
+def test_usual_dates_are_read_by_the_rules_of_all_others(spark):
+    # Made-up texts on both sides of the usual form yyyy-mm-dd.
+    cases = {"2016-06-05": "2016-06-05", "2016-06-05T23:59:59.000": "2016-06-05", " 2016/06/05 ": "2016-06-05", "2016-06-5T": "2016-06-05", "2016-6-05": "2016-06-05",
+             "2016-06-05\x01": None, "2016-06-5\x7f": None, "2016-06-31": None, "2016-06-051": None, "+216-06-05": None, "2016-06": None, None: None}
+    df = spark.createDataFrame([(s,) for s in cases], "s string")
+    assert {s: d and str(d) for s, d in rows(df.select("s", parse_event_date(F.col("s"))))} == cases
