@@ -117,3 +117,16 @@ def test_natural_key_fact_broadcasts_its_dimensions_at_once(spark, sf_small):
     fact = star.build_fact_natural_key(staged, star.build_dimensions(staged))
     plan = fact._jdf.queryExecution().executedPlan().toString()
     assert plan.count("BroadcastHashJoin") == 4 and "SortMergeJoin" not in plan
+
+
+def test_load_makes_no_copy_of_the_staged_rows(spark, sf_small, monkeypatch):
+    db, build, copied = "incidata_test_no_copy", star.build_fact, []
+
+    def watched(staged, dims):
+        copied.append(spark.catalog.tableExists(f"{db}.{warehouse.STAGING}"))
+        return build(staged, dims)
+
+    monkeypatch.setattr(star, "build_fact", watched)
+    staged = jobs._staged(spark, sf_small)
+    fact = warehouse.warehouse_load(spark, lambda: staged, db, scratch_dir(spark, "test-warehouse"))
+    assert copied == [False] and fact.count() == staged.count()
