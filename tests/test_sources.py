@@ -11,7 +11,7 @@ from incidata.plans import jobs, loads
 from incidata.schema import FEED_SCHEMA
 from incidata.session import scratch_dir
 from incidata.sources.csv_export import CSV_PARSE_SQL, CSV_REJECTS_SQL
-from incidata.sources.json_arrays import read_json_arrays, write_json_arrays
+from incidata.sources.json_arrays import in_even_parts, read_json_arrays, write_json_arrays
 
 from .conftest import duck_over, rows
 
@@ -207,3 +207,13 @@ def test_clean_load_keeps_the_records_of_all_writing_tasks(spark, tmp_path):
     load = loads.feed_clean_load(spark, str(tmp_path / "pages"), str(tmp_path / "clean"))
     assert (load.read, load.kept, load.dropped) == (600, 600, 0)
     assert load.table.select("locality_code").distinct().count() == 600
+
+
+def test_rows_of_a_compressed_table_are_dealt_in_even_parts(spark, tmp_path):
+    # One repeated text compresses to almost nothing, so that its file is a single small task.
+    rows = spark.range(0, 40_000, 1, 1).selectExpr("id", "repeat('x', 1000) AS text")
+    rows.write.parquet(str(tmp_path / "rows"))
+    table = spark.read.parquet(str(tmp_path / "rows"))
+    parts = in_even_parts(table, 1_000_000)
+    held = [r.n for r in parts.groupBy(F.spark_partition_id().alias("part")).agg(F.count(F.lit(1)).alias("n")).collect()]
+    assert table.rdd.getNumPartitions() == 1 and sum(held) == 40_000 and max(held) <= 10_000
